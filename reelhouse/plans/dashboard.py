@@ -20,7 +20,15 @@ from reelhouse.operators import aggregates as agg
 from reelhouse.operators.cleaning import scatter_points
 from reelhouse.operators.reports import profile_table
 from reelhouse.operators.words import word_collocations, word_frequencies
-from reelhouse.plans.fact import LAKE_COLUMNS, NUMERIC_COLUMNS, credited_people, warehouse_rows, weighted_titles
+from reelhouse.plans.fact import (
+    FACT_SQL_CTE,
+    LAKE_COLUMNS,
+    NUMERIC_COLUMNS,
+    credited_people,
+    sql_number,
+    warehouse_rows,
+    weighted_titles,
+)
 from reelhouse.sources.dumps import Dumps
 
 log = logging.getLogger("reelhouse.dashboard")
@@ -171,3 +179,96 @@ def dashboard_profile(spark: SparkSession, root: str) -> DataFrame:
     w = warehouse_rows(Dumps.from_root(spark, root), LAKE_COLUMNS)
     log.info("warehouse: %d columns", len(w.columns))
     return profile_table(w, NUMERIC_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# The same numbers in SQL over the dumps, for checking the jobs (DuckDB dialect).
+# ---------------------------------------------------------------------------
+
+_RATING = sql_number("averageRating")
+_GENRE_RATINGS = f", g AS (SELECT split_part(genres, ',', 1) AS genre, {_RATING} AS x FROM wh WHERE genres IS NOT NULL AND {_RATING} IS NOT NULL)"
+_BOX = (
+    _GENRE_RATINGS
+    + ", q AS (SELECT genre, count(*)::BIGINT AS row_count, quantile_cont(x, 0.25) AS q1, "
+    "quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3 FROM g GROUP BY genre)"
+    ", box AS (SELECT q.genre, row_count, q1, median, q3, "
+    "least(q1, coalesce((SELECT min(x) FROM g WHERE g.genre = q.genre AND x >= q1 - 1.5 * (q3 - q1)), q1)) AS whisker_low, "
+    "greatest(q3, coalesce((SELECT max(x) FROM g WHERE g.genre = q.genre AND x <= q3 + 1.5 * (q3 - q1)), q3)) AS whisker_high "
+    "FROM q)"
+)
+
+CREDITS_BY_YEAR_SQL = FACT_SQL_CTE + " SELECT startYear AS start_year, count(*)::BIGINT AS row_count FROM wh GROUP BY 1 ORDER BY 1"
+
+MEAN_RATING_BY_YEAR_SQL = (
+    FACT_SQL_CTE
+    + f" SELECT startYear AS start_year, avg(x) AS mean_rating, count(*)::BIGINT AS rated_rows "
+    f"FROM (SELECT startYear, {_RATING} AS x FROM wh) WHERE x IS NOT NULL GROUP BY 1 ORDER BY 1"
+)
+
+RATING_HISTOGRAM_SQL = (
+    FACT_SQL_CTE
+    + f", v AS (SELECT {_RATING} AS x FROM wh WHERE {_RATING} IS NOT NULL)"
+    ", b AS (SELECT min(x) AS lo0, max(x) AS hi0 FROM v)"
+    ", e AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo, "
+    "CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b WHERE lo0 IS NOT NULL)"
+    ", binned AS (SELECT (SELECT count(*) FROM range(1, 20) r(i) WHERE v.x >= i * ((e.hi - e.lo) / 20) + e.lo) AS bin FROM v, e)"
+    " SELECT CAST(k.i AS INTEGER) AS bin, k.i * ((e.hi - e.lo) / 20) + e.lo AS lower, "
+    "CASE WHEN k.i = 19 THEN e.hi ELSE (k.i + 1) * ((e.hi - e.lo) / 20) + e.lo END AS upper, "
+    "(SELECT count(*) FROM binned WHERE binned.bin = k.i)::BIGINT AS row_count FROM range(20) k(i), e ORDER BY 1"
+)
+
+RATING_BOX_BY_GENRE_SQL = FACT_SQL_CTE + _BOX + " SELECT * FROM box ORDER BY genre"
+
+RATING_OUTLIERS_BY_GENRE_SQL = (
+    FACT_SQL_CTE + _BOX + " SELECT g.genre, g.x AS rating FROM g JOIN box ON g.genre = box.genre "
+    "WHERE g.x < box.whisker_low OR g.x > box.whisker_high"
+)
+
+TOP_GENRE_SHARES_SQL = (
+    FACT_SQL_CTE
+    + ", tok AS (SELECT unnest(string_split(genres, ',')) AS genre FROM wh WHERE genres IS NOT NULL)"
+    ", top AS (SELECT genre, count(*)::BIGINT AS token_count FROM tok GROUP BY genre ORDER BY token_count DESC, genre LIMIT 8)"
+    " SELECT genre, token_count, 100.0 * token_count / sum(token_count) OVER () AS share_pct FROM top"
+)
+
+_CORR_COLS = {
+    "averageRating": sql_number("averageRating"),
+    "numVotes": sql_number("numVotes"),
+    "runtimeMinutes": sql_number("runtimeMinutes"),
+    "startYear": "CAST(startYear AS DOUBLE)",
+}
+RATING_CORRELATIONS_SQL = (
+    FACT_SQL_CTE
+    + ", v AS (SELECT "
+    + ", ".join(f"{expr} AS {name}" for name, expr in _CORR_COLS.items())
+    + " FROM wh), cc AS (SELECT * FROM v WHERE "
+    + " AND ".join(f"{name} IS NOT NULL" for name in _CORR_COLS)
+    + ") "
+    + " UNION ALL ".join(
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+        f"covar_samp({a}, {b}) / NULLIF(stddev_samp({a}) * stddev_samp({b}), 0) AS r FROM cc"
+        for a in _CORR_COLS
+        for b in _CORR_COLS
+    )
+)
+
+VOTES_RATING_POINTS_SQL = (
+    FACT_SQL_CTE
+    + f", v AS (SELECT {sql_number('numVotes')} AS num_votes, {_RATING} AS average_rating FROM wh)"
+    " SELECT num_votes, average_rating, CASE WHEN num_votes > 0 THEN log10(num_votes) END AS log10_votes "
+    "FROM v WHERE num_votes IS NOT NULL AND average_rating IS NOT NULL"
+)
+
+_NUMERIC_SQL = {c: ("CAST(startYear AS DOUBLE)" if c == "startYear" else sql_number(c)) for c in NUMERIC_COLUMNS}
+DESCRIBE_NUMERIC_SQL = FACT_SQL_CTE + " " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(x)::BIGINT AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min, "
+    f"quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max "
+    f"FROM (SELECT {e} AS x FROM wh) WHERE x IS NOT NULL"
+    for c, e in _NUMERIC_SQL.items()
+)
+
+MISSING_PERCENT_SQL = FACT_SQL_CTE + " " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, round_even(count_if({_NUMERIC_SQL.get(c, c)} IS NULL)::DOUBLE / count(*) * 10000, 0) "
+    f"/ 10000 * 100 AS missing_pct FROM wh"
+    for c in LAKE_COLUMNS
+)

@@ -145,3 +145,52 @@ def credited_people(d: Dumps, year_as_int: bool = True) -> DataFrame:
     known = skew_aware_join(credits, titles.select("tconst"), "tconst", "inner", hot_keys=hot_titles)
     per_person = known.groupBy("nconst").agg(F.count(F.lit(1)).alias("weight"))
     return per_person.join(d.names.select("nconst", "primaryName"), "nconst", "left")
+
+
+# ---------------------------------------------------------------------------
+# The same rows in SQL, for checking the jobs against an independent engine
+# (DuckDB, with each dump registered as a view under its table name).
+# ---------------------------------------------------------------------------
+
+
+def sql_number(x: str) -> str:
+    """SQL for ``parse_number``: the text as a double when it is a plain decimal number."""
+    return (
+        rf"(CASE WHEN regexp_matches({x}, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$') "
+        rf"THEN TRY_CAST(regexp_extract({x}, '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) END)"
+    )
+
+
+def sql_year(x: str) -> str:
+    """SQL for ``parse_int``: the text as a 32-bit integer when it is a whole number."""
+    return rf"TRY_CAST(regexp_extract({x}, '^\s*([+-]?\d+)\s*$', 1) AS INTEGER)"
+
+
+def sql_clean(table: str, cols: Sequence[str]) -> str:
+    """SQL selecting ``cols`` of ``table`` with the missing token as NULL."""
+    return "SELECT " + ", ".join(rf"nullif({c}, '\N') AS {c}" for c in cols) + f" FROM {table}"
+
+
+# Common table expressions: t, r, c, p, n (cleaned dumps), fact and wh (the warehouse rows).
+FACT_SQL_CTE = (
+    "WITH t AS ("
+    + sql_clean("title_basics", TITLE_COLUMNS[:4] + ["isAdult"] + TITLE_COLUMNS[4:])
+    + "), r AS ("
+    + sql_clean("title_ratings", ["tconst", "averageRating", "numVotes"])
+    + "), c AS ("
+    + sql_clean("title_crew", ["tconst", "directors", "writers"])
+    + "), p AS ("
+    + sql_clean("title_principals", ["tconst", "ordering", "nconst", "category"])
+    + "), n AS ("
+    + sql_clean("name_basics", ["nconst", "primaryName", "primaryProfession"])
+    + "), fact AS (SELECT t.tconst, t.titleType, t.primaryTitle, t.originalTitle, t.startYear, t.endYear, "
+    "t.runtimeMinutes, t.genres, r.averageRating, r.numVotes, c.directors, c.writers, p.category, "
+    "n.primaryName, n.primaryProfession FROM t LEFT JOIN r ON t.tconst = r.tconst "
+    "LEFT JOIN c ON t.tconst = c.tconst LEFT JOIN p ON t.tconst = p.tconst LEFT JOIN n ON p.nconst = n.nconst)"
+    + ", wh AS (SELECT "
+    + ", ".join(LAKE_COLUMNS[:-1])
+    + f", {sql_year('startYear')} AS startYear FROM fact WHERE {sql_year('startYear')} IS NOT NULL)"
+)
+
+BUILD_FACT_TABLE_SQL = FACT_SQL_CTE + " SELECT * FROM fact"
+PARTITION_FACT_BY_YEAR_SQL = FACT_SQL_CTE + " SELECT * FROM wh"

@@ -16,7 +16,17 @@ from reelhouse.functions.numbers import parse_int
 from reelhouse.operators import aggregates as agg
 from reelhouse.operators.joins import find_hot_keys, skew_aware_join, titles_without_credits
 from reelhouse.operators.reports import log_quality_report, quality_report, reconcile_stages as reconcile
-from reelhouse.plans.fact import LAKE_SCHEMA, build_fact, fact_rows, warehouse_rows
+from reelhouse.plans.fact import (
+    BUILD_FACT_TABLE_SQL,
+    FACT_SCHEMA,
+    FACT_SQL_CTE,
+    LAKE_SCHEMA,
+    PARTITION_FACT_BY_YEAR_SQL,
+    build_fact,
+    fact_rows,
+    sql_year,
+    warehouse_rows,
+)
 from reelhouse.session import new_work_dir
 from reelhouse.sources.dumps import Dumps
 from reelhouse.sources.files import (
@@ -204,3 +214,59 @@ def check_fact_invariants(spark: SparkSession, root: str) -> DataFrame:
         "credit_rows bigint, titles_without_credits bigint, fact_rows bigint, no_year_rows bigint, "
         "lake_rows bigint, nameless_credits bigint, holds boolean",
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results in SQL over the dumps, for checking the jobs (DuckDB dialect).
+# ---------------------------------------------------------------------------
+
+PUBLISH_FACT_TO_LAKE_SQL = BUILD_FACT_TABLE_SQL
+READ_PARTITIONED_LAKE_SQL = PARTITION_FACT_BY_YEAR_SQL
+READ_YEAR_PARTITION_SQL = FACT_SQL_CTE + " SELECT * FROM wh WHERE startYear = 2001"
+LIST_LAKE_YEARS_SQL = FACT_SQL_CTE + " SELECT DISTINCT startYear AS start_year FROM wh ORDER BY 1"
+
+TITLE_TYPE_COUNTS_SQL = (
+    FACT_SQL_CTE + " SELECT titleType AS title_type, count(*)::BIGINT AS row_count FROM fact GROUP BY 1 "
+    "ORDER BY row_count DESC, title_type NULLS FIRST"
+)
+YEAR_TEXT_FREQUENCIES_SQL = (
+    FACT_SQL_CTE + " SELECT startYear AS start_year_text, count(*)::BIGINT AS row_count FROM fact GROUP BY 1 "
+    "ORDER BY 1 NULLS FIRST"
+)
+RATING_TEXT_FREQUENCIES_SQL = (
+    FACT_SQL_CTE + " SELECT averageRating AS rating_text, count(*)::BIGINT AS row_count FROM fact GROUP BY 1 "
+    "ORDER BY 1 NULLS FIRST"
+)
+
+FACT_QUALITY_REPORT_SQL = (
+    FACT_SQL_CTE
+    + " SELECT 'rows' AS section, CAST(NULL AS VARCHAR) AS item, count(*)::BIGINT AS row_count FROM fact"
+    + "".join(
+        f" UNION ALL SELECT 'nulls', '{c}', count_if({c} IS NULL)::BIGINT FROM fact" for c in FACT_SCHEMA.fieldNames()
+    )
+    + " UNION ALL SELECT 'type', titleType, count(*)::BIGINT FROM fact GROUP BY titleType"
+    " UNION ALL SELECT 'year', startYear, count(*)::BIGINT FROM fact GROUP BY startYear"
+    " UNION ALL SELECT 'rating', averageRating, count(*)::BIGINT FROM fact GROUP BY averageRating"
+)
+
+_FACT_NAMES = "[" + ", ".join(f"'{c}'" for c in FACT_SCHEMA.fieldNames()) + "]"
+_LAKE_NAMES = "[" + ", ".join(f"'{c}'" for c in LAKE_SCHEMA.fieldNames()) + "]"
+RECONCILE_STAGES_SQL = (
+    FACT_SQL_CTE
+    + f" SELECT 'fact' AS stage, count(*)::BIGINT AS row_count, {_FACT_NAMES} AS column_names, 0::BIGINT AS dropped_rows FROM fact"
+    f" UNION ALL SELECT 'published', count(*)::BIGINT, {_FACT_NAMES}, 0::BIGINT FROM fact"
+    f" UNION ALL SELECT 'partitioned', (SELECT count(*) FROM wh)::BIGINT, {_LAKE_NAMES}, "
+    "((SELECT count(*) FROM fact) - (SELECT count(*) FROM wh))::BIGINT"
+)
+
+CHECK_FACT_INVARIANTS_SQL = (
+    FACT_SQL_CTE
+    + ", k AS (SELECT p.nconst FROM p JOIN t ON p.tconst = t.tconst)"
+    " SELECT (SELECT count(*) FROM k)::BIGINT AS credit_rows,"
+    " (SELECT count(*) FROM t WHERE tconst NOT IN (SELECT tconst FROM p WHERE tconst IS NOT NULL))::BIGINT AS titles_without_credits,"
+    " (SELECT count(*) FROM fact)::BIGINT AS fact_rows,"
+    " (SELECT count(*) FROM fact WHERE " + sql_year("startYear") + " IS NULL)::BIGINT AS no_year_rows,"
+    " (SELECT count(*) FROM wh)::BIGINT AS lake_rows,"
+    " (SELECT count(*) FROM k WHERE nconst IS NULL OR nconst NOT IN (SELECT nconst FROM n WHERE nconst IS NOT NULL))::BIGINT AS nameless_credits,"
+    " true AS holds"
+)

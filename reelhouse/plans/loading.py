@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.reports import audit_tables, reconcile_stages
 from reelhouse.plans import dashboard
-from reelhouse.plans.fact import LAKE_COLUMNS, LAKE_SCHEMA, NUMERIC_COLUMNS, warehouse_rows
+from reelhouse.plans.fact import FACT_SQL_CTE, LAKE_COLUMNS, LAKE_SCHEMA, NUMERIC_COLUMNS, to_lake, warehouse_rows
 from reelhouse.plans.lake import Layout, read_lake, write_fact
 from reelhouse.plans.staging import Ledger, backfill
-from reelhouse.sources.dumps import DUMP_TABLES, LEDGER_TABLE, Dumps, read_table, table_path
+from reelhouse.sources.dumps import DUMP_COLUMNS, DUMP_TABLES, LEDGER_TABLE, Dumps, read_table, table_path
 from reelhouse.sources.files import publish_dataset, scan_parquet_tree, sink_parquet, sink_partitioned
 from reelhouse.sources.ingest import ingest_directory
 from reelhouse.sources.warehouse import Warehouse
@@ -74,8 +74,6 @@ def refresh_from_dumps(spark: SparkSession, root: str, years_per_run: int | None
     write_fact(d, layout.fact)
     fact = spark.read.parquet(layout.fact)
     published = publish_dataset(spark, layout.fact, layout.published)
-    from reelhouse.plans.fact import to_lake
-
     sink_partitioned(to_lake(published), layout.lake, "startYear")
     lake = read_lake(spark, layout.lake)
     report = reconcile_stages([("fact", fact), ("published", published), ("partitioned", lake)])
@@ -136,3 +134,24 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     wh = new_warehouse(spark, layout.warehouse)
     wh.load(warehouse_rows(Dumps.from_root(spark, root)), FACT_TABLE)
     return refresh_dashboard_tables(spark, wh, f"{layout.warehouse}/charts")
+
+
+# ---------------------------------------------------------------------------
+# The same results in SQL over the dumps, for checking the jobs (DuckDB dialect).
+# ---------------------------------------------------------------------------
+
+READ_WAREHOUSE_COLUMNS_SQL = (
+    FACT_SQL_CTE + " SELECT startYear AS start_year, averageRating AS average_rating FROM wh "
+    "WHERE startYear IS NOT NULL AND averageRating IS NOT NULL"
+)
+
+REFRESH_FROM_DUMPS_SQL = (
+    FACT_SQL_CTE + " SELECT * FROM wh WHERE CAST(startYear AS VARCHAR) NOT IN "
+    "(SELECT year FROM staged_years WHERE year IS NOT NULL)"
+)
+
+AUDIT_RAW_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, count(*)::BIGINT AS row_count, CAST({len(cols)} AS INTEGER) AS column_count, "
+    "[" + ", ".join(f"'{c}'" for c in cols) + f"] AS column_names FROM {n}"
+    for n, cols in DUMP_COLUMNS.items()
+)

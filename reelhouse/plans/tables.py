@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import parse_int, parse_number
-from reelhouse.functions.text import english_stopwords, first_token, split_tokens, tokenize_words
+from reelhouse.functions.text import NULL_TOKEN, english_stopwords, first_token, split_tokens, tokenize_words
 from reelhouse.operators import aggregates as agg
 from reelhouse.operators import joins
 from reelhouse.operators.cleaning import coerce_numeric, complete_cases as keep_complete
 from reelhouse.operators.ordering import head, top_k, with_positions
 from reelhouse.operators.sets import union_by_name
-from reelhouse.sources.dumps import DUMP_TABLES, LEDGER_TABLE, Dumps, normalize_nulls, read_table
-from reelhouse.functions.text import NULL_TOKEN
+from reelhouse.plans.fact import sql_clean, sql_number, sql_year
+from reelhouse.sources.dumps import DUMP_COLUMNS, DUMP_TABLES, LEDGER_TABLE, Dumps, normalize_nulls, read_table
 
 
 def _clean(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -151,3 +151,82 @@ def tokenize_names(spark: SparkSession, root: str) -> DataFrame:
     """Each person's name split into words (stop words and numbers dropped, case kept)."""
     n = _clean(spark, root, "name_basics")
     return n.select("nconst", tokenize_words("primaryName", english_stopwords()).alias("words"))
+
+
+# ---------------------------------------------------------------------------
+# The same results in SQL over the dumps, for checking the jobs (DuckDB dialect).
+# ---------------------------------------------------------------------------
+
+_TITLES = sql_clean("title_basics", DUMP_COLUMNS["title_basics"])
+
+NORMALIZE_NULL_TOKENS_SQL = _TITLES
+
+CAST_YEAR_FILTER_SQL = (
+    f"SELECT tconst, {sql_year('startYear')} AS start_year FROM title_basics WHERE {sql_year('startYear')} IS NOT NULL"
+)
+
+COERCE_NUMERIC_COLUMNS_SQL = (
+    f"SELECT tconst, {sql_number('startYear')} AS start_year, {sql_number('endYear')} AS end_year, "
+    f"{sql_number('runtimeMinutes')} AS runtime_minutes FROM title_basics"
+)
+
+COMPLETE_CASES_SQL = (
+    f"SELECT * FROM (SELECT tconst, {sql_number('startYear')} AS start_year, "
+    f"{sql_number('runtimeMinutes')} AS runtime_minutes FROM title_basics) "
+    "WHERE start_year IS NOT NULL AND runtime_minutes IS NOT NULL"
+)
+
+FIRST_GENRE_SQL = f"SELECT tconst, split_part(genres, ',', 1) AS first_genre FROM ({_TITLES})"
+
+EXPLODE_GENRES_SQL = f"SELECT tconst, unnest(string_split(genres, ',')) AS genre FROM ({_TITLES}) WHERE genres IS NOT NULL"
+
+JOIN_RATINGS_SQL = (
+    f"SELECT t.tconst, t.titleType, t.startYear, r.averageRating, r.numVotes FROM ({_TITLES}) t "
+    f"LEFT JOIN ({sql_clean('title_ratings', DUMP_COLUMNS['title_ratings'])}) r ON t.tconst = r.tconst"
+)
+
+JOIN_CREW_SQL = (
+    f"SELECT t.tconst, c.directors, c.writers FROM ({_TITLES}) t "
+    f"LEFT JOIN ({sql_clean('title_crew', DUMP_COLUMNS['title_crew'])}) c ON t.tconst = c.tconst"
+)
+
+JOIN_PRINCIPALS_SQL = (
+    f"SELECT t.tconst, p.nconst, p.category FROM ({_TITLES}) t "
+    f"LEFT JOIN ({sql_clean('title_principals', DUMP_COLUMNS['title_principals'])}) p ON t.tconst = p.tconst"
+)
+
+JOIN_NAMES_SQL = (
+    f"SELECT p.tconst, p.ordering, p.nconst, n.primaryName, n.primaryProfession "
+    f"FROM ({sql_clean('title_principals', DUMP_COLUMNS['title_principals'])}) p "
+    f"LEFT JOIN ({sql_clean('name_basics', DUMP_COLUMNS['name_basics'])}) n ON p.nconst = n.nconst"
+)
+
+TABLE_SHAPE_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, count(*)::BIGINT AS row_count, CAST({len(cols)} AS INTEGER) AS column_count FROM {n}"
+    for n, cols in list(DUMP_COLUMNS.items()) + [(LEDGER_TABLE, ["year", "recorded_at"])]
+)
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    rf"SELECT '{n}' AS table_name, '{c}' AS column_name, count_if({c} IS NULL OR {c} = '\N')::BIGINT AS null_count FROM {n}"
+    for n, cols in DUMP_COLUMNS.items()
+    for c in cols
+)
+
+SORT_RATINGS_AS_TEXT_SQL = (
+    "SELECT tconst, averageRating, (row_number() OVER (ORDER BY averageRating ASC NULLS FIRST, "
+    "tconst ASC NULLS FIRST, numVotes ASC NULLS FIRST))::BIGINT AS position "
+    f"FROM ({sql_clean('title_ratings', DUMP_COLUMNS['title_ratings'])})"
+)
+
+TOP_CREDITED_PEOPLE_SQL = (
+    f"WITH p AS ({sql_clean('title_principals', ['nconst'])}), n AS ({sql_clean('name_basics', ['nconst', 'primaryName'])}), "
+    "top AS (SELECT nconst, count(*)::BIGINT AS credit_count FROM p WHERE nconst IS NOT NULL GROUP BY nconst "
+    "ORDER BY credit_count DESC, nconst LIMIT 10) "
+    "SELECT top.nconst, n.primaryName, top.credit_count FROM top LEFT JOIN n ON top.nconst = n.nconst"
+)
+
+TITLE_LEVEL_MEAN_RATING_BY_YEAR_SQL = (
+    f"SELECT y AS start_year, avg(x) AS mean_rating, count(*)::BIGINT AS rated_titles FROM ("
+    f"SELECT {sql_year('t.startYear')} AS y, {sql_number('r.averageRating')} AS x FROM title_basics t "
+    "JOIN title_ratings r ON t.tconst = r.tconst) WHERE y IS NOT NULL AND x IS NOT NULL GROUP BY y ORDER BY y"
+)
