@@ -276,13 +276,22 @@ def describe_numeric(
     cols = list(cols)
     long = _long_values(df, cols, weight)
     freq = long.groupBy("column_name", F.col("value").alias("_v")).agg(F.sum("_w").alias("_n"))
-    # One row per column: a broadcast bounded by len(cols).
+    approx_q = approx_quantiles(long, "value", QUARTILES, ["column_name"], accuracy) if approx else None
+    return describe_from_frequencies(freq, approx_q)
+
+
+def describe_from_frequencies(freq: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
+    """``describe_numeric`` from a frequency table of column_name, value ``_v`` and count ``_n``.
+
+    ``quartiles`` (column_name, q25, q50, q75) replaces the exact quartiles when given.
+    """
     first = freq.groupBy("column_name").agg(
         F.sum("_n").alias("count"),
         (F.sum(F.col("_v") * F.col("_n")) / F.sum("_n")).alias("mean"),
         F.min("_v").alias("min"),
         F.max("_v").alias("max"),
     )
+    # One row per described column: the broadcast is bounded by the column count.
     centred = freq.join(F.broadcast(first.select("column_name", "mean")), "column_name").groupBy("column_name").agg(
         F.sum(F.col("_n") * (F.col("_v") - F.col("mean")) ** 2).alias("_ss")
     )
@@ -294,10 +303,9 @@ def describe_numeric(
         "min",
         "max",
     )
-    if approx:
-        quarts = approx_quantiles(long, "value", QUARTILES, ["column_name"], accuracy).drop("row_count")
-    else:
-        quarts = quantiles_from_frequencies(freq, ["column_name"], QUARTILES).drop("row_count")
+    if quartiles is None:
+        quartiles = quantiles_from_frequencies(freq, ["column_name"], QUARTILES)
+    quarts = quartiles.select("column_name", *QUARTILES)
     res = moments.join(quarts, "column_name", "left")
     return res.select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 

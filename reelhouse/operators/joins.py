@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 # 1 / DEFAULT_HOT_SHARE keys can qualify, which bounds what is broadcast.
 DEFAULT_HOT_SHARE = 0.001
 
+# A dimension with at most this many rows (counted, not estimated) is broadcast
+# whole: every row then joins map-side and no key can be hot.
+DEFAULT_BROADCAST_ROWS = 100_000
+
 
 def find_hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> list:
     """Keys of ``df`` holding at least ``hot_share`` of its rows, most frequent first.
@@ -54,17 +58,25 @@ def skew_aware_join(
     how: str = "left",
     hot_keys: Sequence | None = None,
     hot_share: float = DEFAULT_HOT_SHARE,
+    dim_rows: int | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join many ``facts`` rows to a ``dim`` holding at most one row per ``key``.
 
     ``how`` is ``"left"`` (facts without a match keep NULL dimension columns) or
     ``"inner"``. Output columns: the facts' columns, then the dimension's other
     columns. Rows are never dropped or duplicated beyond the join's own meaning.
+
+    ``dim_rows`` is an upper bound on the dimension's rows; when it is at most
+    ``broadcast_rows`` the dimension is broadcast whole. Otherwise hot keys
+    (given, or found with ``find_hot_keys``) are split off as described above.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
     dim_cols = [c for c in dim.columns if c != key]
     out_cols = list(facts.columns) + dim_cols
+    if dim_rows is not None and dim_rows <= broadcast_rows:
+        return facts.join(F.broadcast(dim), key, how).select(*out_cols)
     if hot_keys is None:
         hot_keys = find_hot_keys(facts, key, hot_share)
     hot_keys = list(hot_keys)
@@ -107,6 +119,8 @@ def expand_to_credits(
     credits: DataFrame,
     hot_titles: Sequence | None = None,
     hot_share: float = DEFAULT_HOT_SHARE,
+    title_rows: int | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """One row per credit of a known title plus one row per title without credits.
 
@@ -117,7 +131,10 @@ def expand_to_credits(
     """
     credit_cols = [c for c in credits.columns if c != "tconst"]
     title_cols = list(titles.columns)
-    matched = skew_aware_join(credits, titles, "tconst", "inner", hot_keys=hot_titles, hot_share=hot_share)
+    matched = skew_aware_join(
+        credits, titles, "tconst", "inner", hot_keys=hot_titles, hot_share=hot_share,
+        dim_rows=title_rows, broadcast_rows=broadcast_rows,
+    )
     lonely = titles_without_credits(titles, credits).select(
         *title_cols, *[F.lit(None).cast(credits.schema[c].dataType).alias(c) for c in credit_cols]
     )
@@ -126,17 +143,27 @@ def expand_to_credits(
 
 
 def join_principals(
-    titles: DataFrame, principals: DataFrame, hot_share: float = DEFAULT_HOT_SHARE
+    titles: DataFrame,
+    principals: DataFrame,
+    hot_share: float = DEFAULT_HOT_SHARE,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Titles expanded to credit grain: tconst, nconst, category."""
     credits = principals.select("tconst", "nconst", "category")
-    return expand_to_credits(titles.select("tconst"), credits, hot_share=hot_share)
+    return expand_to_credits(
+        titles.select("tconst"), credits, hot_share=hot_share,
+        title_rows=titles.count(), broadcast_rows=broadcast_rows,
+    )
 
 
 def join_names(
-    credits: DataFrame, names: DataFrame, hot_share: float = DEFAULT_HOT_SHARE
+    credits: DataFrame,
+    names: DataFrame,
+    hot_share: float = DEFAULT_HOT_SHARE,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Credits with the person's name and professions; unknown or NULL keys give NULLs."""
     return skew_aware_join(
-        credits, names.select("nconst", "primaryName", "primaryProfession"), "nconst", "left", hot_share=hot_share
+        credits, names.select("nconst", "primaryName", "primaryProfession"), "nconst", "left",
+        hot_share=hot_share, dim_rows=names.count(), broadcast_rows=broadcast_rows,
     )

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from reelhouse.functions.numbers import parse_int
 from reelhouse.operators.joins import (
+    DEFAULT_BROADCAST_ROWS,
     DEFAULT_HOT_SHARE,
     expand_to_credits,
     find_hot_keys,
@@ -74,12 +75,14 @@ def fact_rows(
     columns: Sequence[str] = FACT_COLUMNS,
     year_as_int: bool = False,
     hot_share: float = DEFAULT_HOT_SHARE,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Fact rows with the requested columns, in the order given.
 
     With ``year_as_int`` only rows whose start year parses are kept and
-    ``startYear`` is that integer: the warehouse rows. Joins of credits to
-    people and to titles are skew-aware.
+    ``startYear`` is that integer: the warehouse rows. Credits join people and
+    titles by broadcast when those tables have at most ``broadcast_rows`` rows,
+    else by the skew-aware split.
     """
     columns = list(columns)
     cols = set(columns)
@@ -87,24 +90,40 @@ def fact_rows(
     need_names = bool(cols & set(NAME_COLUMNS))
     credit_cols = ["tconst"] + (["nconst"] if need_names else []) + [c for c in CREDIT_COLUMNS if c in cols]
     credits = d.principals.select(*credit_cols)
-    hot_titles = find_hot_keys(credits.select("tconst"), "tconst", hot_share)
+    # Row counts of Parquet tables come from file footers; left joins on unique
+    # keys and filters never add title rows, so the title count bounds the side.
+    title_rows = d.titles.count()
+    hot_titles = None
+    if title_rows > broadcast_rows:
+        hot_titles = find_hot_keys(credits.select("tconst"), "tconst", hot_share)
     if need_names:
         people = d.names.select("nconst", *NAME_COLUMNS)
-        credits = skew_aware_join(credits, people, "nconst", "left", hot_share=hot_share).drop("nconst")
-    rows = expand_to_credits(titles, credits, hot_titles=hot_titles, hot_share=hot_share)
+        credits = skew_aware_join(
+            credits, people, "nconst", "left", hot_share=hot_share,
+            dim_rows=d.names.count(), broadcast_rows=broadcast_rows,
+        ).drop("nconst")
+    rows = expand_to_credits(
+        titles, credits, hot_titles=hot_titles, hot_share=hot_share,
+        title_rows=title_rows, broadcast_rows=broadcast_rows,
+    )
     return rows.select(*columns)
 
 
-def build_fact(d: Dumps, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+def build_fact(
+    d: Dumps, hot_share: float = DEFAULT_HOT_SHARE, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """The full fifteen-column fact."""
-    return fact_rows(d, FACT_COLUMNS, hot_share=hot_share)
+    return fact_rows(d, FACT_COLUMNS, hot_share=hot_share, broadcast_rows=broadcast_rows)
 
 
 def warehouse_rows(
-    d: Dumps, columns: Sequence[str] = LAKE_COLUMNS, hot_share: float = DEFAULT_HOT_SHARE
+    d: Dumps,
+    columns: Sequence[str] = LAKE_COLUMNS,
+    hot_share: float = DEFAULT_HOT_SHARE,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Fact rows with a parsable start year, ``startYear`` an integer."""
-    return fact_rows(d, columns, year_as_int=True, hot_share=hot_share)
+    return fact_rows(d, columns, year_as_int=True, hot_share=hot_share, broadcast_rows=broadcast_rows)
 
 
 def to_lake(fact: DataFrame) -> DataFrame:
@@ -141,8 +160,7 @@ def credited_people(d: Dumps, year_as_int: bool = True) -> DataFrame:
     if year_as_int:
         titles = titles.where(parse_int("startYear").isNotNull())
     credits = d.principals.select("tconst", "nconst").where(F.col("nconst").isNotNull())
-    hot_titles = find_hot_keys(credits.select("tconst"), "tconst")
-    known = skew_aware_join(credits, titles.select("tconst"), "tconst", "inner", hot_keys=hot_titles)
+    known = skew_aware_join(credits, titles.select("tconst"), "tconst", "inner", dim_rows=d.titles.count())
     per_person = known.groupBy("nconst").agg(F.count(F.lit(1)).alias("weight"))
     return per_person.join(d.names.select("nconst", "primaryName"), "nconst", "left")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import parse_int
 from reelhouse.operators import aggregates as agg
-from reelhouse.operators.joins import find_hot_keys, skew_aware_join, titles_without_credits
+from reelhouse.operators.joins import skew_aware_join, titles_without_credits
 from reelhouse.operators.reports import log_quality_report, quality_report, reconcile_stages as reconcile
 from reelhouse.plans.fact import (
     BUILD_FACT_TABLE_SQL,
@@ -200,10 +200,9 @@ def check_fact_invariants(spark: SparkSession, root: str) -> DataFrame:
     )
     lake_rows = read_lake(spark, layout.lake).count()
     credits = d.principals.select("tconst", "nconst")
-    hot = find_hot_keys(credits.select("tconst"), "tconst")
-    known = skew_aware_join(credits, d.titles.select("tconst"), "tconst", "inner", hot_keys=hot)
+    known = skew_aware_join(credits, d.titles.select("tconst"), "tconst", "inner", dim_rows=d.titles.count())
     people = d.names.select("nconst").where(F.col("nconst").isNotNull()).distinct().withColumn("_named", F.lit(True))
-    named = skew_aware_join(known, people, "nconst", "left")
+    named = skew_aware_join(known, people, "nconst", "left", dim_rows=d.names.count())
     c = named.agg(
         F.count(F.lit(1)).alias("credit_rows"), F.count_if(F.col("_named").isNull()).alias("nameless")
     ).first()

@@ -76,14 +76,31 @@ class Dumps:
     names: DataFrame
 
     @classmethod
-    def from_root(cls, spark: SparkSession, root: str) -> Dumps:
+    def from_root(cls, spark: SparkSession, root: str, spread_credits: bool = True) -> Dumps:
         def load(name: str) -> DataFrame:
             return normalize_nulls(read_table(spark, root, name))
 
+        principals = load("title_principals")
+        if spread_credits:
+            principals = spread(principals)
         return cls(
             titles=load("title_basics"),
             ratings=load("title_ratings"),
             crew=load("title_crew"),
-            principals=load("title_principals"),
+            principals=principals,
             names=load("name_basics"),
         )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, redistributed round-robin when its scan has fewer partitions than
+    the cluster has cores.
+
+    A table stored as one unsplittable block is otherwise read, joined and
+    written by a single task. Large tables stored in many blocks pass through
+    unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
