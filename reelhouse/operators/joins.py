@@ -121,25 +121,41 @@ def expand_to_credits(
     hot_share: float = DEFAULT_HOT_SHARE,
     title_rows: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    credit_keys: DataFrame | None = None,
 ) -> DataFrame:
     """One row per credit of a known title plus one row per title without credits.
 
-    Equivalent to ``titles LEFT JOIN credits`` on ``tconst``, but planned as a
-    skew-aware inner join of credits to titles plus an anti join, so a title
-    holding a large share of all credits does not land in one task. Credit
-    columns are NULL on the rows of titles without credits.
+    The same rows as ``titles LEFT JOIN credits`` on ``tconst``, with credit
+    columns NULL on the rows of titles without credits. ``credit_keys`` (the
+    credits' ``tconst`` alone, before any join) saves recomputing ``credits``
+    where only keys are needed.
+
+    Small title sides (at most ``broadcast_rows``) are broadcast: credits join
+    them map-side, and titles without credits come from an anti join against
+    distinct credit keys. Otherwise titles holding a large share of credits
+    join by broadcast of their few title rows, and all other titles take one
+    sort-merge left join in which no key is hot.
     """
+    keys = credit_keys if credit_keys is not None else credits.select("tconst")
     credit_cols = [c for c in credits.columns if c != "tconst"]
     title_cols = list(titles.columns)
-    matched = skew_aware_join(
-        credits, titles, "tconst", "inner", hot_keys=hot_titles, hot_share=hot_share,
-        dim_rows=title_rows, broadcast_rows=broadcast_rows,
-    )
-    lonely = titles_without_credits(titles, credits).select(
-        *title_cols, *[F.lit(None).cast(credits.schema[c].dataType).alias(c) for c in credit_cols]
-    )
     cols = title_cols + credit_cols
-    return matched.select(*cols).unionByName(lonely.select(*cols))
+    t = F.col("tconst")
+    if title_rows is not None and title_rows <= broadcast_rows:
+        matched = credits.join(F.broadcast(titles), "tconst", "inner")
+        lonely = titles_without_credits(titles, keys).select(
+            *title_cols, *[F.lit(None).cast(credits.schema[c].dataType).alias(c) for c in credit_cols]
+        )
+        return matched.select(*cols).unionByName(lonely.select(*cols))
+    if hot_titles is None:
+        hot_titles = find_hot_keys(keys, "tconst", hot_share)
+    hot_titles = list(hot_titles)
+    if not hot_titles:
+        return titles.join(credits.where(t.isNotNull()), "tconst", "left").select(*cols)
+    # Bounded by the number of hot titles, since titles are unique per key.
+    hot = credits.where(t.isin(hot_titles)).join(F.broadcast(titles.where(t.isin(hot_titles))), "tconst", "inner")
+    rest = titles.where(~t.isin(hot_titles)).join(credits.where(~t.isin(hot_titles)), "tconst", "left")
+    return hot.select(*cols).unionByName(rest.select(*cols))
 
 
 def join_principals(

@@ -90,12 +90,13 @@ def fact_rows(
     need_names = bool(cols & set(NAME_COLUMNS))
     credit_cols = ["tconst"] + (["nconst"] if need_names else []) + [c for c in CREDIT_COLUMNS if c in cols]
     credits = d.principals.select(*credit_cols)
+    credit_keys = d.principals.select("tconst")
     # Row counts of Parquet tables come from file footers; left joins on unique
     # keys and filters never add title rows, so the title count bounds the side.
     title_rows = d.titles.count()
     hot_titles = None
     if title_rows > broadcast_rows:
-        hot_titles = find_hot_keys(credits.select("tconst"), "tconst", hot_share)
+        hot_titles = find_hot_keys(credit_keys, "tconst", hot_share)
     if need_names:
         people = d.names.select("nconst", *NAME_COLUMNS)
         credits = skew_aware_join(
@@ -104,7 +105,7 @@ def fact_rows(
         ).drop("nconst")
     rows = expand_to_credits(
         titles, credits, hot_titles=hot_titles, hot_share=hot_share,
-        title_rows=title_rows, broadcast_rows=broadcast_rows,
+        title_rows=title_rows, broadcast_rows=broadcast_rows, credit_keys=credit_keys,
     )
     return rows.select(*columns)
 
