@@ -6,9 +6,9 @@ from one row per title carrying its number of credits, which shuffles far less
 than the credit-grain table while giving the same numbers.
 
 Exact quantiles are computed from a value-frequency table (one row per group
-and distinct value, combined map-side), walked in value order by a window per
-group. Memory grows with distinct values, never with rows, and the window
-spills to disk if a group has very many distinct values.
+and distinct value, combined map-side). Running counts over it are split into
+order-preserving value buckets, so no single task walks a whole group, and
+memory grows with distinct values, never with rows.
 """
 
 from __future__ import annotations
@@ -186,6 +186,20 @@ def _lerp(lo: Column, hi: Column, t: Column) -> Column:
     return F.when(t >= 0.5, hi - diff * (1 - t)).otherwise(lo + diff * t)
 
 
+def order_bucket(v: Column) -> Column:
+    """A long that never decreases as ``v`` grows: the sign, binary exponent and
+    top eight fraction bits of ``v``. Values sharing a bucket lie within 1/256
+    of a power of two of each other, so a bucket holds few distinct values."""
+    a = F.abs(v)
+    two = F.lit(2.0)
+    e0 = F.floor(F.log2(a))
+    # Powers of two are exact, so these comparisons correct any rounding of the logarithm.
+    e = F.when(F.pow(two, e0) > a, e0 - 1).when(F.pow(two, e0 + 1) <= a, e0 + 1).otherwise(e0)
+    fraction = F.floor((a / F.pow(two, e) - 1) * 256)
+    magnitude = F.when(F.isnan(a) | (a == float("inf")), F.lit(2200 * 256)).otherwise((e + 1100) * 256 + fraction + 1)
+    return F.when(v > 0, magnitude).when(v < 0, -magnitude).otherwise(F.lit(0)).cast("long")
+
+
 def quantiles_from_frequencies(
     freq: DataFrame, group_cols: Sequence[str], probs: dict[str, float], count_name: str = "row_count"
 ) -> DataFrame:
@@ -194,10 +208,30 @@ def quantiles_from_frequencies(
     Quantile p is the value at position p(n-1) of the sorted values,
     interpolated linearly between neighbours. Returns the group columns, the
     group's row count and one column per entry of ``probs``.
+
+    The running count that locates each position is split in two, so no task
+    walks a whole group: values fall into order-preserving buckets
+    (``order_bucket``); one window over bucket totals gives each bucket's
+    offset (at most about two million buckets exist), and one window per
+    bucket adds the running count inside it.
     """
-    by = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
-    cum = F.sum("_n").over(by.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    walked = freq.select(*group_cols, "_v", "_n", cum.alias("_cum"), F.sum("_n").over(by).alias("_total"))
+    groups = list(group_cols)
+    fb = freq.withColumn("_b", order_bucket(F.col("_v")))
+    by_group = Window.partitionBy(*groups) if groups else Window.partitionBy()
+    offsets = (
+        fb.groupBy(*groups, "_b")
+        .agg(F.sum("_n").alias("_bn"))
+        .select(
+            *[F.col(g).alias(f"_o_{g}") for g in groups],
+            F.col("_b").alias("_o_b"),
+            F.coalesce(F.sum("_bn").over(by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+            F.sum("_bn").over(by_group).alias("_total"),
+        )
+    )
+    in_bucket = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = fb.withColumn("_cin", F.sum("_n").over(in_bucket))
+    cond = [F.col("_b") == F.col("_o_b")] + [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in groups]
+    walked = within.join(offsets, cond).select(*groups, "_v", (F.col("_off") + F.col("_cin")).alias("_cum"), "_total")
     aggs = [F.first("_total").alias(count_name)]
     for name, p in probs.items():
         h = F.lit(p) * (F.col("_total") - 1)
@@ -207,8 +241,8 @@ def quantiles_from_frequencies(
             F.min(F.when(F.col("_cum") > hi_idx, F.col("_v"))).alias(f"_{name}_hi"),
             F.first(h - lo_idx).alias(f"_{name}_t"),
         ]
-    grouped = walked.groupBy(*group_cols).agg(*aggs)
-    cols = [*group_cols, F.col(count_name).cast("long").alias(count_name)]
+    grouped = walked.groupBy(*groups).agg(*aggs)
+    cols = [*groups, F.col(count_name).cast("long").alias(count_name)]
     for name in probs:
         cols.append(_lerp(F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_t")).alias(name))
     return grouped.select(*cols)
