@@ -205,3 +205,16 @@ def publish_dataset(spark: SparkSession, src: str, dst: str) -> DataFrame:
             f"schema {source.schema.simpleString()} became {published.schema.simpleString()}"
         )
     return published
+
+
+def publish_datasets(spark: SparkSession, src_root: str, dst_root: str, names: list[str]) -> DataFrame:
+    """Publish ``<src_root>/<name>.parquet`` to ``<dst_root>/<name>.parquet`` for each name.
+
+    Each copy replaces any dataset of the same name and is checked as in
+    ``publish_dataset``. Returns one row per dataset: table_name, row_count.
+    """
+    rows = []
+    for name in names:
+        published = publish_dataset(spark, f"{src_root.rstrip('/')}/{name}.parquet", f"{dst_root.rstrip('/')}/{name}.parquet")
+        rows.append((name, published.count()))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")

@@ -87,3 +87,15 @@ def test_fact_through_skew_split(spark, odd_dir, hot_share):
     assert_same_rows(fact.collect(), duckdb_rows(odd_dir, lake.BUILD_FACT_TABLE_SQL), "fact")
     w = fact_rows(d, LAKE_COLUMNS, year_as_int=True, hot_share=hot_share, broadcast_rows=0)
     assert_same_rows(w.collect(), duckdb_rows(odd_dir, lake.PARTITION_FACT_BY_YEAR_SQL), "warehouse rows")
+
+
+def test_profile_agrees_with_its_parts(spark, small_dir):
+    from compare import normalized
+
+    profile = {r["column_name"]: r for r in dashboard.dashboard_profile(spark, small_dir).collect()}
+    missing = duckdb_rows(small_dir, dashboard.MISSING_PERCENT_SQL)
+    described = duckdb_rows(small_dir, dashboard.DESCRIBE_NUMERIC_SQL)
+    assert normalized([(c, profile[c]["missing_pct"]) for c, _ in missing]) == normalized(missing)
+    got = [(c, *[profile[c][k] for k in ("count", "mean", "std", "min", "q25", "q50", "q75", "max")]) for c, *_ in described]
+    assert normalized(got) == normalized(described)
+    assert [profile[c]["data_type"] for c in ("startYear", "genres")] == ["double", "string"]
