@@ -216,3 +216,29 @@ def test_nan_free_parsing(spark):
     df = spark.createDataFrame([("NaN",), ("Infinity",), ("-inf",)], "x string")
     assert all(r[0] is None for r in df.select(parse_number("x")).collect())
     assert not any(isinstance(r[0], float) and math.isnan(r[0]) for r in df.select(parse_number("x")).collect())
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_warehouse_read_pushes_columns_and_predicate(spark, small_dir):
+    from reelhouse.plans.loading import read_warehouse_columns
+
+    plan = _plan(read_warehouse_columns(spark, small_dir))
+    assert "PushedFilters: [IsNotNull(startYear), IsNotNull(averageRating)]" in plan
+    assert "ReadSchema: struct<averageRating:string,startYear:int>" in plan
+
+
+def test_one_year_read_prunes_partitions(spark, small_dir):
+    from reelhouse.plans.lake import Layout, read_lake, write_lake
+    from reelhouse.sources.dumps import Dumps
+
+    layout = Layout.fresh(spark, "prune")
+    write_lake(Dumps.from_root(spark, small_dir), layout.lake)
+    plan = _plan(read_lake(spark, layout.lake).where(F.col("startYear") == 2001).select("tconst"))
+    assert "PartitionFilters: [isnotnull(startYear" in plan and "(startYear#" in plan
+    assert "ReadSchema: struct<tconst:string>" in plan
