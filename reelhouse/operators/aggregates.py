@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.session import materialize
+
 
 def _weight(weight: str | None) -> Column:
     return F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
@@ -309,7 +311,7 @@ def describe_numeric(
     """
     cols = list(cols)
     long = _long_values(df, cols, weight)
-    freq = long.groupBy("column_name", F.col("value").alias("_v")).agg(F.sum("_w").alias("_n"))
+    freq = materialize(long.groupBy("column_name", F.col("value").alias("_v")).agg(F.sum("_w").alias("_n")))
     approx_q = approx_quantiles(long, "value", QUARTILES, ["column_name"], accuracy) if approx else None
     return describe_from_frequencies(freq, approx_q)
 
@@ -368,6 +370,8 @@ def histogram(df: DataFrame, col: str, bins: int = 20, weight: str | None = None
     vals = df.select(F.col(col).cast("double").alias("_x"), _weight(weight).alias("_w")).where(
         F.col("_x").isNotNull() & ~F.isnan("_x")
     )
+    # One row per distinct value: the bounds and the bin counts both read this small table.
+    vals = materialize(vals.groupBy("_x").agg(F.sum("_w").alias("_w")))
     lo, hi = vals.agg(F.min("_x"), F.max("_x")).first()
     schema = "bin int, lower double, upper double, row_count bigint"
     if lo is None:
@@ -397,7 +401,7 @@ def box_stats(
     The low whisker is the smallest value at or above q1 - whis·IQR, but at most
     q1; the high whisker the largest value at or below q3 + whis·IQR, but at least q3.
     """
-    freq = value_frequencies(df, [group], value, weight)
+    freq = materialize(value_frequencies(df, [group], value, weight))
     quarts = quantiles_from_frequencies(freq, [group], {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     bounds = quarts.select(group, "q1", "q3", (F.col("q1") - whis * iqr).alias("_lo"), (F.col("q3") + whis * iqr).alias("_hi"))

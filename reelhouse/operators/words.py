@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import WORD_PATTERN
+from reelhouse.session import materialize
 
 
 def _weight(weight: str | None) -> Column:
@@ -92,7 +93,7 @@ def word_frequencies(
     words = df.select(F.explode(_raw_words(F.col(col))).alias("word"), _weight(weight).alias("_w")).where(
         ~F.array_contains(stop, F.lower("word"))
     )
-    spellings = words.groupBy("word").agg(F.sum("_w").alias("n"))
+    spellings = materialize(words.groupBy("word").agg(F.sum("_w").alias("n")))
     merged = merge_spellings(spellings).select("word", F.col("n").alias("word_count"))
     return _scaled_top(merged, "word", "word_count", max_words)
 
@@ -139,12 +140,12 @@ def word_collocations(
     ).select(F.col("p.0").alias("w1"), F.col("p.1").alias("w2"), "_w")
     pairs = pairs.where(~F.array_contains(stop, F.lower("w1")) & ~F.array_contains(stop, F.lower("w2")))
 
-    uni_spellings = uni.groupBy("word").agg(F.sum("_w").alias("n"))
+    uni_spellings = materialize(uni.groupBy("word").agg(F.sum("_w").alias("n")))
     unigrams = merge_spellings(uni_spellings)  # key, word, n
     to_key = plural_keys(uni_spellings)  # key, target
-    total = uni.agg(F.sum("_w")).first()[0] or 0
+    total = uni_spellings.agg(F.sum("n")).first()[0] or 0
 
-    pair_spellings = pairs.groupBy(F.concat_ws(" ", "w1", "w2").alias("word")).agg(F.sum("_w").alias("n"))
+    pair_spellings = materialize(pairs.groupBy(F.concat_ws(" ", "w1", "w2").alias("word")).agg(F.sum("_w").alias("n")))
     bigrams = merge_spellings(pair_spellings).select(
         F.col("word").alias("pair"), F.col("n").alias("c12"),
         F.lower(F.split("word", " ")[0]).alias("k1"), F.lower(F.split("word", " ")[1]).alias("k2"),

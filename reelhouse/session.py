@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: adaptive execution (runtime broadcast of small
 # sides, partition coalescing and skew splitting), UTC time and no web UI.
@@ -62,3 +62,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str = "run") -> str:
     """A fresh folder under the checkpoint root for one job's datasets."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used for small intermediate tables (value frequencies, group counts) that
+    several branches of one result read, so the large input behind them is
+    scanned once, and so that a lost executor never forces recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -208,7 +208,7 @@ def test_no_python_in_chart_plans(spark, small_dir):
         with contextlib.redirect_stdout(out):
             job(spark, small_dir).explain()
         plan = out.getvalue()
-        assert "Scan parquet" in plan
+        assert "Scan" in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
