@@ -260,15 +260,26 @@ VOTES_RATING_POINTS_SQL = (
 )
 
 _NUMERIC_SQL = {c: ("CAST(startYear AS DOUBLE)" if c == "startYear" else sql_number(c)) for c in NUMERIC_COLUMNS}
-DESCRIBE_NUMERIC_SQL = FACT_SQL_CTE + " " + " UNION ALL ".join(
+_DESCRIBE_BODY = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(x)::BIGINT AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min, "
     f"quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max "
     f"FROM (SELECT {e} AS x FROM wh) WHERE x IS NOT NULL"
     for c, e in _NUMERIC_SQL.items()
 )
-
-MISSING_PERCENT_SQL = FACT_SQL_CTE + " " + " UNION ALL ".join(
+_MISSING_BODY = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, round_even(count_if({_NUMERIC_SQL.get(c, c)} IS NULL)::DOUBLE / count(*) * 10000, 0) "
     f"/ 10000 * 100 AS missing_pct FROM wh"
     for c in LAKE_COLUMNS
 )
+
+DESCRIBE_NUMERIC_SQL = FACT_SQL_CTE + " " + _DESCRIBE_BODY
+MISSING_PERCENT_SQL = FACT_SQL_CTE + " " + _MISSING_BODY
+
+DASHBOARD_PROFILE_SQL = (
+    FACT_SQL_CTE
+    + f", m AS ({_MISSING_BODY}), d AS ({_DESCRIBE_BODY})"
+    " SELECT m.column_name, CASE WHEN m.column_name IN ("
+    + ", ".join(f"'{c}'" for c in NUMERIC_COLUMNS)
+    + ") THEN 'double' ELSE 'string' END AS data_type, m.missing_pct, d.count, d.mean, d.std, d.min, d.q25, d.q50, d.q75, d.max"
+    " FROM m LEFT JOIN d ON m.column_name = d.column_name"
+)

@@ -18,6 +18,7 @@ CASES = {
     "votes_rating_points": (dashboard.votes_rating_points, dashboard.VOTES_RATING_POINTS_SQL),
     "describe_numeric": (dashboard.describe_numeric, dashboard.DESCRIBE_NUMERIC_SQL),
     "missing_percent": (dashboard.missing_percent, dashboard.MISSING_PERCENT_SQL),
+    "dashboard_profile": (dashboard.dashboard_profile, dashboard.DASHBOARD_PROFILE_SQL),
     "normalize_null_tokens": (tables.normalize_null_tokens, tables.NORMALIZE_NULL_TOKENS_SQL),
     "cast_year_filter": (tables.cast_year_filter, tables.CAST_YEAR_FILTER_SQL),
     "coerce_numeric_columns": (tables.coerce_numeric_columns, tables.COERCE_NUMERIC_COLUMNS_SQL),

@@ -73,3 +73,23 @@ def test_collocations_count_pairs_once(spark):
     terms = {r["term"]: r for r in word_collocations(df, "primaryName", [], threshold=30).collect()}
     assert terms["Mara Quist"]["is_collocation"] and terms["Mara Quist"]["term_count"] == 40
     assert terms["Mara"]["term_count"] == 1 and "Quist" not in terms
+
+
+def test_tokenize_names_job(spark, odd_dir):
+    from reelhouse.plans.tables import tokenize_names
+
+    stop = {w.lower() for w in english_stopwords()}
+    names = duckdb_rows(odd_dir, "SELECT nconst, nullif(primaryName, '\\N') FROM name_basics")
+
+    def words(name):
+        out = []
+        for w in WORD.findall(name or ""):
+            if w.lower().endswith("'s"):
+                w = w[:-2]
+            if not DIGITS.match(w) and w.lower() not in stop:
+                out.append(w)
+        return out
+
+    want = sorted((k, tuple(words(n))) for k, n in names)
+    got = sorted((r["nconst"], tuple(r["words"])) for r in tokenize_names(spark, odd_dir).collect())
+    assert got == want
