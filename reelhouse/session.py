@@ -45,11 +45,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh temporary folder of its own; a cluster without one is an error, since
     a machine-local folder is not visible to other executors.
     """
-    sc = spark.sparkContext
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote session: the server owns the checkpoint folder.
+        if conf_dir:
+            return conf_dir
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write datasets need a shared folder")
     current = sc.getCheckpointDir()
     if current:
         return current
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir

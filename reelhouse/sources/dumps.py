@@ -100,7 +100,12 @@ def spread(df: DataFrame) -> DataFrame:
     written by a single task. Large tables stored in many blocks pass through
     unchanged, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # A remote session exposes no partition counts; read as stored.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
