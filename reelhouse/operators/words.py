@@ -132,20 +132,30 @@ def word_collocations(
     term, term_count, is_collocation, score (NULL for single words), weight.
     """
     stop = _stop_array(stopwords)
+
+    def kept(w: Column) -> Column:
+        return ~F.array_contains(stop, F.lower(w))
+
     base = df.select(_raw_words(F.col(col)).alias("_ws"), _weight(weight).alias("_w"))
-    uni = base.select(F.explode("_ws").alias("word"), "_w").where(~F.array_contains(stop, F.lower("word")))
-    pairs = base.select(
-        F.explode(F.arrays_zip(F.slice("_ws", 1, F.greatest(F.size("_ws") - 1, F.lit(0))), F.slice("_ws", 2, F.greatest(F.size("_ws") - 1, F.lit(0))))).alias("p"),
-        "_w",
-    ).select(F.col("p.0").alias("w1"), F.col("p.1").alias("w2"), "_w")
-    pairs = pairs.where(~F.array_contains(stop, F.lower("w1")) & ~F.array_contains(stop, F.lower("w2")))
-
-    uni_spellings = materialize(uni.groupBy("word").agg(F.sum("_w").alias("n")))
+    n_pairs = F.greatest(F.size("_ws") - 1, F.lit(0))
+    pairs = F.filter(
+        F.zip_with(F.slice("_ws", 1, n_pairs), F.slice("_ws", 2, n_pairs), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
+        lambda p: kept(p["a"]) & kept(p["b"]),
+    )
+    # Single words (kind 1) and adjacent pairs (kind 2) are counted in one pass over the input.
+    items = F.concat(
+        F.transform(F.filter("_ws", kept), lambda w: F.struct(F.lit(1).alias("kind"), w.alias("term"))),
+        F.transform(pairs, lambda p: F.struct(F.lit(2).alias("kind"), F.concat_ws(" ", p["a"], p["b"]).alias("term"))),
+    )
+    counted = materialize(
+        base.select(F.inline(items), "_w").groupBy("kind", F.col("term").alias("word")).agg(F.sum("_w").alias("n"))
+    )
+    uni_spellings = counted.where(F.col("kind") == 1).select("word", "n")
+    pair_spellings = counted.where(F.col("kind") == 2).select("word", "n")
     unigrams = merge_spellings(uni_spellings)  # key, word, n
     to_key = plural_keys(uni_spellings)  # key, target
     total = uni_spellings.agg(F.sum("n")).first()[0] or 0
 
-    pair_spellings = materialize(pairs.groupBy(F.concat_ws(" ", "w1", "w2").alias("word")).agg(F.sum("_w").alias("n")))
     bigrams = merge_spellings(pair_spellings).select(
         F.col("word").alias("pair"), F.col("n").alias("c12"),
         F.lower(F.split("word", " ")[0]).alias("k1"), F.lower(F.split("word", " ")[1]).alias("k2"),
