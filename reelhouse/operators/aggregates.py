@@ -422,16 +422,26 @@ def box_stats(
 
 
 def box_outliers(
-    df: DataFrame, group: str, value: str, stats: DataFrame, value_out: str | None = None
+    df: DataFrame,
+    group: str,
+    value: str,
+    stats: DataFrame,
+    value_out: str | None = None,
+    broadcast_rows: int = 100_000,
 ) -> DataFrame:
     """Rows of ``df`` whose value lies beyond the whiskers of its group in ``stats``.
 
-    ``stats`` holds one row per group, so it is small; adaptive execution
-    broadcasts it at run time when its measured size allows.
+    ``stats`` holds one row per group. It is counted, and broadcast when it
+    has at most ``broadcast_rows`` rows, so a group holding most rows never
+    lands in one task; a larger one joins by shuffle, with adaptive skew
+    splitting.
     """
     value_out = value_out or value
     v = F.col(value).cast("double")
-    joined = df.where(F.col(value).isNotNull()).join(stats.select(group, "whisker_low", "whisker_high"), group)
+    whiskers = stats.select(group, "whisker_low", "whisker_high")
+    if whiskers.count() <= broadcast_rows:
+        whiskers = F.broadcast(whiskers)
+    joined = df.where(F.col(value).isNotNull()).join(whiskers, group)
     return joined.where((v < F.col("whisker_low")) | (v > F.col("whisker_high"))).select(
         group, v.alias(value_out)
     )
