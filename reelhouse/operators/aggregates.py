@@ -25,13 +25,6 @@ def _weight(weight: str | None) -> Column:
     return F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
 
 
-def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 # ---------------------------------------------------------------------------
 # Shape, missing values
 # ---------------------------------------------------------------------------

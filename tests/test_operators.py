@@ -242,3 +242,42 @@ def test_one_year_read_prunes_partitions(spark, small_dir):
     plan = _plan(read_lake(spark, layout.lake).where(F.col("startYear") == 2001).select("tconst"))
     assert "PartitionFilters: [isnotnull(startYear" in plan and "(startYear#" in plan
     assert "ReadSchema: struct<tconst:string>" in plan
+
+
+def test_small_operators(spark):
+    from reelhouse.operators.cleaning import cast_and_filter, filter_not_null, project
+    from reelhouse.operators.ordering import head, sort_rows, top_k
+
+    df = spark.createDataFrame([("a", " 1999 ", "x"), ("b", "1999.0", None), ("b", "2001", "y")], "k string, y string, z string")
+    assert [tuple(r) for r in cast_and_filter(df, "y").select("k", "y").collect()] == [("a", 1999), ("b", 2001)]
+    assert filter_not_null(df, ["z", "k"]).count() == 2
+    assert project(df, ["z", "k"]).columns == ["z", "k"] and project(df, ["k"]).count() == 3
+    assert [r[0] for r in sort_rows(df.select("z"), "z").collect()] == [None, "x", "y"]
+    assert [r[0] for r in sort_rows(df.select("z"), "z", ascending=False).collect()] == ["y", "x", None]
+    assert [r["k"] for r in head(df, 2, [F.desc("k"), F.asc("y")]).collect()] == ["b", "b"]
+    counts = df.groupBy("k").count()
+    assert [tuple(r) for r in top_k(counts, "count", 1, ["k"]).collect()] == [("b", 2)]
+
+
+def test_exact_quantiles_per_group(spark):
+    rows = [("g", float(v)) for v in (1, 2, 3, 10)] + [("h", 5.0)]
+    q = {r["grp"]: r for r in agg.exact_quantiles(
+        spark.createDataFrame(rows, "grp string, v double"), "v", {"p10": 0.1, "p90": 0.9}, ["grp"]
+    ).collect()}
+    assert q["g"]["p10"] == pytest.approx(np.percentile([1, 2, 3, 10], 10))
+    assert q["g"]["p90"] == pytest.approx(np.percentile([1, 2, 3, 10], 90))
+    assert (q["h"]["p10"], q["h"]["row_count"]) == (5.0, 1)
+
+
+def test_parquet_round_trip_and_publish(spark):
+    from reelhouse.sources.files import publish_datasets, scan_parquet, sink_parquet
+
+    src, dst = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="dst-")
+    df = spark.createDataFrame([("é", None), ("b", "\u0002x")], "a string, b string")
+    sink_parquet(df, f"{src}/one.parquet")
+    sink_parquet(df.limit(1), f"{dst}/one.parquet")
+    report = publish_datasets(spark, src, dst, ["one"]).collect()
+    assert [tuple(r) for r in report] == [("one", 2)]
+    assert sorted(map(tuple, scan_parquet(spark, f"{dst}/one.parquet").collect()), key=repr) == sorted(
+        map(tuple, df.collect()), key=repr
+    )
