@@ -68,7 +68,7 @@ def missing_percent(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     n = F.count(F.lit(1))
     agg = df.agg(
         *[
-            (F.rint(F.count_if(F.col(c).isNull()) / n * 10000) / 10000 * 100).alias(c)
+            (F.rint(F.try_divide(F.count_if(F.col(c).isNull()), n) * 10000) / 10000 * 100).alias(c)
             for c in cols
         ]
     )
