@@ -55,14 +55,8 @@ CASES = {
     "stream_stage_lake": (streaming_files.stream_stage_lake, lake.PARTITION_FACT_BY_YEAR_SQL),
 }
 
-# Jobs checked on the odd-rows tables too: every job over the fact and the charts.
-ODD = [
-    "rating_histogram", "credits_by_year", "mean_rating_by_year", "rating_box_by_genre",
-    "rating_outliers_by_genre", "top_genre_shares", "rating_correlations", "describe_numeric",
-    "missing_percent", "join_principals", "join_names", "build_fact_table", "fact_quality_report",
-    "check_fact_invariants", "null_counts", "sort_ratings_as_text", "top_credited_people",
-    "first_genre", "explode_genres", "cast_year_filter", "coerce_numeric_columns", "pending_years",
-]
+# Every job is checked on the odd-row tables too (NULLs, repeated rows, repeated keys).
+ODD = sorted(CASES)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -100,3 +94,16 @@ def test_profile_agrees_with_its_parts(spark, small_dir):
     got = [(c, *[profile[c][k] for k in ("count", "mean", "std", "min", "q25", "q50", "q75", "max")]) for c, *_ in described]
     assert normalized(got) == normalized(described)
     assert [profile[c]["data_type"] for c in ("startYear", "genres")] == ["double", "string"]
+
+
+def test_counting_laws(spark, odd_dir):
+    """Group counts add up to the table they split, and each stage keeps or drops rows as it should."""
+    fact_rows = duckdb_rows(odd_dir, lake.FACT_SQL_CTE + " SELECT count(*) FROM fact")[0][0]
+    warehouse_rows = duckdb_rows(odd_dir, lake.FACT_SQL_CTE + " SELECT count(*) FROM wh")[0][0]
+    assert sum(r["row_count"] for r in lake.title_type_counts(spark, odd_dir).collect()) == fact_rows
+    assert sum(r["row_count"] for r in lake.year_text_frequencies(spark, odd_dir).collect()) == fact_rows
+    assert sum(r["row_count"] for r in dashboard.credits_by_year(spark, odd_dir).collect()) == warehouse_rows
+    assert lake.check_fact_invariants(spark, odd_dir).collect()[0]["holds"] is True
+    stages = {r["stage"]: r for r in lake.reconcile_stages(spark, odd_dir).collect()}
+    assert stages["published"]["row_count"] == stages["fact"]["row_count"] == fact_rows
+    assert stages["partitioned"]["dropped_rows"] == fact_rows - warehouse_rows
