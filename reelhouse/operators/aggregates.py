@@ -421,23 +421,27 @@ def box_outliers(
     stats: DataFrame,
     value_out: str | None = None,
     broadcast_rows: int = 100_000,
+    weight: str | None = None,
 ) -> DataFrame:
     """Rows of ``df`` whose value lies beyond the whiskers of its group in ``stats``.
 
     ``stats`` holds one row per group. It is counted, and broadcast when it
     has at most ``broadcast_rows`` rows, so a group holding most rows never
     lands in one task; a larger one joins by shuffle, with adaptive skew
-    splitting.
+    splitting. With ``weight``, each outlying row is repeated that many times.
     """
+    from reelhouse.operators.weights import expand_weighted_rows
+
     value_out = value_out or value
     v = F.col(value).cast("double")
     whiskers = stats.select(group, "whisker_low", "whisker_high")
     if whiskers.count() <= broadcast_rows:
         whiskers = F.broadcast(whiskers)
     joined = df.where(F.col(value).isNotNull()).join(whiskers, group)
-    return joined.where((v < F.col("whisker_low")) | (v > F.col("whisker_high"))).select(
-        group, v.alias(value_out)
-    )
+    beyond = joined.where((v < F.col("whisker_low")) | (v > F.col("whisker_high")))
+    if weight is None:
+        return beyond.select(group, v.alias(value_out))
+    return expand_weighted_rows(beyond.select(group, v.alias(value_out), F.col(weight)), weight)
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str], weight: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from reelhouse.functions.text import english_stopwords, first_token
 from reelhouse.operators import aggregates as agg
 from reelhouse.operators.cleaning import scatter_points
 from reelhouse.operators.reports import profile_table
+from reelhouse.operators.weights import expand_weighted_rows
 from reelhouse.operators.words import word_collocations, word_frequencies
 from reelhouse.plans.fact import (
     FACT_SQL_CTE,
@@ -112,11 +113,14 @@ def rating_box_by_genre(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_outliers_by_genre(spark: SparkSession, root: str) -> DataFrame:
-    """Every warehouse row whose rating lies beyond its genre's whiskers: genre, rating."""
-    d = Dumps.from_root(spark, root)
-    stats = chart_rating_box(weighted_titles(d, ["genres", "averageRating"]), "weight")
-    rows = _genre_ratings(warehouse_rows(d, ["genres", "averageRating"]))
-    return agg.box_outliers(rows, "genre", "rating", stats)
+    """Every warehouse row whose rating lies beyond its genre's whiskers: genre, rating.
+
+    Both the whiskers and the outlying ratings come from one row per title
+    with its credit count; only outlying titles are expanded back into rows.
+    """
+    rows = _genre_ratings(weighted_titles(Dumps.from_root(spark, root), ["genres", "averageRating"]))
+    stats = agg.box_stats(rows, "genre", "rating", weight="weight")
+    return agg.box_outliers(rows, "genre", "rating", stats, weight="weight")
 
 
 def top_genre_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -132,9 +136,17 @@ def rating_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def votes_rating_points(spark: SparkSession, root: str) -> DataFrame:
-    """Every warehouse row's votes and rating, with log10 of the votes, for the scatter plot."""
-    w = warehouse_rows(Dumps.from_root(spark, root), ["numVotes", "averageRating"])
-    return chart_scatter(w)
+    """Every warehouse row's votes and rating, with log10 of the votes, for the scatter plot.
+
+    Points are taken per title and repeated once per credit, so credits are
+    counted rather than joined row by row.
+    """
+    w = weighted_titles(Dumps.from_root(spark, root), ["numVotes", "averageRating"])
+    points = w.select(
+        parse_number("numVotes").alias("num_votes"), parse_number("averageRating").alias("average_rating"), "weight"
+    ).dropna(subset=["num_votes", "average_rating"])
+    rows = expand_weighted_rows(points, "weight")
+    return rows.withColumn("log10_votes", F.when(F.col("num_votes") > 0, F.log10("num_votes")))
 
 
 def name_word_frequencies(spark: SparkSession, root: str) -> DataFrame:

@@ -281,3 +281,12 @@ def test_parquet_round_trip_and_publish(spark):
     assert sorted(map(tuple, scan_parquet(spark, f"{dst}/one.parquet").collect()), key=repr) == sorted(
         map(tuple, df.collect()), key=repr
     )
+
+
+def test_expand_weighted_rows(spark):
+    from reelhouse.operators.weights import expand_weighted_rows
+
+    df = spark.createDataFrame([("a", 1), ("b", 3), ("c", 0), ("d", 25)], "k string, w long")
+    out = expand_weighted_rows(df, "w", chunk_rows=4)
+    assert out.columns == ["k"]
+    assert sorted(r[0] for r in out.collect()) == ["a"] + ["b"] * 3 + ["d"] * 25
