@@ -395,6 +395,11 @@ def box_stats(
     q1; the high whisker the largest value at or below q3 + whis·IQR, but at least q3.
     """
     freq = materialize(value_frequencies(df, [group], value, weight))
+    return box_stats_from_frequencies(freq, group, whis)
+
+
+def box_stats_from_frequencies(freq: DataFrame, group: str, whis: float = 1.5) -> DataFrame:
+    """``box_stats`` from a ``value_frequencies`` table (group, ``_v``, ``_n``)."""
     quarts = quantiles_from_frequencies(freq, [group], {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     bounds = quarts.select(group, "q1", "q3", (F.col("q1") - whis * iqr).alias("_lo"), (F.col("q3") + whis * iqr).alias("_hi"))

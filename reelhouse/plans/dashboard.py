@@ -20,6 +20,7 @@ from reelhouse.operators import aggregates as agg
 from reelhouse.operators.cleaning import scatter_points
 from reelhouse.operators.reports import profile_table
 from reelhouse.operators.weights import expand_weighted_rows
+from reelhouse.session import materialize
 from reelhouse.operators.words import word_collocations, word_frequencies
 from reelhouse.plans.fact import (
     FACT_SQL_CTE,
@@ -115,12 +116,14 @@ def rating_box_by_genre(spark: SparkSession, root: str) -> DataFrame:
 def rating_outliers_by_genre(spark: SparkSession, root: str) -> DataFrame:
     """Every warehouse row whose rating lies beyond its genre's whiskers: genre, rating.
 
-    Both the whiskers and the outlying ratings come from one row per title
-    with its credit count; only outlying titles are expanded back into rows.
+    Whiskers and outliers both come from the count of warehouse rows per
+    genre and rating; only outlying ratings are expanded back into rows.
     """
     rows = _genre_ratings(weighted_titles(Dumps.from_root(spark, root), ["genres", "averageRating"]))
-    stats = agg.box_stats(rows, "genre", "rating", weight="weight")
-    return agg.box_outliers(rows, "genre", "rating", stats, weight="weight")
+    # One row per genre and distinct rating with its number of warehouse rows.
+    freq = materialize(agg.value_frequencies(rows, ["genre"], "rating", "weight"))
+    stats = agg.box_stats_from_frequencies(freq, "genre")
+    return agg.box_outliers(freq, "genre", "_v", stats, value_out="rating", weight="_n")
 
 
 def top_genre_shares(spark: SparkSession, root: str) -> DataFrame:
