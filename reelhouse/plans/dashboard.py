@@ -42,7 +42,7 @@ def _parsed(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*[parse_number(F.col(c).cast("string")).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def _genre_ratings(df: DataFrame) -> DataFrame:
+def genre_ratings(df: DataFrame) -> DataFrame:
     """Rows with genres and a numeric rating: genre (first listed) and rating."""
     rows = df.where(F.col("genres").isNotNull()).select(
         first_token("genres").alias("genre"), parse_number("averageRating").alias("rating"), *(["weight"] if "weight" in df.columns else [])
@@ -69,7 +69,7 @@ def chart_rating_histogram(w: DataFrame, weight: str | None = None, bins: int =
 
 
 def chart_rating_box(w: DataFrame, weight: str | None = None) -> DataFrame:
-    return agg.box_stats(_genre_ratings(w), "genre", "rating", weight=weight)
+    return agg.box_stats(genre_ratings(w), "genre", "rating", weight=weight)
 
 
 def chart_top_genres(w: DataFrame, weight: str | None = None, k: int = 8) -> DataFrame:
@@ -119,7 +119,7 @@ def rating_outliers_by_genre(spark: SparkSession, root: str) -> DataFrame:
     Whiskers and outliers both come from the count of warehouse rows per
     genre and rating; only outlying ratings are expanded back into rows.
     """
-    rows = _genre_ratings(weighted_titles(Dumps.from_root(spark, root), ["genres", "averageRating"]))
+    rows = genre_ratings(weighted_titles(Dumps.from_root(spark, root), ["genres", "averageRating"]))
     # One row per genre and distinct rating with its number of warehouse rows.
     freq = materialize(agg.value_frequencies(rows, ["genre"], "rating", "weight"))
     stats = agg.box_stats_from_frequencies(freq, "genre")
@@ -178,7 +178,7 @@ def approx_describe_numeric(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_rating_box_by_genre(spark: SparkSession, root: str) -> DataFrame:
     """Rating quartiles per first-listed genre from approximate quantiles."""
-    rows = _genre_ratings(warehouse_rows(Dumps.from_root(spark, root), ["genres", "averageRating"]))
+    rows = genre_ratings(warehouse_rows(Dumps.from_root(spark, root), ["genres", "averageRating"]))
     q = agg.approx_quantiles(rows, "rating", {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["genre"])
     return q.select("genre", F.col("row_count").cast("long"), "q1", "median", "q3")
 

@@ -112,7 +112,7 @@ def refresh_dashboard_tables(spark: SparkSession, wh: Warehouse, out_root: str,
     w = wh.read(table)
     outputs = {name: fn(w) for name, fn in CHARTS.items()}
     outputs["rating_outliers_by_genre"] = box_outliers(
-        dashboard._genre_ratings(w), "genre", "rating", outputs["rating_box_by_genre"]
+        dashboard.genre_ratings(w), "genre", "rating", outputs["rating_box_by_genre"]
     )
     outputs["votes_rating_points"] = dashboard.chart_scatter(w)
     names = w.where(F.col("primaryName").isNotNull()).groupBy("primaryName").agg(F.count(F.lit(1)).alias("weight"))
