@@ -123,3 +123,21 @@ def test_empty_load_keeps_the_table(spark, lake):
     assert wh.read(FACT_TABLE).count() == 9
     schema = {(r["column_name"], r["data_type"], r["nullable"]) for r in wh.describe().collect()}
     assert ("startYear", "int", True) in schema and ("tconst", "string", True) in schema
+
+
+def test_ingest_skips_finished_datasets(spark):
+    from reelhouse.sources.ingest import ingest_directory
+
+    src, dst = tempfile.mkdtemp(prefix="dumps-"), tempfile.mkdtemp(prefix="clean-")
+    for name, body in (("a", "x\ty\n1\t\\N\n2\tb\n"), ("b", "z\n\\N\n")):
+        os.makedirs(os.path.join(src, name))
+        with open(os.path.join(src, name, "part.tsv"), "w") as fh:
+            fh.write(body)
+    report = {r["table_name"]: (r["row_count"], r["null_cells"]) for r in ingest_directory(spark, src, dst, ["a", "b"], quote="").collect()}
+    assert report == {"a": (2, 1), "b": (1, 1)}
+    with open(os.path.join(src, "a", "part.tsv"), "a") as fh:
+        fh.write("3\tc\n")
+    again = {r["table_name"]: r["row_count"] for r in ingest_directory(spark, src, dst, ["a"], skip_existing=True, quote="").collect()}
+    assert again == {"a": 2}
+    fresh = {r["table_name"]: r["row_count"] for r in ingest_directory(spark, src, dst, ["a"], quote="").collect()}
+    assert fresh == {"a": 3}
