@@ -93,7 +93,7 @@ def fact_rows(
     credit_keys = d.principals.select("tconst")
     # Row counts of Parquet tables come from file footers; left joins on unique
     # keys and filters never add title rows, so the title count bounds the side.
-    title_rows = d.titles.count()
+    title_rows = d.rows("titles")
     hot_titles = None
     if title_rows > broadcast_rows:
         hot_titles = find_hot_keys(credit_keys, "tconst", hot_share)
@@ -101,7 +101,7 @@ def fact_rows(
         people = d.names.select("nconst", *NAME_COLUMNS)
         credits = skew_aware_join(
             credits, people, "nconst", "left", hot_share=hot_share,
-            dim_rows=d.names.count(), broadcast_rows=broadcast_rows,
+            dim_rows=d.rows("names"), broadcast_rows=broadcast_rows,
         ).drop("nconst")
     rows = expand_to_credits(
         titles, credits, hot_titles=hot_titles, hot_share=hot_share,
@@ -161,7 +161,7 @@ def credited_people(d: Dumps, year_as_int: bool = True) -> DataFrame:
     if year_as_int:
         titles = titles.where(parse_int("startYear").isNotNull())
     credits = d.principals.select("tconst", "nconst").where(F.col("nconst").isNotNull())
-    known = skew_aware_join(credits, titles.select("tconst"), "tconst", "inner", dim_rows=d.titles.count())
+    known = skew_aware_join(credits, titles.select("tconst"), "tconst", "inner", dim_rows=d.rows("titles"))
     per_person = known.groupBy("nconst").agg(F.count(F.lit(1)).alias("weight"))
     return per_person.join(d.names.select("nconst", "primaryName"), "nconst", "left")
 

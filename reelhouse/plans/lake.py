@@ -137,9 +137,7 @@ def publish_fact_to_lake(spark: SparkSession, root: str) -> DataFrame:
     """Write the fact, copy it to the lake replacing any old copy, check and return the copy."""
     layout = Layout.fresh(spark, "publish")
     write_fact(Dumps.from_root(spark, root), layout.fact)
-    published = publish_dataset(spark, layout.fact, layout.published)
-    log.info("published %s rows, schema:\n%s", published.count(), published.schema.treeString())
-    return published
+    return publish_dataset(spark, layout.fact, layout.published)
 
 
 def partition_fact_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -200,9 +198,9 @@ def check_fact_invariants(spark: SparkSession, root: str) -> DataFrame:
     )
     lake_rows = read_lake(spark, layout.lake).count()
     credits = d.principals.select("tconst", "nconst")
-    known = skew_aware_join(credits, d.titles.select("tconst"), "tconst", "inner", dim_rows=d.titles.count())
+    known = skew_aware_join(credits, d.titles.select("tconst"), "tconst", "inner", dim_rows=d.rows("titles"))
     people = d.names.select("nconst").where(F.col("nconst").isNotNull()).distinct().withColumn("_named", F.lit(True))
-    named = skew_aware_join(known, people, "nconst", "left", dim_rows=d.names.count())
+    named = skew_aware_join(known, people, "nconst", "left", dim_rows=d.rows("names"))
     c = named.agg(
         F.count(F.lit(1)).alias("credit_rows"), F.count_if(F.col("_named").isNull()).alias("nameless")
     ).first()

@@ -6,7 +6,7 @@ NULL in every column and changes nothing else.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +74,13 @@ class Dumps:
     crew: DataFrame
     principals: DataFrame
     names: DataFrame
+    _counts: dict = field(default_factory=dict, repr=False)
+
+    def rows(self, table: str) -> int:
+        """Row count of one of the tables above, counted once (from Parquet footers when stored so)."""
+        if table not in self._counts:
+            self._counts[table] = getattr(self, table).count()
+        return self._counts[table]
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str, spread_credits: bool = True) -> Dumps:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,6 +201,9 @@ def publish_dataset(spark: SparkSession, src: str, dst: str) -> DataFrame:
     sink_parquet(source, dst)
     published = spark.read.parquet(dst)
     n_src, n_dst = source.count(), published.count()
+    logging.getLogger("reelhouse.files").info(
+        "published %s: %d rows, schema:\n%s", dst, n_dst, published.schema.treeString()
+    )
     if n_src != n_dst or source.schema != published.schema:
         raise RuntimeError(
             f"publishing {src} to {dst} changed the data: {n_src} rows became {n_dst}, "
