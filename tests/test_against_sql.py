@@ -107,3 +107,31 @@ def test_counting_laws(spark, odd_dir):
     stages = {r["stage"]: r for r in lake.reconcile_stages(spark, odd_dir).collect()}
     assert stages["published"]["row_count"] == stages["fact"]["row_count"] == fact_rows
     assert stages["partitioned"]["dropped_rows"] == fact_rows - warehouse_rows
+
+
+def _rank_ok(sorted_values, p, q, slack=0.01):
+    """q is a value of the list whose rank lies within slack*n of p*n."""
+    n = len(sorted_values)
+    ranks = [i for i, v in enumerate(sorted_values) if v == q]
+    return bool(ranks) and any(abs(r - p * n) <= slack * n + 1 for r in ranks)
+
+
+def test_approximate_quantiles_are_close_in_rank(spark, odd_dir):
+    described = {r["column_name"]: r for r in dashboard.approx_describe_numeric(spark, odd_dir).collect()}
+    exact = {r[0]: r for r in duckdb_rows(odd_dir, dashboard.DESCRIBE_NUMERIC_SQL)}
+    for name, expr in dashboard._NUMERIC_SQL.items():
+        vals = sorted(v for (v,) in duckdb_rows(odd_dir, lake.FACT_SQL_CTE + f" SELECT {expr} FROM wh WHERE {expr} IS NOT NULL"))
+        row = described[name]
+        assert (row["count"], row["min"], row["max"]) == (exact[name][1], exact[name][4], exact[name][8])
+        for col, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+            assert _rank_ok(vals, p, row[col]), (name, col)
+    boxes = dashboard.approx_rating_box_by_genre(spark, odd_dir).collect()
+    by_genre = {}
+    for g, x in duckdb_rows(odd_dir, lake.FACT_SQL_CTE + " SELECT genre, x FROM (SELECT split_part(genres, ',', 1) AS genre, "
+                            + dashboard._RATING + " AS x FROM wh WHERE genres IS NOT NULL) WHERE x IS NOT NULL"):
+        by_genre.setdefault(g, []).append(x)
+    for r in boxes:
+        vals = sorted(by_genre[r["genre"]])
+        assert r["row_count"] == len(vals)
+        for col, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            assert _rank_ok(vals, p, r[col]), (r["genre"], col)
