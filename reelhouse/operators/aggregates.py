@@ -452,13 +452,15 @@ def box_outliers(
 def correlation_matrix(df: DataFrame, cols: Sequence[str], weight: str | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` over rows complete in all of them.
 
-    Two passes: means first, then centred cross-products, for numerical
-    stability. A constant column or fewer than two rows gives NULL.
+    Two passes over the complete rows: means first, then centred
+    cross-products, for numerical stability. A constant column or fewer than
+    two rows gives NULL.
     Output: col_a, col_b, r.
     """
     cols = list(cols)
     w = _weight(weight)
-    rows = df.select(*[F.col(c).cast("double").alias(c) for c in cols], w.alias("_w")).dropna(subset=cols)
+    # Both passes read the complete rows, so they are computed once.
+    rows = materialize(df.select(*[F.col(c).cast("double").alias(c) for c in cols], w.alias("_w")).dropna(subset=cols))
     first = rows.agg(
         F.sum("_w").alias("_n"),
         *[(F.sum(F.col(c) * F.col("_w")) / F.sum("_w")).alias(f"_m_{i}") for i, c in enumerate(cols)],
