@@ -71,7 +71,7 @@ def test_odd_rows(spark, odd_dir, name):
     assert_same_rows(job(spark, odd_dir).collect(), duckdb_rows(odd_dir, sql), name)
 
 
-@pytest.mark.parametrize("hot_share", [0.005, 0.5])
+@pytest.mark.parametrize("hot_share", [0.0004, 0.005, 0.5])
 def test_fact_through_skew_split(spark, odd_dir, hot_share):
     """The plan used for tables too large to broadcast, with and without hot keys."""
     from reelhouse.plans.fact import FACT_COLUMNS, LAKE_COLUMNS, fact_rows
