@@ -90,10 +90,12 @@ def frequency_by_count(df: DataFrame, col: str, out: str | None = None, weight:
     )
 
 
-def frequency_by_key(df: DataFrame, col: str, out: str | None = None, n: int | None = None) -> DataFrame:
+def frequency_by_key(
+    df: DataFrame, col: str, out: str | None = None, n: int | None = None, weight: str | None = None
+) -> DataFrame:
     """Rows per value of ``col`` in ascending value order with NULL first; the first ``n`` if given."""
     out = out or col
-    res = df.groupBy(F.col(col).alias(out)).agg(F.count(F.lit(1)).alias("row_count"))
+    res = df.groupBy(F.col(col).alias(out)).agg(F.sum(_weight(weight)).alias("row_count"))
     res = res.orderBy(F.asc_nulls_first(out))
     return res.limit(n) if n is not None else res
 

@@ -23,9 +23,9 @@ from reelhouse.plans.fact import (
     LAKE_SCHEMA,
     PARTITION_FACT_BY_YEAR_SQL,
     build_fact,
-    fact_rows,
     sql_year,
     warehouse_rows,
+    weighted_titles,
 )
 from reelhouse.session import new_work_dir
 from reelhouse.sources.dumps import Dumps
@@ -115,21 +115,21 @@ def fact_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def title_type_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Fact rows per title type, largest first."""
-    f = fact_rows(Dumps.from_root(spark, root), ["titleType"])
-    return agg.frequency_by_count(f, "titleType", "title_type")
+    """Fact rows per title type, largest first (each title weighted by its fact rows)."""
+    f = weighted_titles(Dumps.from_root(spark, root), ["titleType"], year_as_int=False)
+    return agg.frequency_by_count(f, "titleType", "title_type", weight="weight")
 
 
 def year_text_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows per start-year text, in text order with NULL first."""
-    f = fact_rows(Dumps.from_root(spark, root), ["startYear"])
-    return agg.frequency_by_key(f, "startYear", "start_year_text")
+    f = weighted_titles(Dumps.from_root(spark, root), ["startYear"], year_as_int=False)
+    return agg.frequency_by_key(f, "startYear", "start_year_text", weight="weight")
 
 
 def rating_text_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows per rating text, in text order with NULL first."""
-    f = fact_rows(Dumps.from_root(spark, root), ["averageRating"])
-    return agg.frequency_by_key(f, "averageRating", "rating_text")
+    f = weighted_titles(Dumps.from_root(spark, root), ["averageRating"], year_as_int=False)
+    return agg.frequency_by_key(f, "averageRating", "rating_text", weight="weight")
 
 
 def publish_fact_to_lake(spark: SparkSession, root: str) -> DataFrame:
