@@ -18,11 +18,18 @@ from reelhouse.operators.joins import skew_aware_join, titles_without_credits
 from reelhouse.operators.reports import log_quality_report, quality_report, reconcile_stages as reconcile
 from reelhouse.plans.fact import (
     BUILD_FACT_TABLE_SQL,
+    CREDIT_COLUMNS,
+    CREW_COLUMNS,
+    FACT_COLUMNS,
     FACT_SCHEMA,
     FACT_SQL_CTE,
     LAKE_SCHEMA,
+    NAME_COLUMNS,
     PARTITION_FACT_BY_YEAR_SQL,
+    RATING_COLUMNS,
+    TITLE_COLUMNS,
     build_fact,
+    fact_rows,
     sql_year,
     warehouse_rows,
     weighted_titles,
@@ -107,10 +114,22 @@ def build_fact_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, NULLs per column and rows per type, year text and rating text of the fact."""
-    fact = build_fact(Dumps.from_root(spark, root))
-    report = quality_report(fact, "titleType", "startYear", "averageRating")
-    log_quality_report(fact, report)
+    """Rows, NULLs per column and rows per type, year text and rating text of the fact.
+
+    Everything that depends only on title columns is counted on one row per
+    title weighted by its fact rows; only the NULLs of the credit and person
+    columns need the credit-grain rows, and those carry just three columns.
+    """
+    d = Dumps.from_root(spark, root)
+    title_cols = [c for c in FACT_COLUMNS if c in TITLE_COLUMNS + RATING_COLUMNS + CREW_COLUMNS]
+    titles = weighted_titles(d, title_cols, year_as_int=False)
+    report = quality_report(titles, "titleType", "startYear", "averageRating", weight="weight")
+    credit_side = fact_rows(d, CREDIT_COLUMNS + NAME_COLUMNS)
+    credit_nulls = agg.null_counts(credit_side).select(
+        F.lit("nulls").alias("section"), F.col("column_name").alias("item"), F.col("null_count").alias("row_count")
+    )
+    report = report.unionByName(credit_nulls)
+    log_quality_report(FACT_SCHEMA.treeString(), report)
     return report
 
 
