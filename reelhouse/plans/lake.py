@@ -124,13 +124,13 @@ def fact_quality_report(spark: SparkSession, root: str) -> DataFrame:
     title_cols = [c for c in FACT_COLUMNS if c in TITLE_COLUMNS + RATING_COLUMNS + CREW_COLUMNS]
     titles = weighted_titles(d, title_cols, year_as_int=False)
     report = quality_report(titles, "titleType", "startYear", "averageRating", weight="weight")
+    # The distributions logged here read only the small table the report materialized.
+    log_quality_report(FACT_SCHEMA.treeString(), report)
     credit_side = fact_rows(d, CREDIT_COLUMNS + NAME_COLUMNS)
     credit_nulls = agg.null_counts(credit_side).select(
         F.lit("nulls").alias("section"), F.col("column_name").alias("item"), F.col("null_count").alias("row_count")
     )
-    report = report.unionByName(credit_nulls)
-    log_quality_report(FACT_SCHEMA.treeString(), report)
-    return report
+    return report.unionByName(credit_nulls)
 
 
 def title_type_counts(spark: SparkSession, root: str) -> DataFrame:
