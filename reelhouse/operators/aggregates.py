@@ -58,17 +58,19 @@ def null_counts(df: DataFrame, table_name: str | None = None, extra_null: str |
     return long
 
 
-def missing_percent(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def missing_percent(df: DataFrame, cols: Sequence[str] | None = None, weight: str | None = None) -> DataFrame:
     """Percentage of missing values per column, as the dashboard shows it.
 
     The missing fraction is rounded to four decimals half to even (the rounding
-    of ``numpy.round``), then multiplied by 100.
+    of ``numpy.round``), then multiplied by 100. With ``weight``, each row
+    counts that many times.
     """
-    cols = list(cols or df.columns)
-    n = F.count(F.lit(1))
+    cols = list(cols or [c for c in df.columns if c != weight])
+    w = _weight(weight)
+    n = F.sum(w)
     agg = df.agg(
         *[
-            (F.rint(F.try_divide(F.count_if(F.col(c).isNull()), n) * 10000) / 10000 * 100).alias(c)
+            (F.rint(F.try_divide(F.sum(F.when(F.col(c).isNull(), w).otherwise(0)), n) * 10000) / 10000 * 100).alias(c)
             for c in cols
         ]
     )

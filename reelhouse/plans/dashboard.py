@@ -18,14 +18,16 @@ from reelhouse.functions.numbers import parse_number
 from reelhouse.functions.text import english_stopwords, first_token
 from reelhouse.operators import aggregates as agg
 from reelhouse.operators.cleaning import scatter_points
-from reelhouse.operators.reports import profile_table
 from reelhouse.operators.weights import expand_weighted_rows
 from reelhouse.session import materialize
 from reelhouse.operators.words import word_collocations, word_frequencies
 from reelhouse.plans.fact import (
+    CREW_COLUMNS,
     FACT_SQL_CTE,
     LAKE_COLUMNS,
     NUMERIC_COLUMNS,
+    RATING_COLUMNS,
+    TITLE_COLUMNS,
     credited_people,
     sql_number,
     warehouse_rows,
@@ -183,17 +185,51 @@ def approx_rating_box_by_genre(spark: SparkSession, root: str) -> DataFrame:
     return q.select("genre", F.col("row_count").cast("long"), "q1", "median", "q3")
 
 
+def _title_and_credit_sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list[str], list[str]]:
+    """The warehouse split in two: one row per title (title, rating and crew
+    columns, numbers parsed, weighted by fact rows) and the credit-grain rows
+    carrying only the credit and person columns."""
+    d = Dumps.from_root(spark, root)
+    title_cols = [c for c in LAKE_COLUMNS if c in TITLE_COLUMNS + RATING_COLUMNS + CREW_COLUMNS]
+    credit_cols = [c for c in LAKE_COLUMNS if c not in title_cols]
+    titles = _parsed(weighted_titles(d, title_cols), NUMERIC_COLUMNS)
+    credits = warehouse_rows(d, credit_cols)
+    return titles, credits, title_cols, credit_cols
+
+
 def missing_percent(spark: SparkSession, root: str) -> DataFrame:
-    """Percentage of missing values per warehouse column, numbers parsed first."""
-    w = warehouse_rows(Dumps.from_root(spark, root), LAKE_COLUMNS)
-    return agg.missing_percent(_parsed(w, NUMERIC_COLUMNS))
+    """Percentage of missing values per warehouse column, numbers parsed first.
+
+    Title columns are counted on weighted title rows; only the credit and
+    person columns need the credit-grain rows.
+    """
+    titles, credits, title_cols, credit_cols = _title_and_credit_sides(spark, root)
+    return agg.missing_percent(titles, title_cols, weight="weight").unionByName(
+        agg.missing_percent(credits, credit_cols)
+    )
 
 
 def dashboard_profile(spark: SparkSession, root: str) -> DataFrame:
-    """The home page: type, missing percentage and statistics of every warehouse column."""
-    w = warehouse_rows(Dumps.from_root(spark, root), LAKE_COLUMNS)
-    log.info("warehouse: %d columns", len(w.columns))
-    return profile_table(w, NUMERIC_COLUMNS)
+    """The home page: type, missing percentage and statistics of every warehouse column.
+
+    Every numeric column is a title column, so statistics and most missing
+    shares come from weighted title rows; the credit and person columns add
+    their missing shares from the credit-grain rows.
+    """
+    titles, credits, title_cols, credit_cols = _title_and_credit_sides(spark, root)
+    log.info("warehouse: %d columns; sample rows: %s", len(LAKE_COLUMNS), credits.take(5))
+    missing = agg.missing_percent(titles, title_cols, weight="weight").unionByName(
+        agg.missing_percent(credits, credit_cols)
+    )
+    stats = agg.describe_numeric(titles, NUMERIC_COLUMNS, weight="weight")
+    types = spark.createDataFrame(
+        [(c, "double" if c in NUMERIC_COLUMNS else "string", i) for i, c in enumerate(LAKE_COLUMNS)],
+        "column_name string, data_type string, _pos int",
+    )
+    out = types.join(missing, "column_name").join(stats, "column_name", "left")
+    return out.orderBy("_pos").select(
+        "column_name", "data_type", "missing_pct", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
+    )
 
 
 # ---------------------------------------------------------------------------
