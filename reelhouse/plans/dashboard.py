@@ -18,6 +18,7 @@ from reelhouse.functions.numbers import parse_number
 from reelhouse.functions.text import english_stopwords, first_token
 from reelhouse.operators import aggregates as agg
 from reelhouse.operators.cleaning import scatter_points
+from reelhouse.operators.reports import profile_table
 from reelhouse.operators.weights import expand_weighted_rows
 from reelhouse.session import materialize
 from reelhouse.operators.words import word_collocations, word_frequencies
@@ -213,22 +214,18 @@ def dashboard_profile(spark: SparkSession, root: str) -> DataFrame:
     """The home page: type, missing percentage and statistics of every warehouse column.
 
     Every numeric column is a title column, so statistics and most missing
-    shares come from weighted title rows; the credit and person columns add
-    their missing shares from the credit-grain rows.
+    shares come from one pass over weighted title rows; the credit and person
+    columns add their missing shares from the credit-grain rows.
     """
     titles, credits, title_cols, credit_cols = _title_and_credit_sides(spark, root)
-    log.info("warehouse: %d columns; sample rows: %s", len(LAKE_COLUMNS), credits.take(5))
-    missing = agg.missing_percent(titles, title_cols, weight="weight").unionByName(
-        agg.missing_percent(credits, credit_cols)
-    )
-    stats = agg.describe_numeric(titles, NUMERIC_COLUMNS, weight="weight")
-    types = spark.createDataFrame(
-        [(c, "double" if c in NUMERIC_COLUMNS else "string", i) for i, c in enumerate(LAKE_COLUMNS)],
-        "column_name string, data_type string, _pos int",
-    )
-    out = types.join(missing, "column_name").join(stats, "column_name", "left")
-    return out.orderBy("_pos").select(
-        "column_name", "data_type", "missing_pct", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
+    title_profile = profile_table(titles.select(*title_cols, "weight"), NUMERIC_COLUMNS, weight="weight")
+    credit_profile = profile_table(credits.select(*credit_cols), [])
+    order = spark.createDataFrame([(c, i) for i, c in enumerate(LAKE_COLUMNS)], "column_name string, _pos int")
+    return (
+        title_profile.unionByName(credit_profile)
+        .join(order, "column_name")
+        .orderBy("_pos")
+        .drop("_pos")
     )
 
 
