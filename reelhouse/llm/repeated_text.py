@@ -108,7 +108,8 @@ class SuffixIndex:
             known = known.union(level.withColumn("new", F.lit(False)))
         self.levels.append((1, new))
         alike = known.groupBy("beginning").agg(F.count("*").alias("n"), F.max("new").alias("new")).where("n > 1 and new")
-        return known.drop("new").join(alike.select("beginning"), "beginning")
+        # Written first, so that Spark can split the join where very many suffixes begin alike.
+        return known.drop("new").join(saved(alike.select("beginning")), "beginning")
 
 
 def window_prints(group: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -226,7 +226,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         reps.select("doc_id", F.explode("waiting"), F.lit(False))
     )
     shared = rows.groupBy("signature").agg(F.count("*").alias("n"), F.max("looks").alias("sought")).where("n > 1 and sought").select("signature")
-    shared = saved(rows.join(shared, "signature"))
+    # Written first, so that Spark can split the join where very many documents share a signature.
+    shared = saved(rows.join(saved(shared), "signature"))
     about = reps.select(F.col("doc_id").alias("doc"), "n_shingles", "sketch")
     members = shared.join(about, "doc")
     near = similar_pairs(saved(candidate_pairs(members.withColumn("component_id", F.col("doc")), percent, False)), docs, words, percent)
