@@ -1,102 +1,17 @@
 """Joins of the catalogue: left equi-joins from titles and credits to their dimensions.
 
-Credits are the large side and are skewed: one person can hold a large share
-of all credits, one title can be linked from everywhere, and many credits may
-carry no person key at all. ``skew_aware_join`` splits such rows off before the
-shuffle: hot keys join against a broadcast of their few dimension rows, NULL
-keys skip the join, and only the remaining rows are shuffled.
+Credits are the large side and are skewed: one person can hold a large share of
+all credits, one title can be linked from everywhere, and many credits may carry
+no person key. Credits are therefore always the left side of a left or inner join,
+where adaptive execution can split a large key over several tasks. Small
+dimensions are broadcast by Spark's own size limit.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this share of the rows. At most
-# 1 / DEFAULT_HOT_SHARE keys can qualify, which bounds what is broadcast.
-DEFAULT_HOT_SHARE = 0.001
-
-# A dimension with at most this many rows (counted, not estimated) is broadcast
-# whole: every row then joins map-side and no key can be hot.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def find_hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> list:
-    """Keys of ``df`` holding at least ``hot_share`` of its rows, most frequent first.
-
-    Counting is a map-side-combined aggregation, so a hot key shuffles one row
-    per input partition. The result has at most ``ceil(1 / hot_share)`` keys.
-    """
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = max(1, math.ceil(hot_share * total))
-    limit = math.ceil(1 / hot_share)
-    rows = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= threshold)
-        .orderBy(F.desc("count"), F.col(key))
-        .limit(limit)
-        .collect()
-    )
-    return [r[key] for r in rows]
-
-
-def _null_columns(dim: DataFrame, cols: Sequence[str]) -> list:
-    return [F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in cols]
-
-
-def skew_aware_join(
-    facts: DataFrame,
-    dim: DataFrame,
-    key: str,
-    how: str = "left",
-    hot_keys: Sequence | None = None,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    dim_rows: int | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join many ``facts`` rows to a ``dim`` holding at most one row per ``key``.
-
-    ``how`` is ``"left"`` (facts without a match keep NULL dimension columns) or
-    ``"inner"``. Output columns: the facts' columns, then the dimension's other
-    columns. Rows are never dropped or duplicated beyond the join's own meaning.
-
-    ``dim_rows`` is an upper bound on the dimension's rows; when it is at most
-    ``broadcast_rows`` the dimension is broadcast whole. Otherwise hot keys
-    (given, or found with ``find_hot_keys``) are split off as described above.
-    """
-    if how not in ("left", "inner"):
-        raise ValueError(f"unsupported join type {how!r}")
-    dim_cols = [c for c in dim.columns if c != key]
-    out_cols = list(facts.columns) + dim_cols
-    if dim_rows is not None and dim_rows <= broadcast_rows:
-        return facts.join(F.broadcast(dim), key, how).select(*out_cols)
-    if hot_keys is None:
-        hot_keys = find_hot_keys(facts, key, hot_share)
-    hot_keys = list(hot_keys)
-    k = F.col(key)
-    parts = []
-    if hot_keys:
-        hot_dim = dim.where(k.isin(hot_keys))
-        # Bounded by the number of hot keys, since the dimension is unique per key.
-        parts.append(facts.where(k.isin(hot_keys)).join(F.broadcast(hot_dim), key, how).select(*out_cols))
-        cold = facts.where(~k.isin(hot_keys))
-    else:
-        cold = facts.where(k.isNotNull())
-    parts.append(cold.join(dim, key, how).select(*out_cols))
-    if how == "left":
-        parts.append(facts.where(k.isNull()).select(*facts.columns, *_null_columns(dim, dim_cols)))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
-
 
 def join_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Titles with their rating and vote count; unrated titles keep NULLs."""
@@ -114,72 +29,27 @@ def titles_without_credits(titles: DataFrame, credits: DataFrame) -> DataFrame:
     return titles.join(credits.select("tconst").distinct(), "tconst", "left_anti")
 
 
-def expand_to_credits(
-    titles: DataFrame,
-    credits: DataFrame,
-    hot_titles: Sequence | None = None,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    title_rows: int | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    credit_keys: DataFrame | None = None,
-) -> DataFrame:
+def expand_to_credits(titles: DataFrame, credits: DataFrame, credit_keys: DataFrame | None = None) -> DataFrame:
     """One row per credit of a known title plus one row per title without credits.
 
     The same rows as ``titles LEFT JOIN credits`` on ``tconst``, with credit
     columns NULL on the rows of titles without credits. ``credit_keys`` (the
     credits' ``tconst`` alone, before any join) saves recomputing ``credits``
     where only keys are needed.
-
-    Small title sides (at most ``broadcast_rows``) are broadcast: credits join
-    them map-side, and titles without credits come from an anti join against
-    distinct credit keys. Otherwise titles holding a large share of credits
-    join by broadcast of their few title rows, and all other titles take one
-    sort-merge left join in which no key is hot.
     """
     keys = credit_keys if credit_keys is not None else credits.select("tconst")
     credit_cols = [c for c in credits.columns if c != "tconst"]
-    title_cols = list(titles.columns)
-    cols = title_cols + credit_cols
-    t = F.col("tconst")
-    if title_rows is not None and title_rows <= broadcast_rows:
-        matched = credits.join(F.broadcast(titles), "tconst", "inner")
-        lonely = titles_without_credits(titles, keys).select(
-            *title_cols, *[F.lit(None).cast(credits.schema[c].dataType).alias(c) for c in credit_cols]
-        )
-        return matched.select(*cols).unionByName(lonely.select(*cols))
-    if hot_titles is None:
-        hot_titles = find_hot_keys(keys, "tconst", hot_share)
-    hot_titles = list(hot_titles)
-    if not hot_titles:
-        return titles.join(credits.where(t.isNotNull()), "tconst", "left").select(*cols)
-    # Bounded by the number of hot titles, since titles are unique per key.
-    hot = credits.where(t.isin(hot_titles)).join(F.broadcast(titles.where(t.isin(hot_titles))), "tconst", "inner")
-    rest = titles.where(~t.isin(hot_titles)).join(credits.where(~t.isin(hot_titles)), "tconst", "left")
-    return hot.select(*cols).unionByName(rest.select(*cols))
-
-
-def join_principals(
-    titles: DataFrame,
-    principals: DataFrame,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+    missing = [F.lit(None).cast(credits.schema[c].dataType).alias(c) for c in credit_cols]
+    matched = credits.join(titles, "tconst").select(*titles.columns, *credit_cols)
+    return matched.unionByName(titles_without_credits(titles, keys).select(*titles.columns, *missing))
+
+
+def join_principals(titles: DataFrame, principals: DataFrame) -> DataFrame:
     """Titles expanded to credit grain: tconst, nconst, category."""
-    credits = principals.select("tconst", "nconst", "category")
-    return expand_to_credits(
-        titles.select("tconst"), credits, hot_share=hot_share,
-        title_rows=titles.count(), broadcast_rows=broadcast_rows,
-    )
-
-
-def join_names(
-    credits: DataFrame,
-    names: DataFrame,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+    return expand_to_credits(titles.select("tconst"), principals.select("tconst", "nconst", "category"))
+
+
+def join_names(credits: DataFrame, names: DataFrame) -> DataFrame:
     """Credits with the person's name and professions; unknown or NULL keys give NULLs."""
-    return skew_aware_join(
-        credits, names.select("nconst", "primaryName", "primaryProfession"), "nconst", "left",
-        hot_share=hot_share, dim_rows=names.count(), broadcast_rows=broadcast_rows,
-    )
+    people = names.select("nconst", "primaryName", "primaryProfession")
+    return credits.join(people, "nconst", "left").select(*credits.columns, "primaryName", "primaryProfession")

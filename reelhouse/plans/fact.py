@@ -21,13 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.functions.numbers import parse_int
-from reelhouse.operators.joins import (
-    DEFAULT_BROADCAST_ROWS,
-    DEFAULT_HOT_SHARE,
-    expand_to_credits,
-    find_hot_keys,
-    skew_aware_join,
-)
+from reelhouse.operators.joins import expand_to_credits
 from reelhouse.sources.dumps import Dumps
 
 TITLE_COLUMNS = [
@@ -70,61 +64,30 @@ def _title_side(d: Dumps, columns: Sequence[str], year_as_int: bool) -> DataFram
     return titles
 
 
-def fact_rows(
-    d: Dumps,
-    columns: Sequence[str] = FACT_COLUMNS,
-    year_as_int: bool = False,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def fact_rows(d: Dumps, columns: Sequence[str] = FACT_COLUMNS, year_as_int: bool = False) -> DataFrame:
     """Fact rows with the requested columns, in the order given.
 
     With ``year_as_int`` only rows whose start year parses are kept and
-    ``startYear`` is that integer: the warehouse rows. Credits join people and
-    titles by broadcast when those tables have at most ``broadcast_rows`` rows,
-    else by the skew-aware split.
+    ``startYear`` is that integer: the warehouse rows.
     """
     columns = list(columns)
     cols = set(columns)
-    titles = _title_side(d, columns, year_as_int)
     need_names = bool(cols & set(NAME_COLUMNS))
     credit_cols = ["tconst"] + (["nconst"] if need_names else []) + [c for c in CREDIT_COLUMNS if c in cols]
     credits = d.principals.select(*credit_cols)
-    credit_keys = d.principals.select("tconst")
-    # Row counts of Parquet tables come from file footers; left joins on unique
-    # keys and filters never add title rows, so the title count bounds the side.
-    title_rows = d.rows("titles")
-    hot_titles = None
-    if title_rows > broadcast_rows:
-        hot_titles = find_hot_keys(credit_keys, "tconst", hot_share)
     if need_names:
-        people = d.names.select("nconst", *NAME_COLUMNS)
-        credits = skew_aware_join(
-            credits, people, "nconst", "left", hot_share=hot_share,
-            dim_rows=d.rows("names"), broadcast_rows=broadcast_rows,
-        ).drop("nconst")
-    rows = expand_to_credits(
-        titles, credits, hot_titles=hot_titles, hot_share=hot_share,
-        title_rows=title_rows, broadcast_rows=broadcast_rows, credit_keys=credit_keys,
-    )
-    return rows.select(*columns)
+        credits = credits.join(d.names.select("nconst", *NAME_COLUMNS), "nconst", "left").drop("nconst")
+    return expand_to_credits(_title_side(d, columns, year_as_int), credits, d.principals.select("tconst")).select(*columns)
 
 
-def build_fact(
-    d: Dumps, hot_share: float = DEFAULT_HOT_SHARE, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def build_fact(d: Dumps) -> DataFrame:
     """The full fifteen-column fact."""
-    return fact_rows(d, FACT_COLUMNS, hot_share=hot_share, broadcast_rows=broadcast_rows)
+    return fact_rows(d, FACT_COLUMNS)
 
 
-def warehouse_rows(
-    d: Dumps,
-    columns: Sequence[str] = LAKE_COLUMNS,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def warehouse_rows(d: Dumps, columns: Sequence[str] = LAKE_COLUMNS) -> DataFrame:
     """Fact rows with a parsable start year, ``startYear`` an integer."""
-    return fact_rows(d, columns, year_as_int=True, hot_share=hot_share, broadcast_rows=broadcast_rows)
+    return fact_rows(d, columns, year_as_int=True)
 
 
 def to_lake(fact: DataFrame) -> DataFrame:
@@ -161,7 +124,7 @@ def credited_people(d: Dumps, year_as_int: bool = True) -> DataFrame:
     if year_as_int:
         titles = titles.where(parse_int("startYear").isNotNull())
     credits = d.principals.select("tconst", "nconst").where(F.col("nconst").isNotNull())
-    known = skew_aware_join(credits, titles.select("tconst"), "tconst", "inner", dim_rows=d.rows("titles"))
+    known = credits.join(titles.select("tconst"), "tconst")
     per_person = known.groupBy("nconst").agg(F.count(F.lit(1)).alias("weight"))
     return per_person.join(d.names.select("nconst", "primaryName"), "nconst", "left")
 

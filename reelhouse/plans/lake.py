@@ -6,7 +6,6 @@ root)`` forms place a fresh layout under the session's checkpoint folder.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import parse_int
 from reelhouse.operators import aggregates as agg
-from reelhouse.operators.joins import skew_aware_join, titles_without_credits
+from reelhouse.operators.joins import titles_without_credits
 from reelhouse.operators.reports import log_quality_report, quality_report, reconcile_stages as reconcile
 from reelhouse.plans.fact import (
     BUILD_FACT_TABLE_SQL,
@@ -34,6 +33,7 @@ from reelhouse.plans.fact import (
     warehouse_rows,
     weighted_titles,
 )
+from reelhouse.reporting import report
 from reelhouse.session import new_work_dir
 from reelhouse.sources.dumps import Dumps
 from reelhouse.sources.files import (
@@ -44,9 +44,6 @@ from reelhouse.sources.files import (
     sink_partitioned,
 )
 
-log = logging.getLogger("reelhouse.lake")
-
-
 @dataclass(frozen=True)
 class Layout:
     """Where one deployment keeps its datasets."""
@@ -123,14 +120,14 @@ def fact_quality_report(spark: SparkSession, root: str) -> DataFrame:
     d = Dumps.from_root(spark, root)
     title_cols = [c for c in FACT_COLUMNS if c in TITLE_COLUMNS + RATING_COLUMNS + CREW_COLUMNS]
     titles = weighted_titles(d, title_cols, year_as_int=False)
-    report = quality_report(titles, "titleType", "startYear", "averageRating", weight="weight")
+    counts = quality_report(titles, "titleType", "startYear", "averageRating", weight="weight")
     # The distributions logged here read only the small table the report materialized.
-    log_quality_report(FACT_SCHEMA.treeString(), report)
+    log_quality_report(FACT_SCHEMA.treeString(), counts)
     credit_side = fact_rows(d, CREDIT_COLUMNS + NAME_COLUMNS)
     credit_nulls = agg.null_counts(credit_side).select(
         F.lit("nulls").alias("section"), F.col("column_name").alias("item"), F.col("null_count").alias("row_count")
     )
-    return report.unionByName(credit_nulls)
+    return counts.unionByName(credit_nulls)
 
 
 def title_type_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +165,7 @@ def partition_fact_by_year(spark: SparkSession, root: str) -> DataFrame:
 def read_partitioned_lake(spark: SparkSession, root: str) -> DataFrame:
     """The whole year-partitioned lake, the year restored from folder names."""
     lake = partition_fact_by_year(spark, root)
-    log.info("lake rows: %s, schema:\n%s", lake.count(), lake.schema.treeString())
+    report("lake rows: %s, schema:\n%s", lake.count(), lake.schema.treeString())
     return lake
 
 
@@ -216,9 +213,9 @@ def check_fact_invariants(spark: SparkSession, root: str) -> DataFrame:
     )
     lake_rows = read_lake(spark, layout.lake).count()
     credits = d.principals.select("tconst", "nconst")
-    known = skew_aware_join(credits, d.titles.select("tconst"), "tconst", "inner", dim_rows=d.rows("titles"))
+    known = credits.join(d.titles.select("tconst"), "tconst")
     people = d.names.select("nconst").where(F.col("nconst").isNotNull()).distinct().withColumn("_named", F.lit(True))
-    named = skew_aware_join(known, people, "nconst", "left", dim_rows=d.rows("names"))
+    named = known.join(people, "nconst", "left")
     c = named.agg(
         F.count(F.lit(1)).alias("credit_rows"), F.count_if(F.col("_named").isNull()).alias("nameless")
     ).first()

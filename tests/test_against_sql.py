@@ -71,17 +71,20 @@ def test_odd_rows(spark, odd_dir, name):
     assert_same_rows(job(spark, odd_dir).collect(), duckdb_rows(odd_dir, sql), name)
 
 
-@pytest.mark.parametrize("hot_share", [0.0004, 0.005, 0.5])
-def test_fact_through_skew_split(spark, odd_dir, hot_share):
-    """The plan used for tables too large to broadcast, with and without hot keys."""
-    from reelhouse.plans.fact import FACT_COLUMNS, LAKE_COLUMNS, fact_rows
+def test_fact_without_broadcast(spark, odd_dir):
+    """The plan of tables too large to broadcast: the same rows, with credits scanned at most twice."""
+    from reelhouse.plans.fact import FACT_COLUMNS, fact_rows
     from reelhouse.sources.dumps import Dumps
 
-    d = Dumps.from_root(spark, odd_dir)
-    fact = fact_rows(d, FACT_COLUMNS, hot_share=hot_share, broadcast_rows=0)
-    assert_same_rows(fact.collect(), duckdb_rows(odd_dir, lake.BUILD_FACT_TABLE_SQL), "fact")
-    w = fact_rows(d, LAKE_COLUMNS, year_as_int=True, hot_share=hot_share, broadcast_rows=0)
-    assert_same_rows(w.collect(), duckdb_rows(odd_dir, lake.PARTITION_FACT_BY_YEAR_SQL), "warehouse rows")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = fact_rows(Dumps.from_root(spark, odd_dir), FACT_COLUMNS)
+        plan = fact._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("title_principals.parquet") <= 2 and "Broadcast" not in plan
+        assert_same_rows(fact.collect(), duckdb_rows(odd_dir, lake.BUILD_FACT_TABLE_SQL), "fact")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_profile_agrees_with_its_parts(spark, small_dir):
