@@ -300,17 +300,26 @@ def describe_numeric(
     df: DataFrame, cols: Sequence[str], weight: str | None = None, approx: bool = False, accuracy: int = 10000
 ) -> DataFrame:
     """Count, mean, sample standard deviation (NULL below two values), min, quartiles
-    and max of each numeric column, skipping missing values.
+    and max of each numeric column, skipping missing values. A column without
+    numbers has count 0 and no statistics.
 
     Exact quartiles interpolate at p(n-1); with ``approx`` they come from Spark's
     quantile sketch. Moments are computed on the value-frequency table, centred
     on the mean, so they are numerically stable.
     """
-    cols = list(cols)
-    long = _long_values(df, cols, weight)
-    freq = materialize(long.groupBy("column_name", F.col("value").alias("_v")).agg(F.sum("_w").alias("_n")))
-    approx_q = approx_quantiles(long, "value", QUARTILES, ["column_name"], accuracy) if approx else None
-    return describe_from_frequencies(freq, approx_q)
+    long = _long_values(df, list(cols), weight)
+    if approx:
+        x = F.col("value")
+        q = F.percentile_approx(x, list(QUARTILES.values()), accuracy)
+        found = long.groupBy("column_name").agg(
+            F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"), q.alias("q")
+        )
+        found = found.select("*", *(F.col("q")[k].alias(name) for k, name in enumerate(QUARTILES)))
+    else:
+        found = describe_from_frequencies(materialize(long.groupBy("column_name", F.col("value").alias("_v")).agg(F.sum("_w").alias("_n"))))
+    named = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    out = named.join(found, "column_name", "left").withColumn("count", F.coalesce("count", F.lit(0)))
+    return out.select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def describe_from_frequencies(freq: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ credit-grain rows or count credits per person first.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from reelhouse.functions.text import english_stopwords, first_token
 from reelhouse.operators import aggregates as agg
 from reelhouse.operators.cleaning import scatter_points
 from reelhouse.operators.weights import expand_weighted_rows
+from reelhouse.reporting import report
 from reelhouse.session import materialize
 from reelhouse.operators.words import word_collocations, word_frequencies
 from reelhouse.plans.fact import (
@@ -35,8 +35,6 @@ from reelhouse.plans.fact import (
 )
 from reelhouse.sources.dumps import Dumps
 
-log = logging.getLogger("reelhouse.dashboard")
-
 CORRELATED = ["averageRating", "numVotes", "runtimeMinutes", "startYear"]
 
 
@@ -217,7 +215,9 @@ def dashboard_profile(spark: SparkSession, root: str) -> DataFrame:
     their missing shares from the credit-grain rows.
     """
     titles, credits, title_cols, credit_cols = _title_and_credit_sides(spark, root)
-    log.info("warehouse: %d columns; sample rows: %s", len(LAKE_COLUMNS), credits.take(5))
+    report("warehouse: %s rows, %s columns", titles.agg(F.sum("weight")).first()[0] or 0, len(LAKE_COLUMNS))
+    for row in warehouse_rows(Dumps.from_root(spark, root)).take(5):
+        report("warehouse sample: %s", row)
     missing = agg.missing_percent(titles, title_cols, weight="weight").unionByName(
         agg.missing_percent(credits, credit_cols)
     )

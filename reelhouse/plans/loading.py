@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +12,12 @@ from reelhouse.plans import dashboard
 from reelhouse.plans.fact import FACT_SQL_CTE, LAKE_COLUMNS, LAKE_SCHEMA, NUMERIC_COLUMNS, to_lake, warehouse_rows
 from reelhouse.plans.lake import Layout, read_lake, write_fact
 from reelhouse.plans.staging import Ledger, backfill
+from reelhouse.reporting import report
 from reelhouse.sources.dumps import DUMP_COLUMNS, DUMP_TABLES, LEDGER_TABLE, Dumps, read_table, table_path
 from reelhouse.sources.files import publish_dataset, scan_parquet_tree, sink_parquet, sink_partitioned
 from reelhouse.sources.ingest import ingest_directory
 from reelhouse.sources.warehouse import Warehouse
 
-log = logging.getLogger("reelhouse.loading")
-
 FACT_TABLE = "fact_movies"
 
 
@@ -76,12 +74,12 @@ def refresh_from_dumps(spark: SparkSession, root: str, years_per_run: int | None
     published = publish_dataset(spark, layout.fact, layout.published)
     sink_partitioned(to_lake(published), layout.lake, "startYear")
     lake = read_lake(spark, layout.lake)
-    report = reconcile_stages([("fact", fact), ("published", published), ("partitioned", lake)])
-    log.info("stages: %s", report.collect())
+    stages = reconcile_stages([("fact", fact), ("published", published), ("partitioned", lake)])
+    report("stages: %s", stages.collect())
     ledger = Ledger(spark, layout.ledger)
     ledger.seed(read_table(spark, root, LEDGER_TABLE))
     runs = backfill(spark, layout.lake, layout.staging, ledger, years_per_run or 1_000_000)
-    log.info("staging runs: %s", runs)
+    report("staging runs: %s", runs)
     wh = new_warehouse(spark, layout.warehouse)
     refresh_warehouse_from_staging(spark, layout.staging, wh)
     if not wh.has_table(FACT_TABLE):

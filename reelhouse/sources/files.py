@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.functions.paths import partition_value_from_path
+from reelhouse.reporting import report
+
+
+def split_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Cut text lines (``value``) at tabs into string columns, leaving out header lines."""
+    fields = lines.where(F.col("value") != "\t".join(columns)).select(F.split("value", "\t", -1).alias("f"))
+    return fields.select(*(F.nullif(F.get("f", F.lit(k)), F.lit("")).alias(c) for k, c in enumerate(columns)))
 
 
 def scan_tsv(
@@ -23,19 +30,16 @@ def scan_tsv(
     Column names come from the header and nothing is inferred. An empty field
     reads as NULL; the missing token ``\\N`` stays text (see ``normalize_nulls``).
     A short line gets NULL for its missing fields and extra fields are dropped.
-    ``quote=""`` turns quoting off, so a leading ``"`` is read literally.
+    With ``quote=""`` every line ends at a line feed and nothing else, and every
+    other character, a carriage return or a leading ``"`` too, belongs to a value.
     Compressed files (``.gz``, ``.bz2``, ...) are decompressed by extension.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("sep", "\t")
-        .option("quote", quote)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .option("encoding", "UTF-8")
-    )
     if quote == "":
-        reader = reader.option("escape", "\u0000")
+        lines = spark.read.option("lineSep", "\n").text(path)
+        first = lines.first()
+        columns = schema.fieldNames() if schema is not None else first["value"].split("\t") if first else []
+        return split_lines(lines, columns)
+    reader = spark.read.options(header=True, sep="\t", quote=quote, inferSchema=False, mode="PERMISSIVE", encoding="UTF-8", lineSep="\n")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     return reader.csv(path)
@@ -124,34 +128,52 @@ def scan_partition(
         raise
 
 
-def scan_parquet_tree(
-    spark: SparkSession,
-    root: str,
-    schema: T.StructType,
-    by: str | None = None,
-) -> DataFrame:
+def scan_parquet_tree(spark: SparkSession, root: str, schema: T.StructType, by: str | None = None) -> DataFrame:
     """Every readable ``*.parquet`` file under ``root`` at any depth, stacked by column name.
 
-    Unreadable files are skipped. Columns a file lacks are NULL; columns outside
-    ``schema`` are not returned. When a file does not store ``by``, its value
+    Files that aren't Parquet are reported by path and left out; any later read
+    error fails the job. Columns are cast to ``schema``: those a file lacks are
+    NULL, others are not returned. When a file does not store ``by``, its value
     comes from a ``by=<value>`` parent folder. A missing root gives no rows.
     """
-    reader = (
-        spark.read.schema(schema)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.parquet")
-        .option("ignoreCorruptFiles", True)
-    )
-    try:
-        df = reader.parquet(root)
-    except AnalysisException as err:
-        if _is_missing_path(err):
-            return spark.createDataFrame([], schema)
-        raise
-    if by is not None:
-        from_path = partition_value_from_path(by).try_cast(schema[by].dataType)
-        df = df.withColumn(by, F.coalesce(F.col(by), from_path))
-    return df.select(*schema.fieldNames())
+    groups, skipped = readable_parquet_files(spark, root)
+    for path in skipped:
+        report("skipped unreadable file %s", path)
+    out = spark.createDataFrame([], schema)
+    for stored, paths in groups:
+        df = spark.read.schema(stored).option("recursiveFileLookup", True).parquet(*paths)
+        cols = {f.name: F.col(f.name).try_cast(f.dataType) if f.name in stored.fieldNames() else F.lit(None).cast(f.dataType) for f in schema}
+        if by is not None:
+            cols[by] = F.coalesce(cols[by], partition_value_from_path(by).try_cast(schema[by].dataType))
+        out = out.unionByName(df.select(*(c.alias(name) for name, c in cols.items())))
+    return out
+
+
+def readable_parquet_files(spark: SparkSession, root: str) -> tuple[list[tuple[T.StructType, list[str]]], list[str]]:
+    """The Parquet files under ``root`` grouped by what they store, and the unreadable ones.
+
+    Spark reads the footers of all files in parallel. Only if that fails is the
+    list halved, until the files at fault stand alone.
+    """
+    todo = [[r["path"] for r in list_parquet_files(spark, root).orderBy("path").collect()]]
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    skipped: list[str] = []
+    while todo:
+        paths = todo.pop()
+        if not paths:
+            continue
+        try:
+            stored = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths).schema
+        except Exception as err:
+            if len(paths) > 1:
+                todo += [paths[: len(paths) // 2], paths[len(paths) // 2 :]]
+            elif re.search("FOOTER|not a Parquet file|UNABLE_TO_INFER_SCHEMA", str(err)):
+                skipped += paths
+            else:
+                raise
+            continue
+        groups.setdefault(stored.json(), (stored, []))[1].extend(paths)
+    return list(groups.values()), sorted(skipped)
 
 
 def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
@@ -170,16 +192,6 @@ def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
         raise
 
 
-def skipped_parquet_files(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
-    """Files under ``root`` that gave no rows to ``rows`` (unreadable or empty).
-
-    ``rows`` must be a plain scan of the tree, so ``_metadata`` is available.
-    """
-    used = rows.select(F.col("_metadata.file_path").alias("path")).distinct()
-    listed = list_parquet_files(spark, root)
-    return listed.join(used, "path", "left_anti")
-
-
 def dataset_exists(spark: SparkSession, uri: str) -> bool:
     """True when ``uri`` holds a finished dataset (a ``_SUCCESS`` marker)."""
     try:
@@ -201,7 +213,7 @@ def publish_dataset(spark: SparkSession, src: str, dst: str) -> DataFrame:
     sink_parquet(source, dst)
     published = spark.read.parquet(dst)
     n_src, n_dst = source.count(), published.count()
-    logging.getLogger("reelhouse.files").info(
+    report(
         "published %s: %d rows, schema:\n%s", dst, n_dst, published.schema.treeString()
     )
     if n_src != n_dst or source.schema != published.schema:

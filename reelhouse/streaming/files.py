@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from reelhouse.plans.fact import LAKE_COLUMNS, LAKE_SCHEMA
 from reelhouse.plans.lake import Layout, read_lake, write_lake
 from reelhouse.sources.dumps import Dumps, dump_schema, normalize_nulls
+from reelhouse.sources.files import split_lines
 
 
 def ingest_stream(
@@ -30,17 +31,10 @@ def ingest_stream(
     Files are read with ``schema`` (no inference) and a header line; the missing
     token becomes NULL. Runs until the files present at start are processed.
     """
-    reader = (
-        spark.readStream.schema(schema)
-        .option("header", True)
-        .option("sep", "\t")
-        .option("quote", "")
-        .option("escape", "\u0000")
-        .option("mode", "PERMISSIVE")
-    )
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = normalize_nulls(reader.csv(landing))
+    stream = normalize_nulls(split_lines(reader.text(landing), schema.fieldNames()))
     query = (
         stream.writeStream.format("parquet")
         .option("path", target)

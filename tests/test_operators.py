@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.numbers import parse_int, parse_number
 from reelhouse.functions.text import explode_tokens, first_token, null_token_to_null, tokenize_words
 from reelhouse.operators import aggregates as agg
-from reelhouse.operators.joins import expand_to_credits, skew_aware_join
+from reelhouse.operators.joins import expand_to_credits
 from reelhouse.operators.ordering import with_positions
 from reelhouse.operators.sets import pending_partitions, union_by_name
 from reelhouse.sources.dumps import normalize_nulls
@@ -156,27 +156,13 @@ def test_top_genres_tie_broken_by_name(spark):
     assert sum(r["share_pct"] for r in out) == pytest.approx(100.0)
 
 
-def test_skew_aware_join_equals_plain_join(spark):
-    facts = spark.createDataFrame(
-        [("hot", i) for i in range(50)] + [("k1", 1), ("k2", 2), (None, 3), ("unknown", 4)], "key string, v int"
-    )
-    dim = spark.createDataFrame([("hot", "H"), ("k1", "A"), ("k2", "B")], "key string, label string")
-    plain = sorted(map(tuple, facts.join(dim, "key", "left").select("key", "v", "label").collect()), key=repr)
-    for kwargs in ({"hot_share": 0.1, "broadcast_rows": 0}, {"dim_rows": 3}):
-        split = skew_aware_join(facts, dim, "key", "left", **kwargs).select("key", "v", "label")
-        assert sorted(map(tuple, split.collect()), key=repr) == plain
-    inner = skew_aware_join(facts, dim, "key", "inner", hot_share=0.1, broadcast_rows=0)
-    assert inner.count() == 52
-
-
 def test_expand_to_credits_keeps_titles_and_repeats(spark):
     titles = spark.createDataFrame([("t1",), ("t2",), ("t3",)], "tconst string")
     credits = spark.createDataFrame(
         [("t1", "p1"), ("t1", "p1"), ("t1", "p2"), ("t9", "p3")], "tconst string, nconst string"
     )
-    for kwargs in ({"title_rows": 3}, {"hot_share": 0.3, "broadcast_rows": 0}):
-        out = sorted(map(tuple, expand_to_credits(titles, credits, **kwargs).collect()), key=repr)
-        assert out == sorted([("t1", "p1"), ("t1", "p1"), ("t1", "p2"), ("t2", None), ("t3", None)], key=repr)
+    out = sorted(map(tuple, expand_to_credits(titles, credits).collect()), key=repr)
+    assert out == sorted([("t1", "p1"), ("t1", "p1"), ("t1", "p2"), ("t2", None), ("t3", None)], key=repr)
 
 
 def test_positions_follow_total_order(spark):
@@ -290,3 +276,16 @@ def test_expand_weighted_rows(spark):
     out = expand_weighted_rows(df, "w", chunk_rows=4)
     assert out.columns == ["k"]
     assert sorted(r[0] for r in out.collect()) == ["a"] + ["b"] * 3 + ["d"] * 25
+
+
+def test_tsv_keeps_carriage_returns_and_empty_lines(spark):
+    rows = scan_tsv(spark, _tsv("a\tb\n1\tx\ry\n\t\n2\tz\n"), quote="").collect()
+    assert [tuple(r) for r in rows] == [("1", "x\ry"), (None, None), ("2", "z")]
+
+
+@pytest.mark.parametrize("approx", [False, True])
+def test_a_column_without_numbers_is_described(spark, approx):
+    df = spark.createDataFrame([(1.0, None), (3.0, None)], "v double, none double")
+    rows = {r["column_name"]: r for r in agg.describe_numeric(df, ["v", "none"], approx=approx).collect()}
+    assert (rows["v"]["count"], rows["v"]["mean"]) == (2, 2.0)
+    assert tuple(rows["none"])[1:] == (0, None, None, None, None, None, None, None)

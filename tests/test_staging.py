@@ -141,3 +141,26 @@ def test_ingest_skips_finished_datasets(spark):
     assert again == {"a": 2}
     fresh = {r["table_name"]: r["row_count"] for r in ingest_directory(spark, src, dst, ["a"], quote="").collect()}
     assert fresh == {"a": 3}
+
+
+def test_staging_tree_reads_every_kind_of_year(spark, tmp_path, capsys):
+    """Years stored as text, as numbers or not at all; only a corrupt file is left out, and reported."""
+    rows = spark.range(3).selectExpr("concat('tt', id) tconst")
+    rows.selectExpr("*", "'2001' startYear").write.parquet(f"{tmp_path}/a")
+    rows.selectExpr("*", "2002 startYear").write.parquet(f"{tmp_path}/b")
+    rows.write.parquet(f"{tmp_path}/startYear=2003")
+    (tmp_path / "broken.parquet").write_bytes(b"deliberately corrupt, made up for this test")
+    found = scan_parquet_tree(spark, str(tmp_path), LAKE_SCHEMA, by="startYear").groupBy("startYear").count().collect()
+    assert sorted(map(tuple, found)) == [(2001, 3), (2002, 3), (2003, 3)]
+    assert capsys.readouterr().out.count("skipped") == 1
+
+
+def test_a_failed_load_keeps_the_old_table(spark, tmp_path):
+    from reelhouse.plans.loading import new_warehouse
+
+    wh = new_warehouse(spark, str(tmp_path / "wh"))
+    wh.load(spark.range(3), "t")
+    with pytest.raises(Exception, match="made up"):
+        wh.load(spark.range(5).selectExpr("if(id = 4, raise_error('made up'), id) id"), "t")
+    assert wh.read("t").count() == 3 and wh.tables() == ["t"]
+    assert wh.load(spark.range(4), "t") and wh.read("t").count() == 4
