@@ -155,11 +155,12 @@ def bpe_digests(spark: SparkSession, root: str, folder: str | None = None) -> Da
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     names = [str(i) for i in range(60_000)]
 
-    @F.pandas_udf("string")
-    def ids_digest(rows: pd.Series) -> pd.Series:
-        return pd.Series([hashlib.sha256(" ".join(map(names.__getitem__, r)).encode()).hexdigest() for r in rows])
-
-    rows = decode_ids(encode_texts(table(spark, root, "documents").select("doc_id", "text"), path), path)
-    return rows.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(rows: pd.Series) -> pd.DataFrame:
+        decode, sha = load_ranks(path).decode, hashlib.sha256
+        out = [(len(r), sha(" ".join(map(names.__getitem__, r)).encode()).hexdigest(), sha(decode(r)).hexdigest()) for r in rows]
+        return pd.DataFrame(out, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    # One function reads the ids: Spark then encodes each text once, in the same Python pass.
+    rows = encode_texts(table(spark, root, "documents").select("doc_id", "text"), path)
+    return rows.select("doc_id", digests("ids").alias("d")).select("doc_id", "d.*")
