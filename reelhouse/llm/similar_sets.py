@@ -13,7 +13,7 @@ that is how similar documents find each other (a pigeonhole over the universe).
 
 Candidates are narrowed by parity sketches (each differing element flips at most one
 bit, so a sketch never rules out a similar pair), then checked on the full sets.
-First each document is compared with its closest partner per shared segment. Once
+First each document is compared with its closest partner. Once
 those links have joined the large groups, only pairs across groups are left to
 check, so a large group of near copies never yields all its pairs.
 
@@ -37,7 +37,7 @@ from reelhouse.llm.common import LOWER, saved, table
 from reelhouse.llm.components import connected_components
 from reelhouse.session import materialize
 
-BAND_GROWTH, SKETCH_WORDS, BLOCK_ROWS = 1.5, 4, 1024
+BAND_GROWTH, SKETCH_WORDS, BLOCK_ROWS = 1.5, 16, 1024
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -143,7 +143,7 @@ def candidate_pairs(members: DataFrame, percent: int, across: bool) -> DataFrame
 
     Signatures that many documents share are cut into blocks of rows, compared
     block by block. With ``across``, all pairs from different groups; otherwise for
-    each document only the closest earlier one per signature and block.
+    each document only the closest of those it looks for.
     """
     parts = members.groupBy("signature").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts")).where("parts > 1")
     rows = members.join(parts, "signature", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
@@ -187,16 +187,19 @@ def candidate_pairs(members: DataFrame, percent: int, across: bool) -> DataFrame
                         ok &= (a > b) | (doc[few][:, None] > doc[at])
                         best = np.where(ok, gap, 1 << 30).argmin(1)
                         keep = ok[np.arange(len(few)), best]
-                        found.append(np.c_[doc[few][keep], doc[at[best[keep]]]])
+                        found.append(np.c_[doc[few][keep], doc[at[best[keep]]], gap[np.arange(len(few)), best][keep]])
                     else:
                         x, y = np.nonzero(ok)
-                        found.append(np.c_[doc[few[x]], doc[at[y]]])
-        rows = np.concatenate(found) if found else np.empty((0, 2), dtype=np.int64)
-        return pd.DataFrame({"a": rows.max(1, initial=-(1 << 62)), "b": rows.min(1, initial=1 << 62)}).drop_duplicates()
+                        found.append(np.c_[doc[few[x]], doc[at[y]], gap[x, y]])
+        rows = np.concatenate(found) if found else np.empty((0, 3), dtype=np.int64)
+        return pd.DataFrame(rows, columns=["a", "b", "gap"]).drop_duplicates()
 
     key = ["signature", "low", "high"]
     columns = [*key, "part", "doc", "n_shingles", "looks", "component_id", "sketch"]
-    return rows.select(*columns).repartition(*key).sortWithinPartitions(*key).mapInPandas(compare, "a long, b long").distinct()
+    found = rows.select(*columns).repartition(*key).sortWithinPartitions(*key).mapInPandas(compare, "a long, b long, gap long")
+    if across:
+        return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return found.groupBy("a").agg(F.min_by("b", F.struct("gap", "b")).alias("b"))
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -212,7 +215,9 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -
             out.append(100 * shared >= percent * (len(a) + len(b) - shared))
         return pd.Series(out, dtype=bool)
 
-    texts = docs.select("doc_id", F.col("text").cast("string"))
+    # Only texts in a pair are shuffled with the pairs.
+    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    texts = saved(docs.select("doc_id", F.col("text").cast("string")).join(wanted, "doc_id", "left_semi"))
     pairs = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return pairs.where(similar("text_a", "text_b")).select("a", "b")
 
