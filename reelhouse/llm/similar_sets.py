@@ -8,8 +8,8 @@ that is how similar documents find each other (a pigeonhole over the universe).
   its own size and, if larger sets there may be similar, in the next one. Of a pair,
   the larger set looks for the smaller.
 - A few segments also match if they differ by one element, through all versions with
-  one element removed. They count for two, so the larger set can leave out as many
-  of its other segments; it leaves out the shortest, which most documents share.
+  one element removed. They count for two, so the larger set can leave some segments
+  out; it leaves out those where a match says least, which most documents share.
 
 Candidates are narrowed by parity sketches (each differing element flips at most one
 bit, so a sketch never rules out a similar pair), then checked on the full sets.
@@ -101,12 +101,14 @@ class Partition:
         removed = mixed((sums + salt)[at[first]] - values[first])
         use = np.zeros(segments, dtype=bool)
         if looks:
-            # Capacity needed: one more than this set's own limit of differences.
-            need = self.differences(len(shingles)) + 1 - 2 * double
-            use[:double] = True
-            lengths = np.bincount(at, minlength=segments)[double:]
-            use[double + np.argsort(-lengths, kind="stable")[: max(need, 0)]] = True
-        return np.r_[signature, removed], np.r_[use, np.full(len(removed), looks)]
+            counts = np.where(np.arange(segments) < double, 2, 1)
+            # Elements that a match must have in common: the fewer, the more documents share it.
+            common = np.bincount(at, minlength=segments) - (counts - 1)
+            order = np.argsort(-common, kind="stable")
+            # Together the segments must count for more than this set's own limit of differences.
+            enough = np.searchsorted(counts[order].cumsum(), self.differences(len(shingles)) + 1) + 1
+            use[order[:enough]] = True
+        return np.r_[signature, removed], np.r_[use, use[at[first]]]
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
