@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from reelhouse.plans import dashboard, lake, loading, staging, tables
+from reelhouse.plans import dashboard, lake, links, loading, staging, tables
 from reelhouse.session import build_session
 from reelhouse.streaming import files as streaming_files
 
@@ -70,6 +70,9 @@ JOBS = {
     "top_credited_people": tables.top_credited_people,
     "title_level_mean_rating_by_year": tables.title_level_mean_rating_by_year,
     "tokenize_names": tables.tokenize_names,
+    "audit_dump_links": links.audit_dump_links,
+    "filmmaker_track_records": links.filmmaker_track_records,
+    "season_ratings": links.season_ratings,
 }
 
 

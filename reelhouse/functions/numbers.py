@@ -22,11 +22,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_int(c: str | Column) -> Column:
-    """The value as a 32-bit integer, or NULL when it is not one (or overflows)."""
+def parse_int(c: str | Column, kind: str = "int") -> Column:
+    """The value as an integer (32-bit unless ``kind`` says otherwise), or NULL when it is not one (or overflows)."""
     col = _col(c)
     digits = F.regexp_extract(col, INTEGER_PATTERN, 1)
-    return F.when(col.rlike(INTEGER_PATTERN), digits.try_cast("int"))
+    return F.when(col.rlike(INTEGER_PATTERN), digits.try_cast(kind))
 
 
 def parse_number(c: str | Column) -> Column:

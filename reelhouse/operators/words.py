@@ -98,22 +98,23 @@ def word_frequencies(
     return _scaled_top(merged, "word", "word_count", max_words)
 
 
-def _llr_part(k: Column, n: Column, x: Column) -> Column:
-    return F.log(F.greatest(x, F.lit(1e-10))) * k + F.log(F.greatest(1 - x, F.lit(1e-10))) * (n - k)
-
-
-def collocation_score(c12: Column, c1: Column, c2: Column, total: Column) -> Column:
-    """Dunning's log-likelihood ratio that the second word depends on the first."""
-    p = c2 / total
-    p1 = c12 / c1
-    p2 = (c2 - c12) / (total - c1)
-    s = (
-        _llr_part(c12, c1, p)
-        + _llr_part(c2 - c12, total - c1, p)
-        - _llr_part(c12, c1, p1)
-        - _llr_part(c2 - c12, total - c1, p2)
-    )
-    return F.when((total <= c1) | (total <= c2), F.lit(0.0)).otherwise(-2 * s)
+def collocation_score(both: Column, first: Column, second: Column, total: Column) -> Column:
+    """Dunning's log-likelihood ratio: how far two words are from occurring independently.
+
+    The counts of the pair, of each word and of all words give a 2 x 2 table of
+    observed counts; the score is twice the sum of observed * ln(observed / expected).
+    """
+    table = [
+        (both, first, second),
+        (first - both, first, total - second),
+        (second - both, total - first, second),
+        (total - first - second + both, total - first, total - second),
+    ]
+    score = F.lit(0.0)
+    for observed, row, column in table:
+        expected = row * column / total
+        score += F.when((observed > 0) & (expected > 0), observed * F.ln(observed / expected)).otherwise(0.0)
+    return 2 * score
 
 
 def word_collocations(

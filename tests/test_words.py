@@ -2,10 +2,11 @@
 
 from collections import Counter, defaultdict
 
+import pytest
 import regex
 
 from reelhouse.functions.text import english_stopwords
-from reelhouse.operators.words import word_collocations, word_frequencies
+from reelhouse.operators.words import collocation_score, word_collocations, word_frequencies
 from reelhouse.plans import dashboard
 from reelhouse.plans.fact import FACT_SQL_CTE
 
@@ -75,6 +76,15 @@ def test_collocations_count_pairs_once(spark):
     assert terms["Mara"]["term_count"] == 1 and "Quist" not in terms
 
 
+def test_collocation_score_by_hand(spark):
+    """Observed 10, 10, 20, 60 against expected 6, 14, 24, 56; independent words score nothing."""
+    from pyspark.sql import functions as F
+
+    rows = spark.createDataFrame([(10, 20, 30, 100), (6, 20, 30, 100), (2, 2, 2, 2)], "both long, first long, second long, total long")
+    got = [r[0] for r in rows.select(collocation_score(*map(F.col, rows.columns))).collect()]
+    assert got[0] == pytest.approx(4.4734, abs=1e-3) and got[1] == pytest.approx(0, abs=1e-9) and got[2] == 0
+
+
 def test_tokenize_names_job(spark, odd_dir):
     from reelhouse.plans.tables import tokenize_names
 
