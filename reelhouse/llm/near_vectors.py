@@ -46,7 +46,8 @@ def unit(vectors: pd.Series) -> np.ndarray:
 
 def learn_rotations(x: np.ndarray, count: int, steps: int = 30) -> np.ndarray:
     """``count`` rotations by iterative quantisation, each from another random start, side by side."""
-    axes = np.linalg.svd(x - x.mean(0), full_matrices=True)[2].T if len(x) > x.shape[1] else np.eye(x.shape[1])
+    centred = x - x.mean(0)
+    axes = np.linalg.eigh(centred.T @ centred)[1]
     rng, found = np.random.default_rng(3), []
     for _ in range(count):
         v = x @ axes
