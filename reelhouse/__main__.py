@@ -11,11 +11,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from reelhouse.plans import dashboard, lake, links, loading, staging, tables
+from reelhouse.plans import catalogue, dashboard, lake, links, loading, staging, tables
 from reelhouse.session import build_session
 from reelhouse.streaming import files as streaming_files
 
 JOBS = {
+    "build_title_catalogue": catalogue.build_title_catalogue,
     "build_fact_table": lake.build_fact_table,
     "fact_quality_report": lake.fact_quality_report,
     "publish_fact_to_lake": lake.publish_fact_to_lake,

@@ -48,24 +48,28 @@ from reelhouse.sources.files import (
 class Layout:
     """Where one deployment keeps its datasets."""
 
+    clean: str
     fact: str
     published: str
     lake: str
     staging: str
     ledger: str
     audit: str
+    reports: str
     warehouse: str
 
     @classmethod
     def under(cls, base: str) -> Layout:
         base = base.rstrip("/")
         return cls(
+            clean=f"{base}/clean",
             fact=f"{base}/fact.parquet",
             published=f"{base}/published/fact.parquet",
             lake=f"{base}/lake_by_year",
             staging=f"{base}/staging",
             ledger=f"{base}/ledger",
             audit=f"{base}/audit",
+            reports=f"{base}/reports",
             warehouse=f"{base}/warehouse",
         )
 

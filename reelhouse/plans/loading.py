@@ -11,7 +11,7 @@ from reelhouse.operators.reports import audit_tables, reconcile_stages
 from reelhouse.plans import dashboard
 from reelhouse.plans.fact import FACT_SQL_CTE, LAKE_COLUMNS, LAKE_SCHEMA, NUMERIC_COLUMNS, to_lake, warehouse_rows
 from reelhouse.plans.lake import Layout, read_lake, write_fact
-from reelhouse.plans.staging import Ledger, backfill
+from reelhouse.plans.staging import Ledger, read_staging, restage_changed, stage_each_pending_year
 from reelhouse.reporting import report
 from reelhouse.sources.dumps import DUMP_COLUMNS, DUMP_TABLES, LEDGER_TABLE, Dumps, read_table, table_path
 from reelhouse.sources.files import publish_dataset, scan_parquet_tree, sink_parquet, sink_partitioned
@@ -51,42 +51,53 @@ def audit_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     """Clean the seven delivered dumps into Parquet datasets, then report each one's
     row count, column count and column names (schemas and samples go to the log)."""
     layout = Layout.fresh(spark, "clean")
-    clean_root = f"{layout.fact.rsplit('/', 1)[0]}/clean"
-    ingest_directory(spark, root, clean_root, source_format="parquet")
-    return audit_tables(spark, {n: table_path(clean_root, n) for n in DUMP_TABLES})
+    ingest_directory(spark, root, layout.clean, source_format="parquet")
+    return audit_tables(spark, {n: table_path(layout.clean, n) for n in DUMP_TABLES})
 
 
-def refresh_from_dumps(spark: SparkSession, root: str, years_per_run: int | None = None) -> DataFrame:
-    """The scheduled chain: clean the dumps, build and publish the fact, partition it
-    by year, stage every pending year, and load the warehouse from staging.
+def refresh_deployment(spark: SparkSession, root: str, layout: Layout, wh: Warehouse) -> list[int]:
+    """One scheduled run of the whole chain on a deployment, new or standing.
 
-    Each stage is validated against the previous one. ``years_per_run`` bounds
-    how many years one staging run moves; by default one run takes them all.
-    Returns the warehouse table.
+    Cleans the dumps, builds and publishes the fact, partitions it by year, stages
+    the years that the ledger lacks, and replaces the warehouse table with all staged
+    rows. Every dataset has its fixed place in ``layout``, so a run leaves no data of
+    its own behind. The counts and columns of each stage are added to the JSON report
+    at ``layout.reports``. Returns the years staged by this run.
     """
-    layout = Layout.fresh(spark, "refresh")
-    base = layout.fact.rsplit("/", 1)[0]
-    clean_root = f"{base}/clean"
-    ingest_directory(spark, root, clean_root, source_format="parquet")
-    d = Dumps.from_root(spark, clean_root)
-    write_fact(d, layout.fact)
-    fact = spark.read.parquet(layout.fact)
+    cleaned = ingest_directory(spark, root, layout.clean, source_format="parquet")
+    write_fact(Dumps.from_root(spark, layout.clean), layout.fact)
     published = publish_dataset(spark, layout.fact, layout.published)
     sink_partitioned(to_lake(published), layout.lake, "startYear")
-    lake = read_lake(spark, layout.lake)
-    stages = reconcile_stages([("fact", fact), ("published", published), ("partitioned", lake)])
-    report("stages: %s", stages.collect())
-    ledger = Ledger(spark, layout.ledger)
-    ledger.seed(read_table(spark, root, LEDGER_TABLE))
-    runs = backfill(spark, layout.lake, layout.staging, ledger, years_per_run or 1_000_000)
-    report("staging runs: %s", runs)
-    wh = new_warehouse(spark, layout.warehouse)
+    staged = stage_each_pending_year(spark, layout.lake, layout.staging, Ledger(spark, layout.ledger))
+    report("staged years: %s", staged)
     refresh_warehouse_from_staging(spark, layout.staging, wh)
+    stages = [("fact", spark.read.parquet(layout.fact)), ("published", published), ("partitioned", read_lake(spark, layout.lake))]
+    stages.append(("staged", read_staging(spark, layout.staging)))
+    if wh.has_table(FACT_TABLE):
+        stages.append(("warehouse", wh.read(FACT_TABLE)))
+    checks = cleaned.withColumnRenamed("table_name", "stage").unionByName(reconcile_stages(stages), allowMissingColumns=True)
+    checks.withColumn("reported_at", F.current_timestamp()).coalesce(1).write.mode("append").json(layout.reports)
+    return staged
+
+
+def refresh_from_dumps(spark: SparkSession, root: str) -> DataFrame:
+    """The scheduled chain on a new deployment whose ledger is the delivered one; returns the warehouse table."""
+    layout = Layout.fresh(spark, "refresh")
+    Ledger(spark, layout.ledger).seed(read_table(spark, root, LEDGER_TABLE))
+    wh = new_warehouse(spark, layout.warehouse)
+    refresh_deployment(spark, root, layout, wh)
     if not wh.has_table(FACT_TABLE):
         return spark.createDataFrame([], LAKE_SCHEMA)
     return wh.read(FACT_TABLE, LAKE_COLUMNS)
 
 
+def restage_changed_years(spark: SparkSession, layout: Layout, wh: Warehouse) -> DataFrame:
+    """Bring late and corrected lake rows into staging, then reload the warehouse table from it."""
+    years = restage_changed(spark, layout.lake, layout.staging, Ledger(spark, layout.ledger))
+    refresh_warehouse_from_staging(spark, layout.staging, wh)
+    return years
+
+
 CHARTS = {
     "credits_by_year": dashboard.chart_credits_by_year,
     "mean_rating_by_year": dashboard.chart_mean_rating_by_year,

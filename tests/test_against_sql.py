@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelhouse.plans import dashboard, lake, links, loading, staging, tables
+from reelhouse.plans import catalogue, dashboard, lake, links, loading, staging, tables
 from reelhouse.streaming import files as streaming_files
 
 from compare import assert_same_rows, duckdb_rows
@@ -52,6 +52,7 @@ CASES = {
     "read_warehouse_columns": (loading.read_warehouse_columns, loading.READ_WAREHOUSE_COLUMNS_SQL),
     "refresh_from_dumps": (loading.refresh_from_dumps, loading.REFRESH_FROM_DUMPS_SQL),
     "audit_raw_tables": (loading.audit_raw_tables, loading.AUDIT_RAW_TABLES_SQL),
+    "build_title_catalogue": (catalogue.build_title_catalogue, catalogue.BUILD_TITLE_CATALOGUE_SQL),
     "audit_dump_links": (links.audit_dump_links, links.AUDIT_DUMP_LINKS_SQL),
     "filmmaker_track_records": (links.filmmaker_track_records, links.FILMMAKER_TRACK_RECORDS_SQL),
     "season_ratings": (links.season_ratings, links.SEASON_RATINGS_SQL),
