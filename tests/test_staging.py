@@ -164,3 +164,43 @@ def test_a_failed_load_keeps_the_old_table(spark, tmp_path):
         wh.load(spark.range(5).selectExpr("if(id = 4, raise_error('made up'), id) id"), "t")
     assert wh.read("t").count() == 3 and wh.tables() == ["t"]
     assert wh.load(spark.range(4), "t") and wh.read("t").count() == 4
+
+
+def test_restaging_replaces_only_changed_years(spark, lake):
+    """Equal counts don't hide a change, a value in another column is one, and unchanged folders keep their files."""
+    from reelhouse.plans.staging import restage_changed
+
+    base, uri = lake
+    staging, ledger = os.path.join(base, "staging"), Ledger(spark, os.path.join(base, "ledger"))
+    moved = _rows(spark, 2001, 3).withColumn("endYear", F.lit("1")).withColumn("genres", F.lit(None).cast("string"))
+    sink_partitions(moved, uri, "startYear")
+    stale = _rows(spark, 2001, 3).withColumn("genres", F.lit("1")).unionByName(_rows(spark, 2002, 2))
+    sink_partitioned(stale, staging, "startYear")
+    ledger.record([2001, 2002])
+    kept = sorted(os.listdir(os.path.join(staging, "startYear=2002")))
+    rows = sorted(map(tuple, restage_changed(spark, uri, staging, ledger).collect()))
+    assert rows == [(2001, True, 3, 3), (2002, False, 2, 2)]
+    assert sorted(os.listdir(os.path.join(staging, "startYear=2002"))) == kept
+    assert read_staging(spark, staging).where("endYear = '1'").count() == 3
+    assert not any(r["changed"] for r in restage_changed(spark, uri, staging, ledger).collect())
+
+
+def test_a_year_that_fails_is_not_recorded(spark, lake, monkeypatch):
+    from reelhouse.plans import staging as module
+
+    base, uri = lake
+    staging, ledger = os.path.join(base, "staging"), Ledger(spark, os.path.join(base, "ledger"))
+    copy = module.stage_years
+
+    def failing(spark, lake_uri, staging_uri, years):
+        if years == [2002]:
+            raise OSError("made up for this test")
+        copy(spark, lake_uri, staging_uri, years)
+
+    monkeypatch.setattr(module, "stage_years", failing)
+    with pytest.raises(OSError, match="made up"):
+        module.stage_each_pending_year(spark, uri, staging, ledger)
+    assert [r["year"] for r in ledger.read().collect()] == ["2001"]
+    monkeypatch.undo()
+    assert module.stage_each_pending_year(spark, uri, staging, ledger) == [2002, 2003]
+    assert _staged_counts(spark, staging) == {2001: 3, 2002: 2, 2003: 4}
