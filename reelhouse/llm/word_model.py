@@ -1,18 +1,19 @@
 """Language-model scores by prediction by partial matching.
 
-The model predicts each byte of a text's words, and the end of each word, from the
-bytes before it. The longest context is the whole beginning of the word, held in a
-trie of all training words; if a byte never followed there, the model escapes to
-the last two bytes, the last one, none, and at last an even choice. The chance of an
-escape is estimated from the number of different bytes seen in a context, and bytes
-that the longer context would have predicted are excluded below it. Each text's
-end is one more symbol next to the words.
+The model predicts each byte of the running text, and the text's end, from the
+``ORDER`` bytes before it, across word boundaries. If a byte never followed that
+context in the training texts, the model escapes to the context without its oldest
+byte, and so on down to an even choice. The chance of an escape is estimated from
+the number of different bytes seen in a context, and bytes that the longer context
+would have predicted are excluded below it. After every byte the model starts again
+from the longest context. Texts are compared in lower case, with one space between
+words.
 
 Counts come from all training documents. Documents are read in blocks; each block
-keeps its own word list and word counts, so the vocabulary is shuffled once per
-block, not once per document, and no task needs the whole model: the trie is split
-by the first bytes of the words, and only contexts of up to two bytes, whose number
-is bounded, go to every task.
+keeps its own list of distinct words and of distinct contexts with the byte that
+follows, so both are shuffled once per block, not once per document. No task needs
+the whole model: contexts are dealt out by their latest bytes, and only the counts
+of the short contexts that several tasks need go to every task.
 
 Defined cases: a NULL or empty text has only its end; long texts and words are
 scored whole; without training documents the model is the even choice; repeated
@@ -22,203 +23,160 @@ rows are separate documents; other columns are not returned.
 from __future__ import annotations
 
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.common import LOWER, fold, saved, table
 
-BLOCK_BYTES, SHARD_WORDS, ROOT = 8 << 20, 50_000, 3
-END = 32  # a word ends with a space; words hold none
-# Weight of an escape in a context that only one byte ever followed. Such contexts
-# lie inside a known word, where leaving it is rare.
-SURE_ESCAPE = 0.1
-
-
-def word_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of documents: their distinct words with training counts, and each document's words as places in that list."""
-
-    def pack(rows: list[tuple]) -> pd.DataFrame:
-        index: dict[bytes, int] = {}
-        terms, sizes, trained = [], [], Counter()
-        for _, training, words in rows:
-            found = Counter(words)
-            at = [index.setdefault(w, len(index)) for w in found]
-            terms.append(np.array([at, list(found.values())], dtype=np.int32).reshape(2, -1))
-            sizes.append(len(at))
-            if training:
-                for k, n in zip(at, found.values()):
-                    trained[k] += n
+ORDER = 5  # with the byte that follows and a document's number, a context fills 64 bits
+BLOCK_BYTES, CHUNK_BYTES, CHUNK_DOCS = 64 << 20, 2 << 20, 1 << 16
+END = b"\xff"  # never part of UTF-8
+Counts = tuple[np.ndarray, np.ndarray, np.ndarray]  # context and next byte, how often, log10 chance after an escape
+
+
+def followed_contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct contexts with the byte that follows, the first place of each in the sorted list of all, and that list's documents.
+
+    The latest byte of a context comes first and the byte that follows it last, so
+    contexts that end alike are neighbours.
+    """
+    gap = END * ORDER
+    raw = np.frombuffer(gap + gap.join(texts) + gap, dtype=np.uint8)
+    lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+    predicted = raw != END[0]
+    predicted[np.cumsum(lengths + ORDER)] = True
+    key = np.zeros(len(raw) - ORDER, dtype=np.uint64)
+    for back in (*range(1, ORDER + 1), 0):
+        key <<= np.uint64(8)
+        key |= raw[ORDER - back : len(raw) - back]
+    key = key[predicted[ORDER:]] << np.uint64(16) | np.repeat(np.arange(len(texts), dtype=np.uint64), lengths + 1)
+    key.sort()
+    grams = (key >> np.uint64(16)).view(np.int64)
+    first = np.r_[0, np.flatnonzero(grams[1:] != grams[:-1]) + 1]
+    return grams[first], first, (key & np.uint64(0xFFFF)).astype(np.int64)
+
+
+def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, with the sum of their counts."""
+    found, at = np.unique(keys, return_inverse=True)
+    return found, np.bincount(at, n, len(found)).astype(np.int64)
+
+
+class Block:
+    """Documents with their distinct words and followed contexts, and how often each occurs in training texts."""
+
+    def __init__(self):
+        self.size, self.doc_id, self.texts, self.words, self.trained = 0, [], [], {}, []
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, rows: list[tuple]) -> None:
+        texts = [r[2] for r in rows]
+        for _, training, text in rows:
+            for word in text.split():
+                k = self.words.setdefault(word, len(self.words))
+                if k == len(self.trained):
+                    self.trained.append(0)
+                self.trained[k] += training
+        grams, first, doc = followed_contexts(texts)
+        self.parts.append((grams, np.add.reduceat(np.array([r[1] for r in rows], dtype=np.int64)[doc], first)))
+        if len(self.parts) > 8:
+            self.parts = [summed(*map(np.concatenate, zip(*self.parts)))]
+        raw = END.join(texts)
+        self.texts.append(len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True))
+        self.doc_id.append([r[0] for r in rows])
+        self.size += len(raw)
+
+    def frame(self) -> pd.DataFrame:
+        grams, seen = summed(*map(np.concatenate, zip(*self.parts)))
         return pd.DataFrame({
-            "block": [uuid.uuid4().hex], "words": [list(index)], "trained": [[trained[k] for k in range(len(index))]],
-            "doc_id": [[r[0] for r in rows]], "sizes": [sizes], "terms": [np.concatenate(terms, axis=1).tobytes()],
+            "block": [uuid.uuid4().int >> 65], "doc_id": [self.doc_id], "texts": [self.texts],
+            "words": [list(self.words)], "trained": [self.trained], "grams": [grams], "seen": [seen],
         })
 
+
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """The documents in blocks of many texts."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, size = [], 0
+        block, rows, size = Block(), [], 0
         for batch in batches:
             for doc_id, training, text in zip(batch["doc_id"].astype(object), batch["training"], batch["text"]):
-                raw = (text or "").encode("utf-8", "replace")
-                rows.append((None if pd.isna(doc_id) else int(doc_id), training, raw.translate(LOWER).split()))
-                size += len(raw) + 200
-                if size > BLOCK_BYTES:
-                    yield pack(rows)
+                plain = b" ".join((text or "").encode("utf-8", "replace").translate(LOWER).split())
+                rows.append((None if pd.isna(doc_id) else int(doc_id), bool(training), plain))
+                size += len(plain)
+                if size > CHUNK_BYTES or len(rows) == CHUNK_DOCS:
+                    block.add(rows)
                     rows, size = [], 0
+                    if block.size > BLOCK_BYTES:
+                        yield block.frame()
+                        block = Block()
         if rows:
-            yield pack(rows)
+            block.add(rows)
+        if block.parts:
+            yield block.frame()
 
-    kind = "block string, words array<binary>, trained array<long>, doc_id array<long>, sizes array<int>, terms binary"
+    kind = "block long, doc_id array<array<long>>, texts array<binary>, words array<binary>, trained array<long>, grams array<long>, seen array<long>"
     return docs.mapInPandas(run, kind)
 
 
-def short_contexts(words: DataFrame) -> np.ndarray:
-    """How often each byte followed each pair of bytes: a table of 256 ** 3 counts at most."""
+def chances(n: np.ndarray, total: np.ndarray, kinds: np.ndarray, left: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """log10 chance of a byte seen ``n`` times among ``total`` of ``kinds`` different bytes, with ``left`` not excluded."""
+    escape = np.where(kinds == left, 0, kinds)  # every byte left was seen: no escape
+    whole = np.maximum(total + escape, 1)
+    return np.where(n > 0, np.log10(np.maximum(n, 1) / whole), np.where(total > 0, np.log10(np.maximum(escape, 1) / whole), 0) + after)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            triples, weight = byte_triples(batch["word"].tolist()), batch["n"].to_numpy()
-            key, at = np.unique(triples[0], return_inverse=True)
-            yield pd.DataFrame({"triple": key, "n": np.bincount(at, weight[triples[1]]).astype(np.int64)})
-
-    counts = words.where("n > 0").mapInPandas(run, "triple int, n long").groupBy("triple").agg(F.sum("n").alias("n")).toPandas()
-    return counts.to_numpy(dtype=np.int64).reshape(-1, 2)
-
-
-def byte_triples(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of `` word `` after its leading space: the triple it ends, its word and its place there."""
-    lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
-    joined = np.frombuffer(b"  " + b" ".join(words) + b" ", dtype=np.uint8).astype(np.int32)
-    word = np.repeat(np.arange(len(words)), lengths)
-    place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    before = np.where(place >= 2, joined[: len(word)], END)  # nothing before the word matters
-    return before << 16 | joined[1 : len(word) + 1] << 8 | joined[2 : len(word) + 2], word, place
-
-
-class ShortModel:
-    """Orders two, one and zero with escapes and exclusion, down to an even choice of 256 bytes."""
-
-    def __init__(self, counts: np.ndarray):
-        self.one = np.zeros((256, 256))
-        pair, at = np.unique(counts[:, 0] >> 8, return_inverse=True)
-        self.pairs, self.table = pair, np.zeros((len(pair) + 1, 256))
-        self.table[at, counts[:, 0] & 255] = counts[:, 1]
-        np.add.at(self.one, (counts[:, 0] >> 8 & 255, counts[:, 0] & 255), counts[:, 1])
-        self.none = self.one.sum(0, keepdims=True)
-
-    def chance(self, triples: np.ndarray, excluded: np.ndarray | None) -> np.ndarray:
-        """log10 chance of each triple's last byte; ``excluded`` marks bytes ruled out for each row."""
-        if not len(triples):
-            return np.zeros(0)
-        pair, byte, rows = triples >> 8, triples & 255, np.arange(len(triples))
-        out = np.ones((len(triples), 256)) if excluded is None else (~excluded).astype(np.float64)
-        result, open_ = np.zeros(len(triples)), np.ones(len(triples), dtype=bool)
-        at = np.minimum(np.searchsorted(self.pairs, pair), max(len(self.pairs) - 1, 0)) if len(self.pairs) else np.zeros(len(pair), int)
-        known = self.pairs[at] == pair if len(self.pairs) else np.zeros(len(pair), bool)
-        for counts in (self.table[np.where(known, at, len(self.table) - 1)], self.one[pair & 255], np.repeat(self.none, len(pair), 0)):
-            seen = counts * out
-            total, kinds, own = seen.sum(1), (seen > 0).sum(1), seen[rows, byte]
-            full = kinds >= out.sum(1)  # every byte left was seen: no escape
-            base = np.maximum(total + np.where(full, 0, kinds), 1)
-            hit, miss = open_ & (own > 0), open_ & (own == 0) & (total > 0)
-            result[hit] += np.log10(own[hit] / base[hit])
-            result[miss] += np.log10(kinds[miss] / base[miss])
-            open_ &= own == 0
-            out = np.where((open_ & (total > 0))[:, None] & (seen > 0), 0, out)
-        result[open_] -= np.log10(out.sum(1)[open_])
-        return result
-
-
-def score_words(words: pd.DataFrame, short: ShortModel, roots: dict[bytes, np.ndarray]) -> np.ndarray:
-    """log10 chance of each word. All words that share their first bytes with one here must be here.
-
-    The sorted words are the trie: at each depth, runs of words with the same
-    beginning are its nodes. ``roots`` has the counts below the shortest beginnings.
+
+def after_escape(shorter: Counts, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """log10 chance of each key's byte once its context is left for the one a byte shorter, which must be in ``shorter``."""
+    if not len(keys):
+        return np.zeros(0)
+    above, n_above, after = shorter
+    at = np.searchsorted(above, keys >> 16 << 8 | keys & 255)
+    node = np.unique(above >> 8, return_inverse=True)[1]
+    total, kinds = np.bincount(node, n_above), np.bincount(node, n_above > 0)
+    own = np.unique(keys >> 8, return_inverse=True)[1]
+    gone, gone_kinds = np.bincount(own, n_above[at] * (n > 0))[own], np.bincount(own, n > 0)[own]
+    return chances(n_above[at], total[node[at]] - gone, kinds[node[at]] - gone_kinds, 256 - gone_kinds, after[at])
+
+
+def score_contexts(grams: np.ndarray, n: np.ndarray, shared: list[Counts]) -> tuple[np.ndarray, np.ndarray]:
+    """The followed contexts in order and the log10 chance of the byte that follows each.
+
+    ``shared`` has, by length, the counts of the contexts whose extensions are not all
+    in ``grams``; all others must lie here as a whole.
     """
-    order = np.argsort(words["word"].to_numpy(), kind="stable")
-    text = [words["word"].iat[k] for k in order]
-    n = words["n"].to_numpy()[order].astype(np.float64)
-    triples, word, place = byte_triples(text)
-    lengths = np.bincount(word, minlength=len(text))
-    start = np.cumsum(lengths) - lengths
-    score = np.zeros(len(text))
-    active, node = np.arange(len(text)), np.zeros(len(text), dtype=np.int64)
-    fallen: list[tuple[np.ndarray, np.ndarray]] = []  # words that left the trie, and where
-    depth = 0
-    while len(active):
-        symbol = triples[start[active] + depth] & 255
-        if depth < ROOT:
-            below = np.array([roots.get(text[k][:depth], NOTHING) for k in active]) if depth else np.broadcast_to(roots.get(b"", NOTHING), (len(active), 256))
-            total, kinds, own = below.sum(1), (below > 0).sum(1), below[np.arange(len(active)), symbol]
-            seen_here = below > 0
-        else:
-            child = node * 256 + symbol
-            names, at = np.unique(child, return_inverse=True)
-            counts = np.bincount(at, n[active])
-            parent = np.unique(names // 256, return_inverse=True)[1]
-            total_by, kinds_by = np.bincount(parent, counts), np.bincount(parent, counts > 0)
-            total, kinds, own = total_by[parent][at], kinds_by[parent][at], counts[at]
-            seen_here = None
-        hit, miss = own > 0, (own == 0) & (total > 0)
-        escape = np.where(kinds == 1, SURE_ESCAPE, kinds)
-        score[active[hit]] += np.log10(own[hit] / (total + escape)[hit])
-        score[active[miss]] += np.log10(escape[miss] / (total + escape)[miss])
-        lost = np.flatnonzero(own == 0)
-        for some in np.array_split(lost, len(lost) // 4096 + 1):
-            if seen_here is not None:
-                excluded = seen_here[some]
-            else:
-                excluded = np.zeros((len(parent), 256), dtype=bool) if len(some) else np.zeros((0, 256), dtype=bool)
-                if len(some):
-                    nodes, row = np.unique(parent[at[some]], return_inverse=True)
-                    marks = np.zeros((len(nodes), 256), dtype=bool)
-                    inside = np.isin(parent, nodes) & (counts > 0)
-                    marks[np.searchsorted(nodes, parent[inside]), names[inside] & 255] = True
-                    excluded = marks[row]
-            score[active[some]] += short.chance(triples[start[active[some]] + depth], excluded)
-        fallen.append((active[lost], np.full(len(lost), depth + 1)))
-        going = hit & (lengths[active] > depth + 1)
-        if depth + 1 >= ROOT:
-            if depth + 1 == ROOT:  # from here on every node lies here as a whole
-                beginning = np.array([text[k][:ROOT].ljust(ROOT) for k in active], dtype=f"S{ROOT}")
-                node = np.unique(beginning, return_inverse=True)[1]
-            else:
-                node = at
-            size = np.bincount(node, minlength=1)
-            alone = going & (size[node] == 1)
-            # A path of one word: each further byte has the word's count out of that plus the escape.
-            score[active[alone]] += (lengths[active[alone]] - depth - 1) * np.log10(n[active[alone]] / (n[active[alone]] + SURE_ESCAPE))
-            going &= ~alone
-            node = node[going]
-        active = active[going]
-        depth += 1
-    who, since = (np.concatenate(x) for x in zip(*fallen))
-    gone = np.full(len(text), np.iinfo(np.int64).max)
-    gone[who] = since
-    rest = np.flatnonzero(place >= gone[word])
-    for some in np.array_split(rest, len(rest) // 4096 + 1):
-        unique, at = np.unique(triples[some], return_inverse=True)
-        np.add.at(score, word[some], short.chance(unique, None)[at] if len(some) else 0)
-    out = np.empty(len(text))
-    out[order] = score
-    return out
-
-
-NOTHING = np.zeros(256)
-
-
-def root_counts(words: DataFrame) -> dict[bytes, np.ndarray]:
-    """Counts of the byte after each beginning shorter than ``ROOT``; their number is bounded by the alphabet."""
-    with_end = words.where("n > 0").select(F.concat("word", F.lit(b" ")).alias("word"), "n")
-    found: dict[bytes, np.ndarray] = {}
-    for depth in range(ROOT):
-        key = F.substring("word", 1, depth + 1)
-        for row in with_end.where(F.length("word") > depth).groupBy(key.alias("key")).agg(F.sum("n").alias("n")).collect():
-            found.setdefault(bytes(row["key"][:-1]), np.zeros(256))[row["key"][-1]] = row["n"]
-    return found
+    longer = shared[0]
+    for length in range(1, ORDER + 1):
+        keys, counts = summed(grams >> 8 * (ORDER - length + 1) << 8 | grams & 255, n)
+        whole = ~np.isin(keys >> 8, shared[length][0] >> 8)
+        keys, counts = keys[whole], counts[whole]
+        own = keys, counts, after_escape(longer, keys, counts)
+        both = [np.concatenate(x) for x in zip(own, shared[length])]
+        order = np.argsort(both[0], kind="stable")
+        longer = tuple(x[order] for x in both)
+    keys, counts, after = own
+    node = np.unique(keys >> 8, return_inverse=True)[1]
+    total, kinds = np.bincount(node, counts, 1), np.bincount(node, counts > 0, 1)
+    return keys, chances(counts, total[node], kinds[node], np.full(len(keys), 256), after)
+
+
+def shared_contexts(grams: DataFrame) -> list[Counts]:
+    """Counts of the contexts of no and of one byte, which every task needs."""
+    shared: list[Counts] = []
+    for length in range(ORDER + 1):
+        keys, n = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        if length < 2:
+            key = F.shiftleft(F.shiftright("gram", 8 * (ORDER - length + 1)), 8).bitwiseOR(F.col("gram").bitwiseAND(255))
+            found = grams.groupBy(key.alias("key")).agg(F.sum("n").alias("n")).orderBy("key").toPandas()
+            keys, n = found["key"].to_numpy(dtype=np.int64), found["n"].to_numpy(dtype=np.int64)
+        even = np.full(len(keys), -np.log10(max(256 - np.count_nonzero(n), 1)))
+        shared.append((keys, n, after_escape(shared[-1], keys, n) if shared else even))
+    return shared
 
 
 def score_texts(docs: DataFrame, training: F.Column) -> DataFrame:
@@ -227,43 +185,52 @@ def score_texts(docs: DataFrame, training: F.Column) -> DataFrame:
     The base score is that of single words with smoothed counts.
     """
     rows = docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("training"), F.col("text").cast("string"))
-    blocks = saved(word_blocks(rows))
-    entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("place", "w"))
-    entries = entries.select("block", "place", F.col("w.words").alias("word"), F.col("w.trained").alias("n"))
-    words = saved(entries.groupBy("word").agg(F.sum("n").alias("n")))
+    blocks = saved(text_blocks(rows))
+    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("place", "w"))
+    words = words.select("block", "place", F.col("w.words").alias("word"), F.col("w.trained").alias("n"))
+    vocabulary = saved(words.groupBy("word").agg(F.sum("n").alias("n")))
     ends = rows.where("training").count()
-    n_words, tokens, kinds = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    tokens, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     tokens, kinds = tokens + ends, kinds + (ends > 0)
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((ShortModel(short_contexts(words)), root_counts(words)))
     whole = tokens + 0.1 * (kinds + 1)
 
+    pairs = blocks.select(F.explode(F.arrays_zip("grams", "seen")).alias("g")).select(F.col("g.grams").alias("gram"), F.col("g.seen").alias("n"))
+    grams = saved(pairs.groupBy("gram").agg(F.sum("n").alias("n")))
+    shared = docs.sparkSession.sparkContext.broadcast(shared_contexts(grams))
+
     def score_shard(shard: pd.DataFrame) -> pd.DataFrame:
-        base = np.log10((shard["n"] + 0.1) / whole)
-        # A text ends or goes on with one more word: both are events of the training texts.
-        going_on = np.log10((tokens - ends + 1) / (tokens + 2))
-        return pd.DataFrame({"word": shard["word"], "known": shard["n"] > 0, "base": base, "score": score_words(shard, *shared.value) + going_on})
+        keys, score = score_contexts(shard["gram"].to_numpy(), shard["n"].to_numpy(), shared.value)
+        return pd.DataFrame({"gram": keys, "value": score})
 
-    shard = F.pmod(F.xxhash64(F.substring("word", 1, ROOT)), F.lit(n_words // SHARD_WORDS + 1))
-    scored = words.groupBy(shard).applyInPandas(lambda g: score_shard(g[["word", "n"]]), "word binary, known boolean, base double, score double")
-    back = entries.select(F.col("block").alias("of_block"), "place", "word").join(scored, "word").drop("word")
+    scored = grams.groupBy(F.shiftright("gram", 8 * (ORDER - 1)).alias("shard")).applyInPandas(lambda g: score_shard(g[["gram", "n"]]), "gram long, value double")
+    # Both lists of a block in one table: words by their place, below zero, and followed contexts.
+    known = words.select("block", "place", "word").join(vocabulary, "word").select(F.col("block").alias("of_block"), (-1 - F.col("place")).cast("long").alias("key"), F.col("n").cast("double").alias("value"))
+    back = blocks.select(F.col("block").alias("of_block"), F.explode("grams").alias("gram")).join(scored, "gram")
+    back = back.select("of_block", F.col("gram").alias("key"), "value").union(known)
 
     def add_up(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        by_place = found.sort_values("place")
-        out = []
-        for doc_ids, sizes, terms in zip(block["doc_id"], block["sizes"], block["terms"]):
-            at, n = np.frombuffer(terms, dtype=np.int32).reshape(2, -1)
-            doc = np.repeat(np.arange(len(sizes)), sizes)
-            total = lambda values: np.bincount(doc, values, len(sizes))
-            known, base, score = (by_place[c].to_numpy(dtype=np.float64)[at] if len(at) else np.zeros(0) for c in ("known", "base", "score"))
+        found = found.sort_values("key")
+        key, value = found["key"].to_numpy(), found["value"].to_numpy()
+        split = np.searchsorted(key, 0)
+        counts, key, value = value[:split][::-1], key[split:], value[split:]
+        base, place, out = np.log10((counts + 0.1) / whole), {}, []
+        for doc_ids, packed in zip(block["doc_id"].iat[0], block["texts"].iat[0]):
+            texts = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True).split(END)
+            split_up = [text.split() for text in texts]
+            at = np.array([place.setdefault(w, len(place)) for text in split_up for w in text], dtype=np.int64)
+            n = np.fromiter(map(len, split_up), dtype=np.int64, count=len(texts))
+            of = np.repeat(np.arange(len(texts)), n)
+            grams, first, doc = followed_contexts(texts)
+            score = np.repeat(value[np.searchsorted(key, grams)], np.diff(first, append=len(doc)))
             out.append(pd.DataFrame({
-                "doc_id": pd.array(doc_ids, dtype="Int64"), "n_tokens": total(n).astype(np.int64) + 1, "n_known": total(n * known).astype(np.int64) + (ends > 0),
-                "train_tokens": tokens, "base_score": total(n * base) + np.log10((ends + 0.1) / whole), "score": total(n * score) + np.log10((ends + 1) / (tokens + 2)),
+                "doc_id": pd.array(doc_ids, dtype="Int64"), "n_tokens": n + 1,
+                "n_known": np.bincount(of, counts[at] > 0, len(texts)).astype(np.int64) + (ends > 0), "train_tokens": tokens,
+                "base_score": np.bincount(of, base[at], len(texts)) + np.log10((ends + 0.1) / whole), "score": np.bincount(doc, score, len(texts)),
             }))
-        return pd.concat(out) if out else pd.DataFrame(columns=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        return pd.concat(out)
 
     kind = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.select("block", "doc_id", "sizes", "terms").groupBy("block").cogroup(back.groupBy("of_block")).applyInPandas(add_up, kind)
+    return blocks.select("block", "doc_id", "texts").groupBy("block").cogroup(back.groupBy("of_block")).applyInPandas(add_up, kind)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -50,7 +50,7 @@ def test_scores_of_odd_texts_and_without_labels(spark, odd_texts):
 
 
 def test_word_model(spark, odd_texts):
-    """Counts and base scores against plain Python; the model's chances of all next bytes add up to one."""
+    """Counts and base scores against plain Python."""
     rows = word_model.score_texts(odd_texts, F.col("doc_id") > 2).orderBy("doc_id").collect()
     words = [(t or "").encode().translate(word_model.LOWER).split() + [None] for t in TEXTS]
     counts = Counter(w for k, found in enumerate(words) for w in found if k > 2)
@@ -59,12 +59,49 @@ def test_word_model(spark, odd_texts):
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (kinds + 1))) for w in found)
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(found), sum(counts[w] > 0 for w in found), total)
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
-    short = word_model.ShortModel(np.array([[97 << 16 | 98 << 8 | 99, 3], [97 << 16 | 98 << 8 | 100, 1]]))
-    every = np.array([97 << 16 | 98 << 8 | b for b in range(256)])
-    assert (10 ** short.chance(every, None)).sum() == pytest.approx(1)
     assert word_model.score_texts(odd_texts.limit(0), F.lit(True)).count() == 0
 
 
+def plain_score(text, counts, order):
+    """log10 chance of a text by the definition: one byte at a time, from the longest context down."""
+    stream, total = b"\xff" * order + text + b"\xff", 0.0
+    for at in range(order, len(stream)):
+        excluded = set()
+        for length in range(order, -1, -1):
+            seen = {b: n for b, n in counts.get(stream[at - length : at], {}).items() if b not in excluded}
+            escape = 0 if len(seen) == 256 - len(excluded) else len(seen)
+            if stream[at] in seen:
+                total += math.log10(seen[stream[at]] / (sum(seen.values()) + escape))
+                break
+            if seen:
+                total += math.log10(escape / (sum(seen.values()) + escape))
+            excluded |= set(seen)
+        else:
+            total -= math.log10(256 - len(excluded))
+    return total
+
+
+def test_running_text_is_the_context(spark):
+    """Scores against the definition; the order of words matters, and all next bytes' chances add up to one."""
+    texts = ["the cat sat on the mat", "the dog sat on the cat", "a cat and a dog", "on a mat", "the cat sat on the dog", "dog the on sat cat the", "zebra cats"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = [r["score"] for r in word_model.score_texts(docs, F.col("doc_id") < 4).orderBy("doc_id").collect()]
+    order, counts = word_model.ORDER, {}
+    for text in texts[:4]:
+        stream = b"\xff" * order + text.encode() + b"\xff"
+        for at in range(order, len(stream)):
+            for length in range(order + 1):
+                counts.setdefault(stream[at - length : at], Counter())[stream[at]] += 1
+    assert scores == pytest.approx([plain_score(t.encode(), counts, order) for t in texts])
+    assert scores[4] > scores[5] + 1
+    context = int.from_bytes(b"eht \xff", "big")
+    every = np.array([context << 8 | b for b in range(256)])
+    nothing = (np.zeros(0, dtype=np.int64),) * 3
+    top = np.arange(256), np.ones(256, dtype=np.int64), np.zeros(256)
+    _, chance = word_model.score_contexts(every, np.where(every % 256 < 3, 2, 0), [top, *[nothing] * order])
+    assert (10**chance).sum() == pytest.approx(1)
+
+
 @needs_tokenizer
 def test_encoding_equals_tiktoken_and_decodes(spark, odd_texts):
     path = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
