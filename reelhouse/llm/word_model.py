@@ -12,8 +12,9 @@ words.
 Counts come from all training documents. Documents are read in blocks; each block
 keeps its own list of distinct words and of distinct contexts with the byte that
 follows, so both are shuffled once per block, not once per document. No task needs
-the whole model: contexts are dealt out by their latest bytes, and only the counts
-of the short contexts that several tasks need go to every task.
+the whole model: contexts are dealt out by their latest bytes, by more of them where
+many contexts end alike, and only the counts of the short contexts that several
+tasks need go to every task.
 
 Defined cases: a NULL or empty text has only its end; long texts and words are
 scored whole; without training documents the model is the even choice; repeated
@@ -28,6 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ from reelhouse.llm.common import LOWER, fold, saved, table
 
 ORDER = 5  # with the byte that follows and a document's number, a context fills 64 bits
 BLOCK_BYTES, CHUNK_BYTES, CHUNK_DOCS = 64 << 20, 2 << 20, 1 << 16
+SHARD_ROWS, CROWDED = 50_000, 10_000
 END = b"\xff"  # never part of UTF-8
 Counts = tuple[np.ndarray, np.ndarray, np.ndarray]  # context and next byte, how often, log10 chance after an escape
 
@@ -152,7 +155,7 @@ def score_contexts(grams: np.ndarray, n: np.ndarray, shared: list[Counts]) -> tu
     """
     longer = shared[0]
     for length in range(1, ORDER + 1):
-        keys, counts = summed(grams >> 8 * (ORDER - length + 1) << 8 | grams & 255, n)
+        keys, counts = summed(context(grams, length) << 8 | grams & 255, n)
         whole = ~np.isin(keys >> 8, shared[length][0] >> 8)
         keys, counts = keys[whole], counts[whole]
         own = keys, counts, after_escape(longer, keys, counts)
@@ -165,20 +168,44 @@ def score_contexts(grams: np.ndarray, n: np.ndarray, shared: list[Counts]) -> tu
     return keys, chances(counts, total[node], kinds[node], np.full(len(keys), 256), after)
 
 
-def shared_contexts(grams: DataFrame) -> list[Counts]:
-    """Counts of the contexts of no and of one byte, which every task needs."""
+def context(gram: F.Column | np.ndarray, length: int) -> F.Column | np.ndarray:
+    """The latest ``length`` bytes before the byte that follows."""
+    by = 8 * (ORDER - length + 1)
+    return gram >> by if isinstance(gram, np.ndarray) else F.shiftright(gram, by)
+
+
+def shared_contexts(grams: DataFrame, most: int = CROWDED) -> list[Counts]:
+    """Counts of the empty context and of each with more than ``most`` rows, which is split by a longer one."""
     shared: list[Counts] = []
     for length in range(ORDER + 1):
-        keys, n = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        if length < 2:
-            key = F.shiftleft(F.shiftright("gram", 8 * (ORDER - length + 1)), 8).bitwiseOR(F.col("gram").bitwiseAND(255))
-            found = grams.groupBy(key.alias("key")).agg(F.sum("n").alias("n")).orderBy("key").toPandas()
+        keys = n = np.zeros(0, dtype=np.int64)
+        if length < ORDER and (not shared or len(shared[-1][0])):
+            rows = grams.withColumn("context", context(F.col("gram"), length))
+            if length:
+                rows = rows.join(rows.groupBy("context").count().where(F.col("count") > most), "context", "left_semi")
+            key = F.shiftleft("context", 8).bitwiseOR(F.col("gram").bitwiseAND(255))
+            found = rows.groupBy(key.alias("key")).agg(F.sum("n").alias("n")).toPandas().sort_values("key")
             keys, n = found["key"].to_numpy(dtype=np.int64), found["n"].to_numpy(dtype=np.int64)
         even = np.full(len(keys), -np.log10(max(256 - np.count_nonzero(n), 1)))
         shared.append((keys, n, after_escape(shared[-1], keys, n) if shared else even))
     return shared
 
 
+def with_home(grams: DataFrame, shared: Broadcast) -> DataFrame:
+    """Add ``home``, the shortest context of each row that isn't shared; its rows must stay together."""
+
+    @F.pandas_udf("long")
+    def home(gram: pd.Series) -> pd.Series:
+        keys = gram.to_numpy()
+        found = context(keys, 1) | 1 << 56
+        for length in range(1, ORDER):
+            crowded = np.isin(context(keys, length), shared.value[length][0] >> 8)
+            found = np.where(crowded, context(keys, length + 1) | length + 1 << 56, found)
+        return pd.Series(found)
+
+    return grams.withColumn("home", home("gram"))
+
+
 def score_texts(docs: DataFrame, training: F.Column) -> DataFrame:
     """Per document: ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` (log10).
 
@@ -202,7 +229,8 @@ def score_texts(docs: DataFrame, training: F.Column) -> DataFrame:
         keys, score = score_contexts(shard["gram"].to_numpy(), shard["n"].to_numpy(), shared.value)
         return pd.DataFrame({"gram": keys, "value": score})
 
-    scored = grams.groupBy(F.shiftright("gram", 8 * (ORDER - 1)).alias("shard")).applyInPandas(lambda g: score_shard(g[["gram", "n"]]), "gram long, value double")
+    shard = F.pmod(F.xxhash64("home"), F.lit(grams.count() // SHARD_ROWS + 1))
+    scored = with_home(grams, shared).withColumn("shard", shard).groupBy("shard").applyInPandas(lambda g: score_shard(g[["gram", "n"]]), "gram long, value double")
     # Both lists of a block in one table: words by their place, below zero, and followed contexts.
     known = words.select("block", "place", "word").join(vocabulary, "word").select(F.col("block").alias("of_block"), (-1 - F.col("place")).cast("long").alias("key"), F.col("n").cast("double").alias("value"))
     back = blocks.select(F.col("block").alias("of_block"), F.explode("grams").alias("gram")).join(scored, "gram")

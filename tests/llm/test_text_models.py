@@ -102,6 +102,22 @@ def test_running_text_is_the_context(spark):
     assert (10**chance).sum() == pytest.approx(1)
 
 
+def test_contexts_that_end_alike_are_split(spark):
+    """Many made-up addresses with one beginning: no part grows with them, and the scores stay the same."""
+    texts = [f"http://example.org/{k:012}" for k in np.random.default_rng(3).integers(0, 10**12, 300)]
+    keys, first, doc = word_model.followed_contexts([t.encode() for t in texts])
+    grams = pd.DataFrame({"gram": keys, "n": np.diff(first, append=len(doc))})
+    rows = spark.createDataFrame(grams)
+    shared = spark.sparkContext.broadcast(word_model.shared_contexts(rows, most=20))
+    parts = [part for _, part in word_model.with_home(rows, shared).toPandas().groupby("home")]
+    assert max(map(len, parts)) <= 20 < grams.groupby(grams["gram"].to_numpy() >> 32).size().max()
+    found = {}
+    for part in parts:
+        found |= dict(zip(*word_model.score_contexts(part["gram"].to_numpy(), part["n"].to_numpy(), shared.value)))
+    whole = word_model.score_contexts(keys, grams["n"].to_numpy(), word_model.shared_contexts(rows, most=1 << 40))
+    assert [found[k] for k in whole[0]] == pytest.approx(whole[1].tolist())
+
+
 @needs_tokenizer
 def test_encoding_equals_tiktoken_and_decodes(spark, odd_texts):
     path = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
