@@ -182,7 +182,8 @@ def shared_contexts(grams: DataFrame, most: int = CROWDED) -> list[Counts]:
         if length < ORDER and (not shared or len(shared[-1][0])):
             rows = grams.withColumn("context", context(F.col("gram"), length))
             if length:
-                rows = rows.join(rows.groupBy("context").count().where(F.col("count") > most), "context", "left_semi")
+                crowded = rows.groupBy("context").count().where(F.col("count") > most)
+                rows = rows.join(F.broadcast(crowded), "context", "left_semi")
             key = F.shiftleft("context", 8).bitwiseOR(F.col("gram").bitwiseAND(255))
             found = rows.groupBy(key.alias("key")).agg(F.sum("n").alias("n")).toPandas().sort_values("key")
             keys, n = found["key"].to_numpy(dtype=np.int64), found["n"].to_numpy(dtype=np.int64)
