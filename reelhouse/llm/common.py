@@ -18,7 +18,14 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 WORDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWER)
 
 
+# How many rows Python gets at once: Spark's default of 10,000 long texts would not fit beside the JVM.
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a table; from then on the session hands rows to Python in small batches, unless it sets a size itself."""
+    if spark.conf.get(BATCH_SETTING) == "10000":
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
@@ -62,6 +69,18 @@ def slices(sizes: np.ndarray, most: int = 1 << 20) -> Iterator[slice]:
     return (slice(a, b) for a, b in zip(cuts[:-1], cuts[1:]) if b > a)
 
 
+def joined(batches: Iterator[pd.DataFrame], rows: int = 20_000) -> Iterator[pd.DataFrame]:
+    """Put batches of narrow rows together until they have at least ``rows`` rows."""
+    parts: list[pd.DataFrame] = []
+    for batch in batches:
+        parts.append(batch)
+        if sum(map(len, parts)) >= rows:
+            yield pd.concat(parts, ignore_index=True)
+            parts = []
+    if parts:
+        yield pd.concat(parts, ignore_index=True)
+
+
 def text_blocks(items: DataFrame, most_bytes: int = 1 << 26) -> Iterator[list[tuple]]:
     """A query table's rows (``item_id`` and the bytes of ``text``) in blocks of about ``most_bytes`` of text.
 

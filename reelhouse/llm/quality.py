@@ -58,14 +58,17 @@ class GradeModel:
 
     def tails(self, texts: pd.Series) -> np.ndarray:
         """P(grade > k) for each text and threshold."""
-        x = np.array([features(t) for t in texts]).reshape(len(texts), -1)
-        return 1 / (1 + np.exp(-np.clip((x @ self.weights)[:, None] - self.thresholds, -30, 30)))
+        weights = self.weights.astype(np.float32)
+        margin = np.fromiter((features(t) @ weights for t in texts), dtype=np.float64, count=len(texts))
+        return 1 / (1 + np.exp(-np.clip(margin[:, None] - self.thresholds, -30, 30)))
 
 
 def fit_grades(sample: pd.DataFrame, steps: int = 200) -> bytes:
     """Fit by full-batch Adam on the cumulative-link likelihood; gaps between thresholds are exponentials."""
     grade = sample["grade"].to_numpy(dtype=int)
-    x = np.array([features(t) for t in sample["text"]])
+    x = np.empty((len(sample), SHAPE_BUCKETS + WORD_BUCKETS), dtype=np.float32)
+    for row, text in enumerate(sample["text"]):
+        x[row] = features(text)
     top = max(int(grade.max()), 1)
     params = [np.zeros(x.shape[1]), np.r_[0.0, np.zeros(top - 1)]]
     mean, var = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]

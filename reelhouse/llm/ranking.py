@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import WORDS, numbered_words, saved, slices, table, text_blocks
+from reelhouse.llm.common import WORDS, joined, numbered_words, saved, slices, table, text_blocks
 
 
 def term_counts(docs: DataFrame, known: dict[bytes, int]) -> DataFrame:
@@ -81,7 +81,7 @@ class Ranker:
 
     def best(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = [np.empty((2, 0), dtype=np.int64) for _ in self.queries]  # scores and ids, best first
-        for batch in batches:
+        for batch in joined(batches):
             ids, lists = batch["doc_id"].to_numpy(), self.inverted(batch)
             for q, query in enumerate(self.queries):
                 last = int(found[q][0, -1]) if found[q].shape[1] == self.top else 0

@@ -12,7 +12,9 @@ that is how similar documents find each other (a pigeonhole over the universe).
   out; it leaves out those where a match says least, which most documents share.
 
 Candidates are narrowed by parity sketches (each differing element flips at most one
-bit, so a sketch never rules out a similar pair), then checked on the full sets.
+bit, so a sketch never rules out a similar pair), then checked on the full sets. A
+sketch has about as many bits as its set has elements, so it tells long texts apart
+as well as short ones; of two lengths, the longer one is folded.
 First each document is compared with its closest partner. Once
 those links have joined the large groups, only pairs across groups are left to
 check, so a large group of near copies never yields all its pairs.
@@ -37,7 +39,7 @@ from reelhouse.llm.common import LOWER, saved, table
 from reelhouse.llm.components import connected_components
 from reelhouse.session import materialize
 
-BAND_GROWTH, SKETCH_WORDS, BLOCK_ROWS = 1.5, 16, 1024
+BAND_GROWTH, SKETCH_WORDS, BLOCK_ROWS = 1.5, 128, 1024
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -112,9 +114,16 @@ class Partition:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parities of the number of elements hashed to each of the sketch's bits."""
-    bits = np.bincount((mixed(shingles, 3) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+    """Parities of the number of elements hashed to each of the sketch's bits, a power of two of them."""
+    bits = 64 * min(SKETCH_WORDS, 1 << max(0, (len(shingles) - 1).bit_length() - 6))
+    odd = np.bincount((mixed(shingles, 3) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def folded(sketches: np.ndarray) -> np.ndarray:
+    """Sketches as the rows of a matrix, all folded to the length of the shortest one."""
+    words = min(map(len, sketches))
+    return np.array([np.bitwise_xor.reduce(x.reshape(-1, words)) if len(x) > words else x for x in sketches]).view(np.uint64)
 
 
 def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -172,14 +181,14 @@ def candidate_pairs(members: DataFrame, percent: int, across: bool) -> DataFrame
         found = []
         if len(batch):
             doc, size, looks, group, part, low, high = (batch[c].to_numpy() for c in ("doc", "n_shingles", "looks", "component_id", "part", "low", "high"))
-            bits = np.array(batch["sketch"].tolist()).view(np.uint64)
+            sketches = batch["sketch"].to_numpy()
             for start, end in zip(cuts[:-1], cuts[1:]):
                 if end - start < 2 or not looks[start:end].any():
                     continue
                 at = np.arange(start, end)
-                hunters = at[looks[start:end]]
-                for few in np.array_split(hunters, len(hunters) * len(at) // 200_000 + 1):
-                    gap = np.bitwise_count(bits[few][:, None] ^ bits[at]).sum(2, dtype=np.int64)
+                hunters, bits = at[looks[start:end]], folded(sketches[start:end])
+                for few in np.array_split(hunters, len(hunters) * len(at) * bits.shape[1] // 3_000_000 + 1):
+                    gap = np.bitwise_count(bits[few - start][:, None] ^ bits).sum(2, dtype=np.int64)
                     a, b = size[few][:, None], size[at]
                     ok = (a >= b) & (100 * b >= percent * a) & (gap * (100 + percent) <= (a + b) * (100 - percent)) & (doc[few][:, None] != doc[at])
                     ok &= group[few][:, None] != group[at]
@@ -227,21 +236,25 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) per document."""
     sets = saved(describe_sets(docs, words, percent))
-    classes = saved(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies")))
-    reps = sets.join(classes.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
-    rows = reps.select(F.col("doc_id").alias("doc"), F.explode("looking").alias("signature"), F.lit(True).alias("looks")).union(
-        reps.select("doc_id", F.explode("waiting"), F.lit(False))
+    classes = saved(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc")))
+    about = saved(sets.select(F.col("doc_id").alias("doc"), "n_shingles", "sketch").join(classes.select("doc"), "doc", "left_semi"))
+    held = sets.select(F.col("doc_id").alias("doc"), F.xxhash64("digest").alias("set"), "looking", "waiting")
+    rows = held.select("doc", "set", F.explode("looking").alias("signature"), F.lit(True).alias("looks")).union(
+        held.select("doc", "set", F.explode("waiting"), F.lit(False))
     )
-    shared = rows.groupBy("signature").agg(F.count("*").alias("n"), F.max("looks").alias("sought")).where("n > 1 and sought").select("signature")
+    # Copies of one set don't make a signature shared.
+    found = rows.groupBy("signature").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.max("looks").alias("sought"))
+    found = saved(found.where("low <> high and sought").select("signature"))
     # Written first, so that Spark can split the join where very many documents share a signature.
-    shared = saved(rows.join(saved(shared), "signature"))
-    about = reps.select(F.col("doc_id").alias("doc"), "n_shingles", "sketch")
-    members = shared.join(about, "doc")
-    near = similar_pairs(saved(candidate_pairs(members.withColumn("component_id", F.col("doc")), percent, False)), docs, words, percent)
-    links = materialize(near)
+    shared = saved(rows.drop("set").join(found, "signature").join(about.select("doc"), "doc", "left_semi"))
+    members = shared.join(about, "doc").withColumn("component_id", F.col("doc"))
+    links = materialize(similar_pairs(saved(candidate_pairs(members, percent, False)), docs, words, percent))
     groups = connected_components(links)
-    grouped = members.join(groups.withColumnRenamed("id", "doc"), "doc", "left").withColumn("component_id", F.coalesce("component_id", "doc"))
-    more = similar_pairs(saved(candidate_pairs(grouped, percent, True)), docs, words, percent)
+    # Only signatures that still lead from one group to another are looked at again.
+    grouped = shared.join(groups.withColumnRenamed("id", "doc"), "doc", "left").withColumn("component_id", F.coalesce("component_id", "doc"))
+    across = grouped.groupBy("signature").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+    grouped = saved(grouped.join(across.where("low <> high").select("signature"), "signature"))
+    more = similar_pairs(saved(candidate_pairs(grouped.join(about, "doc"), percent, True)), docs, words, percent)
     groups = connected_components(links.union(more))
     named = classes.join(groups.withColumnRenamed("id", "doc"), "doc", "left").select("digest", F.coalesce("component_id", "doc").alias("component_id"))
     return sets.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
