@@ -102,17 +102,17 @@ def train_quality(docs: DataFrame, ratings: DataFrame, limit: int = 12_000) -> G
     return pickle.loads(model) if model else None
 
 
-def with_quality(docs: DataFrame, model: GradeModel | None, wanted: int = 1) -> DataFrame:
-    """Add ``expected_grade`` and ``tail_probability``, the chance of grade ``wanted`` or better."""
+def with_quality(docs: DataFrame, model: GradeModel | None, wanted: int = 1, names: tuple[str, str] = ("expected_grade", "tail_probability")) -> DataFrame:
+    """Add the expected grade and the chance of grade ``wanted`` or better under the given names."""
     if model is None:
-        return docs.withColumns({"expected_grade": F.lit(0.0), "tail_probability": F.lit(1.0)})
+        return docs.withColumns(dict(zip(names, (F.lit(0.0), F.lit(1.0)))))
 
     def grade(text: pd.Series) -> pd.DataFrame:
         tails = model.tails(text)
         return pd.DataFrame({"expected": tails.sum(1), "tail": tails[:, min(wanted, tails.shape[1]) - 1]})
 
     graded = docs.withColumn("_graded", F.pandas_udf(grade, "expected double, tail double")(F.col("text").cast("string")))
-    return graded.withColumns({"expected_grade": F.col("_graded.expected"), "tail_probability": F.col("_graded.tail")}).drop("_graded")
+    return graded.withColumns(dict(zip(names, (F.col("_graded.expected"), F.col("_graded.tail"))))).drop("_graded")
 
 
 def graded_labels(labels: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ many different surroundings is settled by counting window fingerprints instead.
 
 Defined cases: a NULL text is empty; texts shorter than ``length`` stay whole; rows
 repeated whole are copies of each other; a text of any length is read in slices;
-an empty table gives an empty result; other columns of the input are kept.
+an empty table gives an empty result; other columns of the input are kept, a column ``repeats`` is replaced.
 """
 
 from __future__ import annotations
@@ -207,13 +207,13 @@ def repeated_spans(alike: DataFrame, docs: DataFrame, length: int) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 2) -> DataFrame:
-    """Add ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` to every document.
+    """Add ``repeats`` to every document: ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A byte goes if any string of ``length`` bytes that covers it also starts
     elsewhere, in the same document or another; strings are judged on the input.
     """
-    rows = docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
-    rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = docs.select(F.xxhash64("doc_id", text).alias("row"), text.alias("text"), F.struct("*").alias("input"))
     index, alike = SuffixIndex(length), None
     for batch in range(batches):
         found = index.add(rows.where(F.pmod("row", F.lit(batches)) == batch))
@@ -239,11 +239,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 2) -> Data
             out.append((left, len(raw), len(raw) - len(left), runs))
         return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    done = rows.join(per_row, "row", "left").withColumn("_cut", cut("text", "spans"))
-    return done.select(*(c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")), "_cut.*")
+    done = rows.join(per_row, "row", "left").withColumn("repeats", cut("text", "spans"))
+    return done.select(*(F.col("input")[c].alias(c) for c in docs.columns if c != "repeats"), "repeats")
 
 
 def removed_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Remove every repeated passage of 200 bytes or more from all documents; the rest is returned as a digest."""
     done = remove_repeats(table(spark, root, "documents").select("doc_id", "text"))
-    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return done.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))

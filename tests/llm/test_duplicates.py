@@ -84,6 +84,6 @@ def test_repeated_passages(spark, monkeypatch, batches, group):
         gone = {j for i in range(len(b) - length + 1) if windows[b[i : i + length]] > 1 for j in range(i, i + length)}
         expected.append((k, bytes(c for j, c in enumerate(b) if j not in gone), len(b), len(gone), sum(j - 1 not in gone for j in gone)))
     made = spark.createDataFrame(rows, "doc_id long, text string")
-    found = repeated_text.remove_repeats(made, length, batches).select("doc_id", "kept", "n_bytes", "n_removed", "n_spans").collect()
+    found = repeated_text.remove_repeats(made, length, batches).select("doc_id", "repeats.*").collect()
     assert sorted((r[0], bytes(r[1]), *r[2:]) for r in found) == sorted(expected)
     assert repeated_text.remove_repeats(made.limit(0), length, batches).count() == 0

@@ -32,6 +32,21 @@ def test_toxic_pairs_are_learned():
     assert (model.score(pd.Series(["zug mip", "zug ab", "mip ab", "ab"])) >= 0.5).tolist() == [True, False, False, False]
 
 
+def test_a_word_that_says_nothing_alone_counts_in_a_pair():
+    """Made-up words: "mip" is as common in toxic as in clean texts, but makes "zug" toxic; "vex" always is."""
+    rng = np.random.default_rng(2)
+
+    def rows(n):
+        for kind in rng.choice(["pair", "slur", "half", "clean"], n, p=[0.03, 0.07, 0.05, 0.85]):
+            words = {"pair": ["zug", "mip"], "slur": ["vex"], "half": ["zug"], "clean": ["mip"] * int(rng.random() < 0.3)}[kind]
+            yield kind, " ".join([*words, *(f"w{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in rng.integers(0, 600, 30))]), float(kind in ("pair", "slur"))
+
+    model = toxicity.pickle.loads(toxicity.fit_machine(pd.DataFrame(rows(12_000), columns=["kind", "text", "label"])))
+    test = pd.DataFrame(rows(3000), columns=["kind", "text", "label"])
+    found = (model.score(test["text"]) >= 0.5).groupby(test["kind"]).mean()
+    assert min(found["pair"], found["slur"]) > 0.9 and max(found["half"], found["clean"]) < 0.1
+
+
 def test_grades_are_ordered():
     texts = ["plain words here now"] * 40 + ["some!! words!! here now"] * 40 + ["ALL!! LOUD!! WORDS!! NOW!!"] * 40
     model = quality.pickle.loads(quality.fit_grades(pd.DataFrame({"text": texts, "grade": [2] * 40 + [1] * 40 + [0] * 40})))
