@@ -3,6 +3,11 @@
 Each stage reads what the one before it wrote, works on all of it, and passes on
 documents with the same columns; the last one returns the pieces of the packed
 sequences.
+
+In every stage other columns pass through unchanged, whatever their names, and an
+empty table gives an empty result. A document with a NULL or empty text is judged like
+any other; the last stage packs it as an end token alone. Of several documents with one
+id, the stage for near copies keeps one.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from reelhouse.llm.toxicity import train_toxicity, with_toxicity
 def keep_sound_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are likelier unusable than sound."""
     model = train_quality(docs, graded_labels(table(spark, sf_dir, "labels")))
-    return with_quality(docs, model).where("tail_probability >= 0.5").select(docs.columns)
+    return with_quality(docs, model, names=("_grade", "_sound")).where("_sound >= 0.5").select(docs.columns)
 
 
 def drop_toxic_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +45,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once; documents of which nothing is left go."""
     done = remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
-    done = done.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", text)
+    text = F.when(F.col("repeats.n_removed") > 0, F.make_valid_utf8(F.col("repeats.kept").cast("string"))).otherwise(F.col("text"))
+    done = done.where("repeats.n_removed = 0 or repeats.n_removed < repeats.n_bytes").withColumn("text", text)
     return done.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
