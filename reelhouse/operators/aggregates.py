@@ -39,20 +39,23 @@ def table_shape(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def null_counts(df: DataFrame, table_name: str | None = None, extra_null: str | None = None) -> DataFrame:
+def null_counts(df: DataFrame, table_name: str | None = None, extra_null: str | None = None, weight: str | None = None) -> DataFrame:
     """Missing cells per column, in one pass: column_name, null_count (and table_name if given).
 
-    With ``extra_null``, a value equal to that text also counts as missing.
+    With ``extra_null``, a value equal to that text also counts as missing. With
+    ``weight``, each row counts that many times.
     """
+    cols = [c for c in df.columns if c != weight]
+
     def missing(c: str) -> Column:
         col = F.col(c)
         cond = col.isNull()
         if extra_null is not None:
             cond = cond | (col == F.lit(extra_null))
-        return F.count_if(cond)
+        return F.count_if(cond) if weight is None else F.coalesce(F.sum(F.when(cond, _weight(weight))), F.lit(0).cast("long"))
 
-    agg = df.agg(*[missing(c).alias(c) for c in df.columns])
-    long = agg.unpivot([], list(df.columns), "column_name", "null_count")
+    agg = df.agg(*[missing(c).alias(c) for c in cols])
+    long = agg.unpivot([], cols, "column_name", "null_count")
     if table_name is not None:
         long = long.select(F.lit(table_name).alias("table_name"), "column_name", "null_count")
     return long

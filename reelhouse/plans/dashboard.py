@@ -31,9 +31,10 @@ from reelhouse.plans.fact import (
     credited_people,
     sql_number,
     warehouse_rows,
+    weighted_credits,
     weighted_titles,
 )
-from reelhouse.sources.dumps import Dumps
+from reelhouse.sources.dumps import Dumps, read_table
 
 CORRELATED = ["averageRating", "numVotes", "runtimeMinutes", "startYear"]
 
@@ -152,15 +153,23 @@ def votes_rating_points(spark: SparkSession, root: str) -> DataFrame:
     return rows.withColumn("log10_votes", F.when(F.col("num_votes") > 0, F.log10("num_votes")))
 
 
+def credited_names(d: Dumps) -> DataFrame:
+    """Each distinct name of credited people with the number of warehouse rows that show it."""
+    return credited_people(d).groupBy("primaryName").agg(F.sum("weight").alias("weight"))
+
+
 def name_word_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    """The 200 commonest words in credited people's names, weighted for a word cloud."""
-    people = credited_people(Dumps.from_root(spark, root))
-    return word_frequencies(people, "primaryName", english_stopwords(), 200, weight="weight")
+    """The 200 commonest words in credited people's names, weighted for a word cloud.
+
+    The delivered table ``stop_words`` says which words are left out.
+    """
+    stop = [r["word"] for r in read_table(spark, root, "stop_words").where("word is not null").collect()]
+    return word_frequencies(credited_names(Dumps.from_root(spark, root)), "primaryName", stop, 200, weight="weight")
 
 
 def name_word_collocations(spark: SparkSession, root: str) -> DataFrame:
     """Word-cloud terms of credited names where strong adjacent pairs count as one term."""
-    people = credited_people(Dumps.from_root(spark, root))
+    people = credited_names(Dumps.from_root(spark, root))
     return word_collocations(people, "primaryName", english_stopwords(), weight="weight")
 
 
@@ -185,25 +194,25 @@ def approx_rating_box_by_genre(spark: SparkSession, root: str) -> DataFrame:
 
 def _title_and_credit_sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list[str], list[str]]:
     """The warehouse split in two: one row per title (title, rating and crew
-    columns, numbers parsed, weighted by fact rows) and the credit-grain rows
-    carrying only the credit and person columns."""
+    columns, numbers parsed, weighted by fact rows) and the credit and person
+    columns, counted per person and weighted likewise."""
     d = Dumps.from_root(spark, root)
     title_cols = [c for c in LAKE_COLUMNS if c in TITLE_COLUMNS + RATING_COLUMNS + CREW_COLUMNS]
     credit_cols = [c for c in LAKE_COLUMNS if c not in title_cols]
     titles = _parsed(weighted_titles(d, title_cols), NUMERIC_COLUMNS)
-    credits = warehouse_rows(d, credit_cols)
+    credits = weighted_credits(d)
     return titles, credits, title_cols, credit_cols
 
 
 def missing_percent(spark: SparkSession, root: str) -> DataFrame:
     """Percentage of missing values per warehouse column, numbers parsed first.
 
-    Title columns are counted on weighted title rows; only the credit and
-    person columns need the credit-grain rows.
+    Title columns are counted on weighted title rows, credit and person columns
+    on credits counted per person.
     """
     titles, credits, title_cols, credit_cols = _title_and_credit_sides(spark, root)
     return agg.missing_percent(titles, title_cols, weight="weight").unionByName(
-        agg.missing_percent(credits, credit_cols)
+        agg.missing_percent(credits, credit_cols, weight="weight")
     )
 
 
@@ -212,14 +221,14 @@ def dashboard_profile(spark: SparkSession, root: str) -> DataFrame:
 
     Every numeric column is a title column, so statistics and most missing
     shares come from weighted title rows; the credit and person columns add
-    their missing shares from the credit-grain rows.
+    their missing shares from credits counted per person.
     """
     titles, credits, title_cols, credit_cols = _title_and_credit_sides(spark, root)
     report("warehouse: %s rows, %s columns", titles.agg(F.sum("weight")).first()[0] or 0, len(LAKE_COLUMNS))
-    for row in warehouse_rows(Dumps.from_root(spark, root)).take(5):
-        report("warehouse sample: %s", row)
+    for row in Dumps.from_root(spark, root).titles.take(5):
+        report("title sample: %s", row)
     missing = agg.missing_percent(titles, title_cols, weight="weight").unionByName(
-        agg.missing_percent(credits, credit_cols)
+        agg.missing_percent(credits, credit_cols, weight="weight")
     )
     stats = agg.describe_numeric(titles, NUMERIC_COLUMNS, weight="weight")
     types = spark.createDataFrame(

@@ -23,7 +23,6 @@ from reelhouse.plans.fact import (
     FACT_SCHEMA,
     FACT_SQL_CTE,
     LAKE_SCHEMA,
-    NAME_COLUMNS,
     PARTITION_FACT_BY_YEAR_SQL,
     RATING_COLUMNS,
     TITLE_COLUMNS,
@@ -31,6 +30,7 @@ from reelhouse.plans.fact import (
     fact_rows,
     sql_year,
     warehouse_rows,
+    weighted_credits,
     weighted_titles,
 )
 from reelhouse.reporting import report
@@ -118,8 +118,8 @@ def fact_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows, NULLs per column and rows per type, year text and rating text of the fact.
 
     Everything that depends only on title columns is counted on one row per
-    title weighted by its fact rows; only the NULLs of the credit and person
-    columns need the credit-grain rows, and those carry just three columns.
+    title weighted by its fact rows; credits are counted per person before the
+    NULLs of the credit and person columns are.
     """
     d = Dumps.from_root(spark, root)
     title_cols = [c for c in FACT_COLUMNS if c in TITLE_COLUMNS + RATING_COLUMNS + CREW_COLUMNS]
@@ -127,8 +127,7 @@ def fact_quality_report(spark: SparkSession, root: str) -> DataFrame:
     counts = quality_report(titles, "titleType", "startYear", "averageRating", weight="weight")
     # The distributions logged here read only the small table the report materialized.
     log_quality_report(FACT_SCHEMA.treeString(), counts)
-    credit_side = fact_rows(d, CREDIT_COLUMNS + NAME_COLUMNS)
-    credit_nulls = agg.null_counts(credit_side).select(
+    credit_nulls = agg.null_counts(weighted_credits(d, year_as_int=False), weight="weight").select(
         F.lit("nulls").alias("section"), F.col("column_name").alias("item"), F.col("null_count").alias("row_count")
     )
     return counts.unionByName(credit_nulls)

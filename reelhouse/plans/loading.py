@@ -11,7 +11,7 @@ from reelhouse.operators.reports import audit_tables, reconcile_stages
 from reelhouse.plans import dashboard
 from reelhouse.plans.fact import FACT_SQL_CTE, LAKE_COLUMNS, LAKE_SCHEMA, NUMERIC_COLUMNS, to_lake, warehouse_rows
 from reelhouse.plans.lake import Layout, read_lake, write_fact
-from reelhouse.plans.staging import Ledger, read_staging, restage_changed, stage_each_pending_year
+from reelhouse.plans.staging import Ledger, read_staging, restage_changed, stage_pending_years
 from reelhouse.reporting import report
 from reelhouse.sources.dumps import DUMP_COLUMNS, DUMP_TABLES, LEDGER_TABLE, Dumps, read_table, table_path
 from reelhouse.sources.files import publish_dataset, scan_parquet_tree, sink_parquet, sink_partitioned
@@ -68,7 +68,7 @@ def refresh_deployment(spark: SparkSession, root: str, layout: Layout, wh: Wareh
     write_fact(Dumps.from_root(spark, layout.clean), layout.fact)
     published = publish_dataset(spark, layout.fact, layout.published)
     sink_partitioned(to_lake(published), layout.lake, "startYear")
-    staged = stage_each_pending_year(spark, layout.lake, layout.staging, Ledger(spark, layout.ledger))
+    staged = stage_pending_years(spark, layout.lake, layout.staging, Ledger(spark, layout.ledger))
     report("staged years: %s", staged)
     refresh_warehouse_from_staging(spark, layout.staging, wh)
     stages = [("fact", spark.read.parquet(layout.fact)), ("published", published), ("partitioned", read_lake(spark, layout.lake))]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelhouse.plans import catalogue, dashboard, lake, links, loading, staging, tables
+from reelhouse.plans import catalogue, dashboard, discovery, lake, links, loading, staging, tables
 from reelhouse.streaming import files as streaming_files
 
 from compare import assert_same_rows, duckdb_rows
@@ -56,6 +56,8 @@ CASES = {
     "audit_dump_links": (links.audit_dump_links, links.AUDIT_DUMP_LINKS_SQL),
     "filmmaker_track_records": (links.filmmaker_track_records, links.FILMMAKER_TRACK_RECORDS_SQL),
     "season_ratings": (links.season_ratings, links.SEASON_RATINGS_SQL),
+    "best_titles_by_genre": (discovery.best_titles_by_genre, discovery.BEST_TITLES_BY_GENRE_SQL),
+    "collaboration_distance": (discovery.collaboration_distance, discovery.COLLABORATION_DISTANCE_SQL),
     "stream_stage_lake": (streaming_files.stream_stage_lake, lake.PARTITION_FACT_BY_YEAR_SQL),
 }
 

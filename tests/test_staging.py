@@ -199,8 +199,8 @@ def test_a_year_that_fails_is_not_recorded(spark, lake, monkeypatch):
 
     monkeypatch.setattr(module, "stage_years", failing)
     with pytest.raises(OSError, match="made up"):
-        module.stage_each_pending_year(spark, uri, staging, ledger)
+        module.stage_pending_years(spark, uri, staging, ledger, 1)
     assert [r["year"] for r in ledger.read().collect()] == ["2001"]
     monkeypatch.undo()
-    assert module.stage_each_pending_year(spark, uri, staging, ledger) == [2002, 2003]
+    assert module.stage_pending_years(spark, uri, staging, ledger) == [2002, 2003]
     assert _staged_counts(spark, staging) == {2001: 3, 2002: 2, 2003: 4}

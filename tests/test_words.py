@@ -64,7 +64,8 @@ def test_plurals_and_cases_merge(spark):
 def test_name_word_frequencies_job(spark, small_dir):
     names = [r[0] for r in duckdb_rows(small_dir, FACT_SQL_CTE + " SELECT primaryName FROM wh")]
     got = [tuple(r) for r in dashboard.name_word_frequencies(spark, small_dir).collect()]
-    assert got == python_words(names, english_stopwords())
+    stop = [r["word"] for r in spark.read.parquet(f"{small_dir}/stop_words.parquet").collect()]
+    assert got == python_words(names, stop) and "don" not in stop
 
 
 def test_collocations_count_pairs_once(spark):
