@@ -465,51 +465,30 @@ def box_outliers(
     return expand_weighted_rows(beyond.select(group, v.alias(value_out), F.col(weight)), weight)
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str], weight: str | None = None) -> DataFrame:
+def correlation_matrix(df: DataFrame, cols: Sequence[str], weight: str | None = None, around: dict[str, float] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` over rows complete in all of them.
 
-    Two passes over the complete rows: means first, then centred
-    cross-products, for numerical stability. A constant column or fewer than
-    two rows gives NULL.
-    Output: col_a, col_b, r.
+    One pass sums values and products. Values are first shifted by a typical value of
+    their column, given in ``around``, so that large means don't cost precision. A
+    constant column or fewer than two rows gives NULL. Output: col_a, col_b, r.
     """
-    cols = list(cols)
-    w = _weight(weight)
-    # Both passes read the complete rows, so they are computed once.
-    rows = materialize(df.select(*[F.col(c).cast("double").alias(c) for c in cols], w.alias("_w")).dropna(subset=cols))
-    first = rows.agg(
-        F.sum("_w").alias("_n"),
-        *[(F.sum(F.col(c) * F.col("_w")) / F.sum("_w")).alias(f"_m_{i}") for i, c in enumerate(cols)],
-        *[(F.min(c) == F.max(c)).alias(f"_const_{i}") for i, c in enumerate(cols)],
-    ).first()
-    n = first["_n"] or 0
-    means = [first[f"_m_{i}"] for i in range(len(cols))]
-    const = [bool(first[f"_const_{i}"]) if n else True for i in range(len(cols))]
-    centred = [F.col(c) - F.lit(means[i] if means[i] is not None else 0.0) for i, c in enumerate(cols)]
-    sums = {}
-    aggs = []
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            name = f"_s_{i}_{j}"
-            sums[(i, j)] = name
-            aggs.append(F.sum(centred[i] * centred[j] * F.col("_w")).alias(name))
-    second = rows.agg(*aggs)
-
-    def r_expr(i: int, j: int) -> Column:
-        if n < 2 or const[i] or const[j]:
-            return F.lit(None).cast("double")
-        if i == j:
-            return F.lit(1.0)
-        a, b = min(i, j), max(i, j)
-        sxy = F.col(sums[(a, b)])
-        sxx, syy = F.col(sums[(i, i)]), F.col(sums[(j, j)])
-        return sxy / F.sqrt(sxx * syy)
-
-    pairs = F.array(
-        *[
-            F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r_expr(i, j).alias("r"))
-            for i, a in enumerate(cols)
-            for j, b in enumerate(cols)
-        ]
+    cols, around, w = list(cols), around or {}, F.col("_w")
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in cols], _weight(weight).alias("_w")).dropna(subset=cols)
+    x = [F.col(c) - F.lit(float(around.get(c, 0))) for c in cols]
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    sums = rows.agg(
+        F.coalesce(F.sum(w), F.lit(0)).alias("n"),
+        F.array(*[F.sum(v * w) for v in x]).alias("s"),
+        F.array(*[F.min(c) < F.max(c) for c in cols]).alias("varies"),
+        *[F.sum(x[i] * x[j] * w).alias(f"p_{i}_{j}") for i, j in pairs],
     )
-    return second.select(F.inline(pairs))
+
+    def spread(i: int, j: int) -> Column:
+        return F.col(f"p_{min(i, j)}_{max(i, j)}") - F.col("s")[i] * F.col("s")[j] / F.col("n")
+
+    def r(i: int, j: int) -> Column:
+        value = F.lit(1.0) if i == j else spread(i, j) / F.sqrt(spread(i, i) * spread(j, j))
+        return F.when((F.col("n") >= 2) & F.col("varies")[i] & F.col("varies")[j], value)
+
+    out = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r(i, j).alias("r")) for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return sums.select(F.inline(F.array(*out)))

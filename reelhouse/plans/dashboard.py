@@ -36,7 +36,8 @@ from reelhouse.plans.fact import (
 )
 from reelhouse.sources.dumps import Dumps, read_table
 
-CORRELATED = ["averageRating", "numVotes", "runtimeMinutes", "startYear"]
+# The correlated columns, each with a typical value.
+CORRELATED = {"averageRating": 6, "numVotes": 1000, "runtimeMinutes": 60, "startYear": 2000}
 
 
 def _parsed(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -78,7 +79,7 @@ def chart_top_genres(w: DataFrame, weight: str | None = None, k: int = 8) -> Dat
 
 
 def chart_correlations(w: DataFrame, weight: str | None = None) -> DataFrame:
-    return agg.correlation_matrix(_parsed(w, CORRELATED), CORRELATED, weight=weight)
+    return agg.correlation_matrix(_parsed(w, list(CORRELATED)), list(CORRELATED), weight, CORRELATED)
 
 
 def chart_scatter(w: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def top_genre_shares(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlations of rating, votes, runtime and year over complete warehouse rows."""
-    w = weighted_titles(Dumps.from_root(spark, root), CORRELATED)
+    w = weighted_titles(Dumps.from_root(spark, root), list(CORRELATED))
     return chart_correlations(w, "weight")
 
 
