@@ -1,11 +1,12 @@
 """Near-duplicate embeddings through learned binary codes.
 
-Iterative quantisation turns vectors into balanced binary codes: it learns the
-rotation under which the signs of the coordinates lose least. The codes are cut
+Iterative quantisation turns vectors into balanced binary codes: it subtracts the mean
+direction and learns the rotation under which the signs of the coordinates lose least. The codes are cut
 into chunks, one Hamming table per chunk; near vectors agree in at least one chunk
 with the wanted chance. Vectors that meet in a table are compared exactly.
 
-The number of tables and the length of a chunk follow from the number of vectors.
+The number of tables and the length of a chunk follow from the number of vectors and
+from how much of their direction all share, since near vectors differ more without it.
 Equal vectors are compared once. A bucket with many rows is cut into blocks that
 are compared pairwise in separate tasks, which return counts and a spanning set of
 links, never all pairs.
@@ -45,9 +46,8 @@ def unit(vectors: pd.Series) -> np.ndarray:
 
 
 def learn_rotations(x: np.ndarray, count: int, steps: int = 30) -> np.ndarray:
-    """``count`` rotations by iterative quantisation, each from another random start, side by side."""
-    centred = x - x.mean(0)
-    axes = np.linalg.eigh(centred.T @ centred)[1]
+    """``count`` rotations of centred rows by iterative quantisation, each from another random start, side by side."""
+    axes = np.linalg.eigh(x.T @ x)[1]
     rng, found = np.random.default_rng(3), []
     for _ in range(count):
         v = x @ axes
@@ -71,16 +71,19 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.99)
     rows = saved(vectors.select("vec_id", "embedding", usable("embedding").alias("usable")))
     sound = rows.where("usable").select("vec_id", "embedding")
     classes = saved(sound.groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")))
-    bits, tables = table_plan(classes.count(), cosine, recall)
     sample = classes.orderBy(F.xxhash64("rep")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
-    sizes = sorted({len(v) for v in sample})
-    rotations = {d: learn_rotations(unit(sample[sample.map(len) == d]), math.ceil(bits * tables / d)) for d in sizes} if bits else {}
+    samples = {d: unit(sample[sample.map(len) == d]) for d in sorted({len(v) for v in sample})}
+    means = {d: x.mean(0) for d, x in samples.items()}
+    # What two near vectors have in common beyond the direction that all share, for the most one-sided length.
+    common = min(max((m @ m for d, m in means.items() if len(samples[d]) > 1000), default=0.0), 0.99 * cosine)
+    bits, tables = table_plan(classes.count(), (cosine - common) / (1 - common), recall)
+    rotations = {d: learn_rotations(x - means[d], math.ceil(bits * tables / d)) for d, x in samples.items()} if bits else {}
 
     @F.pandas_udf("array<long>")
     def codes(column: pd.Series) -> pd.Series:
         out = []
         for v in column:
-            signs = (unit(pd.Series([v])) @ rotations[len(v)])[0] > 0 if len(v) in rotations else np.zeros(bits * tables, bool)
+            signs = ((unit(pd.Series([v])) - means[len(v)]) @ rotations[len(v)])[0] > 0 if len(v) in rotations else np.zeros(bits * tables, bool)
             out.append(np.packbits(signs[: bits * tables].reshape(tables, bits), axis=1, bitorder="little") @ (1 << 8 * np.arange(-(-bits // 8))))
         return pd.Series(out)
 

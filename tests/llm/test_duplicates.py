@@ -48,6 +48,30 @@ def test_vectors(spark, monkeypatch, block):
     assert near_vectors.link_vectors(vectors.limit(0)).count() == neighbours.nearest_neighbours(vectors.limit(0), vectors).count() == 0
 
 
+@pytest.mark.parametrize("shared", [0.0, 2.0])
+def test_vectors_over_many_buckets_and_cells(spark, monkeypatch, shared):
+    """Enough made-up vectors for several tables, cells and leaves; with ``shared``, all lean one way (mean cosine 0.8)."""
+    monkeypatch.setattr(near_vectors, "BUCKET_ROWS", 64)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 300)
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 20)
+    rng = np.random.default_rng(1)
+    x = np.repeat(rng.standard_normal((1000, 24)), 3, axis=0) / np.sqrt(24)
+    x[:, 0] += shared
+    x += rng.normal(0, 0.02 if shared else 0.04, x.shape)
+    x = x.astype(np.float32).astype(np.float64)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    cosine = unit @ unit.T
+    np.fill_diagonal(cosine, -2)
+    limit = 0.99 if shared else 0.9
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<float>")
+    links = near_vectors.link_vectors(vectors, limit).toPandas().set_index("vec_id")["n_links"].sort_index().to_numpy()
+    near = (cosine >= limit).sum(1)
+    assert (links <= near).all() and links.sum() >= 0.95 * near.sum() > 1000
+    best = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0")).toPandas()
+    right = sum(len(set(own["vec_id"]) & set(np.argsort(-cosine[q])[:5])) for q, own in best.groupby("query_id"))
+    assert len(best) == 300 and right >= 0.9 * 300
+
+
 @pytest.mark.parametrize("words, percent, block", [(3, 90, 1024), (5, 80, 4)])
 def test_similar_documents(spark, monkeypatch, words, percent, block):
     monkeypatch.setattr(similar_sets, "BLOCK_ROWS", block)
