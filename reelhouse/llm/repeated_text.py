@@ -1,16 +1,16 @@
-"""Removal of long passages that occur more than once, by a family of sparse suffix arrays.
+"""Removal of long passages that occur more than once, through an index of picked suffixes.
 
 Every window of ``length`` bytes picks one suffix that starts in it: the one whose
 first bytes have the smallest hash. Equal windows pick equal suffixes, so only the
-picked ones are indexed (about one per 80 bytes). A level of the index is a table
-of suffixes in the order of their first bytes' fingerprint. A new batch of
-documents becomes a level of its own and is merge-scanned against the existing
-levels for suffixes that begin alike; levels of equal size are then merged, so each
-suffix is rewritten only a logarithmic number of times.
-
-Suffixes that begin alike are compared on the text around them: equal surroundings
-by a fingerprint, the others byte by byte at each window. A beginning shared by very
-many different surroundings is settled by counting window fingerprints instead.
+picked ones are indexed (about one per 80 bytes). A level of the index is a table of
+suffixes with the fingerprint of their first bytes. A new batch of documents becomes a
+level of its own and is joined with all levels on that fingerprint to find suffixes that
+begin alike; before the next batch, levels of equal size are merged, so each suffix is
+rewritten only a logarithmic number of times.
+
+Suffixes that begin alike are compared on the text around them, by 64-bit fingerprints:
+of the whole surroundings first, then of each window. A beginning shared by very many
+different surroundings is settled by counting window fingerprints instead.
 
 Defined cases: a NULL text is empty; texts shorter than ``length`` stay whole; rows
 repeated whole are copies of each other; a text of any length is read in slices;
