@@ -1,12 +1,15 @@
-"""Removal of long passages that occur more than once, through an index of picked suffixes.
+"""Removal of long passages that occur more than once, through a family of sorted suffix arrays.
 
 Every window of ``length`` bytes picks one suffix that starts in it: the one whose
 first bytes have the smallest hash. Equal windows pick equal suffixes, so only the
-picked ones are indexed (about one per 80 bytes). A level of the index is a table of
-suffixes with the fingerprint of their first bytes. A new batch of documents becomes a
-level of its own and is joined with all levels on that fingerprint to find suffixes that
-begin alike; before the next batch, levels of equal size are merged, so each suffix is
-rewritten only a logarithmic number of times.
+picked ones are indexed (about one per 80 bytes). A level of the index is a suffix
+array: its suffixes in the order of their first 32 bytes, spread over files by range.
+
+A new batch of documents is merged with all levels in that order, and one scan of
+neighbours finds the suffixes that begin like another one. Before the next batch the
+new suffixes become a level of their own; levels of equal size merge, so each suffix is
+rewritten only a logarithmic number of times. Suffixes with one beginning are ordered by
+document too, so that a very frequent passage is divided among many tasks.
 
 Suffixes that begin alike are compared on the text around them, by 64-bit fingerprints:
 of the whole surroundings first, then of each window. A beginning shared by very many
@@ -34,7 +37,8 @@ from reelhouse.llm.similar_sets import mixed
 BEGINNING, SLICE, GROUP_ROWS, CHUNK_ROWS = 32, 1 << 22, 4096, 1024
 BASE = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64)
-SUFFIX = "row long, first int, last int, lead int, beginning long, around long"
+SUFFIX = "row long, first int, last int, lead int, around long, head binary"
+ALIKE = "row long, first int, last int, lead int, around long, beginning long"
 
 
 @lru_cache(maxsize=8)
@@ -48,8 +52,8 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 def picked_suffixes(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows (first and last start) that pick the same suffix.
 
-    With each run: how far the suffix lies behind the first start, the fingerprint
-    of its beginning, and the fingerprint of all text that the run's windows cover.
+    With each run: how far the suffix lies behind the first start, and the fingerprint
+    of all text that the run's windows cover.
     """
     forth, back = powers(1 << max(16, (len(text) + 1).bit_length()))
     raw = np.frombuffer(text, dtype=np.uint8)
@@ -70,7 +74,7 @@ def picked_suffixes(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     last = np.r_[first[1:] - 1, windows - 1]
     lead = place[first] - first
     around = mixed(mixed((sums[last + length] - sums[first]) * back[first], 1) + (lead * 512 + last - first).astype(np.uint64))
-    return first, last, lead, grams[place[first]], around
+    return first, last, lead, around
 
 
 def suffix_table(docs: DataFrame, length: int) -> DataFrame:
@@ -78,38 +82,86 @@ def suffix_table(docs: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
+            out, heads = [], []
             for row, text in zip(batch["row"], batch["text"]):
                 raw = (text or "").encode("utf-8", "replace")
                 for start in range(0, len(raw) - length + 1, SLICE):
-                    first, last, lead, beginning, around = picked_suffixes(raw[start : start + SLICE + length - 1], length)
-                    out.append((np.full(len(first), row), first + start, last + start, lead, beginning.view(np.int64), around.view(np.int64)))
+                    first, last, lead, around = picked_suffixes(raw[start : start + SLICE + length - 1], length)
+                    out.append((np.full(len(first), row), first + start, last + start, lead, around.view(np.int64)))
+                    heads += [raw[at : at + BEGINNING] for at in (first + start + lead).tolist()]
             if out:
-                yield pd.DataFrame(dict(zip(("row", "first", "last", "lead", "beginning", "around"), map(np.concatenate, zip(*out)))))
+                columns = dict(zip(("row", "first", "last", "lead", "around"), map(np.concatenate, zip(*out))))
+                yield pd.DataFrame(columns | {"head": heads})
 
     return docs.select("row", "text").mapInPandas(run, SUFFIX)
 
 
+def in_order(suffixes: DataFrame, *ties: str) -> DataFrame:
+    """Suffixes sorted by their text, over all partitions; equal beginnings by ``ties`` and place."""
+    order = ["head", *ties, "row", "first"]
+    return suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def alike_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of sorted suffixes, those that a new one gives their first partner, and new ones with any partner.
+
+    With one beginning, old suffixes come first. Two old ones were reported when the
+    second arrived, so only a single old one is reported again. What lies beyond the ends
+    of a partition isn't known and counts as a partner: a suffix too many does no harm.
+    """
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        # The last row waits for its neighbour; the one before it stays as its context.
+        yield judged(rows, held is None or len(held) == 1, False)
+        held = rows.iloc[-2:]
+    if held is not None:
+        yield judged(held, len(held) == 1, True)
+
+
+def judged(rows: pd.DataFrame, starts: bool, ends: bool) -> pd.DataFrame:
+    """The reported ones among ``rows``: the first is judged only if it ``starts`` the partition, the last if it ``ends`` it."""
+    key, new = rows["beginning"].to_numpy(), rows["new"].to_numpy(dtype=bool)
+    same = key[1:] == key[:-1]
+    before, after = np.r_[False, same], np.r_[same, True]
+    newcomer = np.r_[same & new[1:], True]
+    report = np.where(new, before | after, newcomer & ~before)
+    report[0] = starts and (new[0] or newcomer[0])
+    report[-1] &= ends
+    return rows.loc[report].drop(columns="new")
+
+
 class SuffixIndex:
-    """Levels of suffix tables; adding a batch returns the suffixes that begin like another one."""
+    """Suffix arrays of growing size; adding a batch returns the suffixes that begin like another one."""
 
     def __init__(self, length: int = 200):
         self.length = length
         self.levels: list[tuple[int, DataFrame]] = []
+        self.latest: DataFrame | None = None
+
+    def store_latest(self) -> None:
+        """Make the latest batch a level, merged with those of equal size."""
+        if self.latest is not None:
+            size, level = 1, self.latest
+            while self.levels and self.levels[-1][0] == size:
+                size, level = 2 * size, level.union(self.levels.pop()[1])
+            self.levels.append((size, saved(in_order(level))))
 
     def add(self, docs: DataFrame) -> DataFrame:
-        """Index a batch (``row``, ``text``) and return suffixes, old or new, that share a beginning with a new one."""
-        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
-            (size, newer), (_, older) = self.levels.pop(), self.levels.pop()
-            self.levels.append((2 * size, saved(older.union(newer).repartitionByRange("beginning").sortWithinPartitions("beginning"))))
-        new = saved(suffix_table(docs, self.length))
-        known = new.withColumn("new", F.lit(True))
+        """Index a batch (``row``, ``text``) and return the suffixes, old or new, that got a partner with the same beginning.
+
+        Some are returned twice or without a partner.
+        """
+        self.store_latest()
+        # Written first: finding the ranges of the order reads the suffixes an extra time.
+        self.latest = saved(suffix_table(docs, self.length))
+        merged = self.latest.withColumn("new", F.lit(True))
         for _, level in self.levels:
-            known = known.union(level.withColumn("new", F.lit(False)))
-        self.levels.append((1, new))
-        alike = known.groupBy("beginning").agg(F.count("*").alias("n"), F.max("new").alias("new")).where("n > 1 and new")
-        # Written first, so that Spark can split the join where very many suffixes begin alike.
-        return known.drop("new").join(saved(alike.select("beginning")), "beginning")
+            merged = merged.union(level.withColumn("new", F.lit(False)))
+        narrow = in_order(merged, "new").withColumn("beginning", F.xxhash64("head")).drop("head")
+        return narrow.mapInPandas(alike_neighbours, ALIKE)
 
 
 def window_prints(group: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -206,7 +258,7 @@ def repeated_spans(alike: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     return whole.union(found).union(many)
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 2) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 3) -> DataFrame:
     """Add ``repeats`` to every document: ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A byte goes if any string of ``length`` bytes that covers it also starts
@@ -218,7 +270,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 2) -> Data
     for batch in range(batches):
         found = index.add(rows.where(F.pmod("row", F.lit(batches)) == batch))
         alike = found if alike is None else alike.union(found)
-    alike = saved(alike.distinct() if batches > 1 else alike)
+    alike = saved(alike.distinct())
     copied = rows.groupBy("row").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end")).where(f"n > 1 and end >= {length}")
     found = repeated_spans(alike, rows, length).union(copied.select("row", F.lit(0), "end"))
     per_row = found.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

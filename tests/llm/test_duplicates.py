@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from reelhouse.llm import near_vectors, neighbours, repeated_text, similar_sets
@@ -91,6 +92,37 @@ def test_similar_documents(spark, monkeypatch, words, percent, block):
     assert similar_sets.similar_documents(rows.limit(0)).count() == 0
 
 
+def test_neighbours_in_suffix_order():
+    """New suffixes with a partner are reported, and old ones that get their first; only the ends may be reported in vain."""
+    rng = random.Random(1)
+    for _ in range(500):
+        rows = sorted((rng.randrange(4), rng.random() < 0.5, k) for k in range(rng.randrange(14)))
+        cuts = [0, *sorted(rng.randrange(len(rows) + 1) for _ in range(3)), len(rows)]
+        frame = pd.DataFrame(rows, columns=["beginning", "new", "row"])
+        batches = [frame.iloc[a:b].reset_index(drop=True) for a, b in zip(cuts, cuts[1:])]
+        found = [k for part in repeated_text.alike_neighbours(iter(batches)) for k in part["row"]]
+        total, old = Counter(r[0] for r in rows), Counter(r[0] for r in rows if not r[1])
+        wanted = {k for key, new, k in rows if total[key] > 1 and (new or old[key] == 1 < total[key])}
+        assert len(found) == len(set(found)) and wanted <= set(found)
+        assert set(found) - wanted <= {r[2] for r in rows[:1] + rows[-1:]}
+
+
+def test_suffix_arrays_merge(spark):
+    """Levels of equal size merge, and each stays sorted; a passage is found in the batch that repeats it."""
+    rng = random.Random(5)
+    passage = "".join(rng.choice("abcdefgh") for _ in range(150))
+    index, found = repeated_text.SuffixIndex(60), []
+    for batch in range(4):
+        text = "".join(rng.choice("uvwxyz") for _ in range(900)) + (passage if batch in (0, 3) else "")
+        owners = index.add(spark.createDataFrame([(batch, text)], "row long, text string")).toPandas().groupby("beginning")["row"].agg(set)
+        found.append(set().union(*owners[owners.map(len) > 1]))
+    assert found == [set(), set(), set(), {0, 3}]
+    assert [size for size, _ in index.levels] == [2, 1]
+    for _, level in index.levels:
+        files = level.select("head", "_metadata.file_name").toPandas().groupby("file_name")["head"]
+        assert all(list(heads) == sorted(heads) for _, heads in files)
+
+
 @pytest.mark.parametrize("batches, group", [(1, 4096), (4, 3)])
 def test_repeated_passages(spark, monkeypatch, batches, group):
     monkeypatch.setattr(repeated_text, "GROUP_ROWS", group)
