@@ -44,7 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once; documents of which nothing is left go."""
-    done = remove_repeats(docs)
+    done = remove_repeats(docs, batches=1)  # all text is here at once: one suffix array
     text = F.when(F.col("repeats.n_removed") > 0, F.make_valid_utf8(F.col("repeats.kept").cast("string"))).otherwise(F.col("text"))
     done = done.where("repeats.n_removed = 0 or repeats.n_removed < repeats.n_bytes").withColumn("text", text)
     return done.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

@@ -6,9 +6,9 @@ picked ones are indexed (about one per 80 bytes). A level of the index is a suff
 array: its suffixes in the order of their first 32 bytes, spread over files by range.
 
 A new batch of documents is merged with all levels in that order, and one scan of
-neighbours finds the suffixes that begin like another one. Before the next batch the
-new suffixes become a level of their own; levels of equal size merge, so each suffix is
-rewritten only a logarithmic number of times. Suffixes with one beginning are ordered by
+neighbours finds the suffixes that begin like another one. The new suffixes become a
+level of their own and levels of equal size merge, where possible in that same pass, so
+each suffix is rewritten only a logarithmic number of times. Suffixes with one beginning are ordered by
 document too, so that a very frequent passage is divided among many tasks.
 
 Suffixes that begin alike are compared on the text around them, by 64-bit fingerprints:
@@ -39,6 +39,7 @@ BASE = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64)
 SUFFIX = "row long, first int, last int, lead int, around long, head binary"
 ALIKE = "row long, first int, last int, lead int, around long, beginning long"
+JUDGED = f"{SUFFIX}, beginning long, alike boolean"
 
 
 @lru_cache(maxsize=8)
@@ -102,8 +103,8 @@ def in_order(suffixes: DataFrame, *ties: str) -> DataFrame:
     return suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def alike_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of sorted suffixes, those that a new one gives their first partner, and new ones with any partner.
+def judged_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Mark (``alike``) those of sorted suffixes that a new one gives their first partner, and new ones with any partner.
 
     With one beginning, old suffixes come first. Two old ones were reported when the
     second arrived, so only a single old one is reported again. What lies beyond the ends
@@ -111,26 +112,29 @@ def alike_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     held = None
     for batch in batches:
-        if not len(batch):
-            continue
-        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        # The last row waits for its neighbour; the one before it stays as its context.
-        yield judged(rows, held is None or len(held) == 1, False)
-        held = rows.iloc[-2:]
+        if len(batch):
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            # The last row waits for its neighbour; the one before it stays as its context.
+            yield judged(rows, held is None or len(held) == 1, False)
+            held = rows.iloc[-2:]
     if held is not None:
         yield judged(held, len(held) == 1, True)
 
 
 def judged(rows: pd.DataFrame, starts: bool, ends: bool) -> pd.DataFrame:
-    """The reported ones among ``rows``: the first is judged only if it ``starts`` the partition, the last if it ``ends`` it."""
+    """Judge ``rows``: the first only if it ``starts`` the partition, the last only if it ``ends`` it."""
     key, new = rows["beginning"].to_numpy(), rows["new"].to_numpy(dtype=bool)
     same = key[1:] == key[:-1]
     before, after = np.r_[False, same], np.r_[same, True]
     newcomer = np.r_[same & new[1:], True]
-    report = np.where(new, before | after, newcomer & ~before)
-    report[0] = starts and (new[0] or newcomer[0])
-    report[-1] &= ends
-    return rows.loc[report].drop(columns="new")
+    alike = np.where(new, before | after, newcomer & ~before)
+    alike[0] = new[0] or newcomer[0]
+    return rows.drop(columns="new").assign(alike=alike).iloc[0 if starts else 1 : len(rows) if ends else -1]
+
+
+def alike_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Only the marked suffixes."""
+    return (rows[rows["alike"]].drop(columns="alike") for rows in judged_neighbours(batches))
 
 
 class SuffixIndex:
@@ -141,27 +145,30 @@ class SuffixIndex:
         self.levels: list[tuple[int, DataFrame]] = []
         self.latest: DataFrame | None = None
 
-    def store_latest(self) -> None:
-        """Make the latest batch a level, merged with those of equal size."""
-        if self.latest is not None:
-            size, level = 1, self.latest
-            while self.levels and self.levels[-1][0] == size:
-                size, level = 2 * size, level.union(self.levels.pop()[1])
-            self.levels.append((size, saved(in_order(level))))
-
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch (``row``, ``text``) and return the suffixes, old or new, that got a partner with the same beginning.
 
         Some are returned twice or without a partner.
         """
-        self.store_latest()
+        if self.latest is not None:
+            self.levels.append((1, saved(in_order(self.latest))))
+            self.latest = None
+        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            (size, newer), (_, older) = self.levels.pop(), self.levels.pop()
+            self.levels.append((2 * size, saved(in_order(older.union(newer)))))
         # Written first: finding the ranges of the order reads the suffixes an extra time.
-        self.latest = saved(suffix_table(docs, self.length))
-        merged = self.latest.withColumn("new", F.lit(True))
+        new = saved(suffix_table(docs, self.length))
+        merged = new.withColumn("new", F.lit(True))
         for _, level in self.levels:
             merged = merged.union(level.withColumn("new", F.lit(False)))
-        narrow = in_order(merged, "new").withColumn("beginning", F.xxhash64("head")).drop("head")
-        return narrow.mapInPandas(alike_neighbours, ALIKE)
+        merged = in_order(merged, "new").withColumn("beginning", F.xxhash64("head"))
+        if [size for size, _ in self.levels] in ([], [1]):
+            # Everything so far belongs in one level: the pass that looks for partners writes it too.
+            level = saved(merged.mapInPandas(judged_neighbours, JUDGED).drop("beginning"))
+            self.levels = [(1 + len(self.levels), level.drop("alike"))]
+            return level.where("alike").withColumn("beginning", F.xxhash64("head")).drop("head", "alike")
+        self.latest = new
+        return merged.drop("head").mapInPandas(alike_neighbours, ALIKE)
 
 
 def window_prints(group: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -190,8 +197,10 @@ def spans(found: np.ndarray, group: pd.DataFrame, length: int) -> pd.DataFrame:
 
 def repeated_spans(alike: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     """``row``, ``start`` and ``end`` of all text in windows that also start elsewhere."""
-    place = F.min(F.struct("row", "first", "last", "lead")).alias("place")
-    classes = saved(alike.groupBy("beginning", "around").agg(F.count("*").alias("n"), place))
+    # A suffix may be listed twice, so two places are what makes a copy: n is 1 for one place and 2 for more.
+    place = F.struct("row", "first", "last", "lead")
+    several = F.when(F.min(place) == F.max(place), 1).otherwise(2).cast("long").alias("n")
+    classes = saved(alike.groupBy("beginning", "around").agg(several, F.min(place).alias("place")))
     copies = alike.join(classes.where("n > 1").select("beginning", "around"), ["beginning", "around"])
     whole = copies.select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     # Beginnings with different surroundings: fetch the text around one suffix of each kind.
@@ -270,7 +279,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 3) -> Data
     for batch in range(batches):
         found = index.add(rows.where(F.pmod("row", F.lit(batches)) == batch))
         alike = found if alike is None else alike.union(found)
-    alike = saved(alike.distinct())
+    alike = saved(alike)
     copied = rows.groupBy("row").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end")).where(f"n > 1 and end >= {length}")
     found = repeated_spans(alike, rows, length).union(copied.select("row", F.lit(0), "end"))
     per_row = found.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
