@@ -1,6 +1,7 @@
 """Run one job over the dump tables under a folder and show or store its result.
 
     python -m reelhouse JOB ROOT [--out URI] [--show N]
+    python -m reelhouse update_chart_tables ROOT --deployment FOLDER
 
 With ``--out`` the result is written as Parquet (replacing what is there);
 otherwise the first rows are shown. ``python -m reelhouse --list`` names the jobs.
@@ -11,7 +12,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from reelhouse.plans import catalogue, dashboard, lake, links, loading, staging, tables
+from reelhouse.plans import catalogue, charts, dashboard, lake, links, loading, staging, tables
+from reelhouse.plans.lake import Layout
 from reelhouse.session import build_session
 from reelhouse.streaming import files as streaming_files
 
@@ -76,22 +78,31 @@ JOBS = {
     "season_ratings": links.season_ratings,
 }
 
+# Jobs that work on a standing deployment.
+STANDING_JOBS = {"update_chart_tables": charts.update_deployment_charts}
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="reelhouse", description=__doc__.splitlines()[0])
-    parser.add_argument("job", nargs="?", choices=sorted(JOBS))
+    parser.add_argument("job", nargs="?", choices=sorted(JOBS | STANDING_JOBS))
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet for each dump")
+    parser.add_argument("--deployment", help="folder of the standing deployment, for jobs that work on one")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted(JOBS | STANDING_JOBS)))
         return 0
     if not args.root:
         parser.error("ROOT is required")
+    if (args.job in STANDING_JOBS) != bool(args.deployment):
+        parser.error(f"--deployment goes with: {', '.join(STANDING_JOBS)}")
     spark = build_session()
-    result = JOBS[args.job](spark, args.root)
+    if args.deployment:
+        result = STANDING_JOBS[args.job](spark, args.root, Layout.under(args.deployment))
+    else:
+        result = JOBS[args.job](spark, args.root)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -86,6 +86,26 @@ def chart_scatter(w: DataFrame) -> DataFrame:
     return scatter_points(w, "numVotes", "averageRating", "num_votes", "average_rating", "log10_votes")
 
 
+def chart_weighted_scatter(w: DataFrame, weight: str) -> DataFrame:
+    """As ``chart_scatter``, from rows that stand for several; points are taken first and repeated after."""
+    points = w.select(
+        parse_number("numVotes").alias("num_votes"), parse_number("averageRating").alias("average_rating"), weight
+    ).dropna(subset=["num_votes", "average_rating"])
+    rows = expand_weighted_rows(points, weight)
+    return rows.withColumn("log10_votes", F.when(F.col("num_votes") > 0, F.log10("num_votes")))
+
+
+def chart_boxes_and_outliers(w: DataFrame, weight: str) -> tuple[DataFrame, DataFrame]:
+    """Box statistics of rating per genre, and every row beyond the whiskers (genre, rating).
+
+    Both come from one count of rows per genre and rating; only outlying ratings are
+    expanded back into rows.
+    """
+    freq = materialize(agg.value_frequencies(genre_ratings(w), ["genre"], "rating", weight))
+    stats = agg.box_stats_from_frequencies(freq, "genre")
+    return stats, agg.box_outliers(freq, "genre", "_v", stats, value_out="rating", weight="_n")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the dumps
 # ---------------------------------------------------------------------------
@@ -116,16 +136,9 @@ def rating_box_by_genre(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_outliers_by_genre(spark: SparkSession, root: str) -> DataFrame:
-    """Every warehouse row whose rating lies beyond its genre's whiskers: genre, rating.
-
-    Whiskers and outliers both come from the count of warehouse rows per
-    genre and rating; only outlying ratings are expanded back into rows.
-    """
-    rows = genre_ratings(weighted_titles(Dumps.from_root(spark, root), ["genres", "averageRating"]))
-    # One row per genre and distinct rating with its number of warehouse rows.
-    freq = materialize(agg.value_frequencies(rows, ["genre"], "rating", "weight"))
-    stats = agg.box_stats_from_frequencies(freq, "genre")
-    return agg.box_outliers(freq, "genre", "_v", stats, value_out="rating", weight="_n")
+    """Every warehouse row whose rating lies beyond its genre's whiskers: genre, rating."""
+    w = weighted_titles(Dumps.from_root(spark, root), ["genres", "averageRating"])
+    return chart_boxes_and_outliers(w, "weight")[1]
 
 
 def top_genre_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -147,11 +160,7 @@ def votes_rating_points(spark: SparkSession, root: str) -> DataFrame:
     counted rather than joined row by row.
     """
     w = weighted_titles(Dumps.from_root(spark, root), ["numVotes", "averageRating"])
-    points = w.select(
-        parse_number("numVotes").alias("num_votes"), parse_number("averageRating").alias("average_rating"), "weight"
-    ).dropna(subset=["num_votes", "average_rating"])
-    rows = expand_weighted_rows(points, "weight")
-    return rows.withColumn("log10_votes", F.when(F.col("num_votes") > 0, F.log10("num_votes")))
+    return chart_weighted_scatter(w, "weight")
 
 
 def credited_names(d: Dumps) -> DataFrame:
@@ -159,12 +168,17 @@ def credited_names(d: Dumps) -> DataFrame:
     return credited_people(d).groupBy("primaryName").agg(F.sum("weight").alias("weight"))
 
 
+def stop_words(spark: SparkSession, root: str) -> list[str]:
+    """The words that word clouds leave out, as the delivered table ``stop_words`` lists them."""
+    return [r["word"] for r in read_table(spark, root, "stop_words").where("word is not null").collect()]
+
+
 def name_word_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """The 200 commonest words in credited people's names, weighted for a word cloud.
 
     The delivered table ``stop_words`` says which words are left out.
     """
-    stop = [r["word"] for r in read_table(spark, root, "stop_words").where("word is not null").collect()]
+    stop = stop_words(spark, root)
     return word_frequencies(credited_names(Dumps.from_root(spark, root)), "primaryName", stop, 200, weight="weight")
 
 

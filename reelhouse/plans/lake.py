@@ -57,6 +57,7 @@ class Layout:
     audit: str
     reports: str
     warehouse: str
+    charts: str
 
     @classmethod
     def under(cls, base: str) -> Layout:
@@ -71,6 +72,7 @@ class Layout:
             audit=f"{base}/audit",
             reports=f"{base}/reports",
             warehouse=f"{base}/warehouse",
+            charts=f"{base}/charts",
         )
 
     @classmethod
