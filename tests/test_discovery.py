@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from reelhouse.operators.graphs import shared_group_distances
+from reelhouse.operators.graphs import shared_group_distances, store_in_buckets
 from reelhouse.operators.matching import edit_distance_join
 from reelhouse.plans import discovery
 
@@ -76,3 +76,14 @@ def test_distances(spark):
         distance |= dict.fromkeys(edge, max(distance.values()) + 1)
     found = shared_group_distances(spark.createDataFrame(rows * 2, "m string, g string"), "m", "g", "p0").collect()
     assert sorted(map(tuple, found), key=str) == sorted(((m, distance.get(m)) for m in {m for m, _ in rows if m}), key=str)
+
+
+def test_stored_links_stay_in_place(spark):
+    links = spark.range(1000).select((F.col("id") % 50).alias("member"), F.col("id").alias("group"))
+    name = store_in_buckets(links, "member")
+    asked = spark.range(5).toDF("member").hint("shuffle_hash")
+    found = spark.table(name).join(asked, "member", "left_semi")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1  # only what is asked for moves
+    assert found.count() == 100
+    spark.sql(f"DROP TABLE {name}")
