@@ -17,7 +17,7 @@ from reelhouse.operators.joins import expand_to_credits
 from reelhouse.operators.ordering import with_positions
 from reelhouse.operators.sets import pending_partitions, union_by_name
 from reelhouse.sources.dumps import normalize_nulls
-from reelhouse.sources.files import scan_tsv
+from reelhouse.sources.files import scan_tsv, scan_tsv_gz
 
 
 def _tsv(text: str) -> str:
@@ -289,3 +289,20 @@ def test_a_column_without_numbers_is_described(spark, approx):
     rows = {r["column_name"]: r for r in agg.describe_numeric(df, ["v", "none"], approx=approx).collect()}
     assert (rows["v"]["count"], rows["v"]["mean"]) == (2, 2.0)
     assert tuple(rows["none"])[1:] == (0, None, None, None, None, None, None, None)
+
+
+def test_compressed_dumps_are_spread_by_size(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="gz-"), "dump")
+    rows = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("key"))
+    rows.coalesce(1).write.csv(path, sep="\t", header=True, compression="gzip")
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        files = os.path.join(tempfile.mkdtemp(prefix="gz-"), "parts")
+        scan_tsv_gz(spark, path).write.parquet(files)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert spark.read.parquet(files).count() == 20_000
+    assert len([f for f in os.listdir(files) if f.startswith("part-")]) > spark.sparkContext.defaultParallelism
