@@ -12,7 +12,7 @@ each suffix is rewritten only a logarithmic number of times. Suffixes with one b
 document too, so that a very frequent passage is divided among many tasks.
 
 Suffixes that begin alike are compared on the text around them, by 64-bit fingerprints:
-of the whole surroundings first, then of each window. A beginning shared by very many
+of the whole surroundings first, mostly in that same scan, then of each window. A beginning shared by very many
 different surroundings is settled by counting window fingerprints instead.
 
 Defined cases: a NULL text is empty; texts shorter than ``length`` stay whole; rows
@@ -31,15 +31,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import saved, table
+from reelhouse.llm.common import joined, saved, table
 from reelhouse.llm.similar_sets import mixed
 
 BEGINNING, SLICE, GROUP_ROWS, CHUNK_ROWS = 32, 1 << 22, 4096, 1024
 BASE = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64)
 SUFFIX = "row long, first int, last int, lead int, around long, head binary"
-ALIKE = "row long, first int, last int, lead int, around long, beginning long"
-JUDGED = f"{SUFFIX}, beginning long, alike boolean"
+ALIKE = "row long, first int, last int, lead int, around long, copied boolean, beginning long"
+JUDGED = f"{SUFFIX}, beginning long, copied boolean, alike boolean"
 
 
 @lru_cache(maxsize=8)
@@ -103,6 +103,25 @@ def in_order(suffixes: DataFrame, *ties: str) -> DataFrame:
     return suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def with_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Mark (``copied``) those of sorted suffixes whose neighbour has the same text around it.
+
+    A copy whose only partner is in another partition or an older level stays unmarked.
+    """
+    held = None
+    for batch in joined(batches):
+        if len(batch):
+            rows = batch.assign(copied=False)
+            rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
+            text = rows[["beginning", "around"]].to_numpy()
+            same = (text[1:] == text[:-1]).all(axis=1)
+            rows["copied"] |= np.r_[False, same] | np.r_[same, False]
+            yield rows.iloc[:-1]
+            held = rows.iloc[-1:]
+    if held is not None:
+        yield held
+
+
 def judged_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Mark (``alike``) those of sorted suffixes that a new one gives their first partner, and new ones with any partner.
 
@@ -132,6 +151,16 @@ def judged(rows: pd.DataFrame, starts: bool, ends: bool) -> pd.DataFrame:
     return rows.drop(columns="new").assign(alike=alike).iloc[0 if starts else 1 : len(rows) if ends else -1]
 
 
+def judged_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Both marks in one pass."""
+    return judged_neighbours(with_copies(batches))
+
+
+def alike_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Only the suffixes with a partner, copies marked."""
+    return alike_neighbours(with_copies(batches))
+
+
 def alike_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Only the marked suffixes."""
     return (rows[rows["alike"]].drop(columns="alike") for rows in judged_neighbours(batches))
@@ -161,14 +190,14 @@ class SuffixIndex:
         merged = new.withColumn("new", F.lit(True))
         for _, level in self.levels:
             merged = merged.union(level.withColumn("new", F.lit(False)))
-        merged = in_order(merged, "new").withColumn("beginning", F.xxhash64("head"))
+        merged = in_order(merged, "new", "around").withColumn("beginning", F.xxhash64("head"))
         if [size for size, _ in self.levels] in ([], [1]):
             # Everything so far belongs in one level: the pass that looks for partners writes it too.
-            level = saved(merged.mapInPandas(judged_neighbours, JUDGED).drop("beginning"))
-            self.levels = [(1 + len(self.levels), level.drop("alike"))]
+            level = saved(merged.mapInPandas(judged_copies, JUDGED).drop("beginning"))
+            self.levels = [(1 + len(self.levels), level.drop("alike", "copied"))]
             return level.where("alike").withColumn("beginning", F.xxhash64("head")).drop("head", "alike")
         self.latest = new
-        return merged.drop("head").mapInPandas(alike_neighbours, ALIKE)
+        return merged.drop("head").mapInPandas(alike_copies, ALIKE)
 
 
 def window_prints(group: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -201,8 +230,9 @@ def repeated_spans(alike: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     place = F.struct("row", "first", "last", "lead")
     several = F.when(F.min(place) == F.max(place), 1).otherwise(2).cast("long").alias("n")
     classes = saved(alike.groupBy("beginning", "around").agg(several, F.min(place).alias("place")))
-    copies = alike.join(classes.where("n > 1").select("beginning", "around"), ["beginning", "around"])
-    whole = copies.select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    # Most copies were seen side by side in the suffix array; only the others are looked up.
+    rest = alike.where("not copied").join(classes.where("n > 1").select("beginning", "around"), ["beginning", "around"], "left_semi")
+    whole = alike.where("copied").unionByName(rest).select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     # Beginnings with different surroundings: fetch the text around one suffix of each kind.
     mixed_keys = classes.groupBy("beginning").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
     open_kinds = classes.join(mixed_keys.select("beginning", "kinds"), "beginning").select("place.*", "beginning", "n", "kinds")

@@ -32,7 +32,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.common import LOWER, saved, table
@@ -242,11 +242,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     rows = held.select("doc", "set", F.explode("looking").alias("signature"), F.lit(True).alias("looks")).union(
         held.select("doc", "set", F.explode("waiting"), F.lit(False))
     )
-    # Copies of one set don't make a signature shared.
-    found = rows.groupBy("signature").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.max("looks").alias("sought"))
-    found = saved(found.where("low <> high and sought").select("signature"))
+    # One shuffle finds the shared signatures and keeps their rows. Copies of one set don't make a signature shared.
+    own = Window.partitionBy("signature")
+    seen = {"low": F.min("set").over(own), "high": F.max("set").over(own), "sought": F.max("looks").over(own)}
+    found = rows.withColumns(seen).where("low <> high and sought").select("doc", "signature", "looks")
     # Written first, so that Spark can split the join where very many documents share a signature.
-    shared = saved(rows.drop("set").join(found, "signature").join(about.select("doc"), "doc", "left_semi"))
+    shared = saved(found.join(about.select("doc"), "doc", "left_semi"))
     members = shared.join(about, "doc").withColumn("component_id", F.col("doc"))
     links = materialize(similar_pairs(saved(candidate_pairs(members, percent, False)), docs, words, percent))
     groups = connected_components(links)

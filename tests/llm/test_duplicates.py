@@ -107,6 +107,17 @@ def test_neighbours_in_suffix_order():
         assert set(found) - wanted <= {r[2] for r in rows[:1] + rows[-1:]}
 
 
+def test_copies_are_marked_in_suffix_order(spark):
+    """A passage that many texts share is settled by the scan of the suffix array; only ends of partitions are left to look up."""
+    rng = random.Random(8)
+    passage = "".join(rng.choice("abcdefgh") for _ in range(300))
+    docs = [(k, "".join(rng.choice("uvwxyz") for _ in range(100)) + passage + "".join(rng.choice("uvwxyz") for _ in range(100))) for k in range(200)]
+    found = repeated_text.SuffixIndex(60).add(spark.createDataFrame(docs, "row long, text string")).toPandas()
+    shared = found.groupby(["beginning", "around"])["row"].transform("size") > 1
+    assert not found["copied"][~shared].any()
+    assert shared.sum() > 1000 and (~found["copied"][shared]).sum() <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_suffix_arrays_merge(spark):
     """Levels of equal size merge, and each stays sorted; a passage is found in the batch that repeats it."""
     rng = random.Random(5)
