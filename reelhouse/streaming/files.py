@@ -54,9 +54,14 @@ def ingest_credits_stream(spark: SparkSession, landing: str, target: str, checkp
     return spark.read.schema(dump_schema("title_principals")).parquet(target)
 
 
-def stage_lake_stream(spark: SparkSession, lake: str, staging: str, checkpoint: str) -> None:
-    """Copy lake files not yet seen into staging, partitioned by year."""
-    stream = spark.readStream.schema(LAKE_SCHEMA).option("basePath", lake).parquet(lake)
+def stage_lake_stream(spark: SparkSession, lake: str, staging: str, checkpoint: str, bytes_per_batch: int = 256 << 20) -> None:
+    """Copy lake files not yet seen into staging, partitioned by year.
+
+    Files are taken in batches of about ``bytes_per_batch``, so that the rows that a
+    task sorts by year fit in memory however large the lake is.
+    """
+    reader = spark.readStream.schema(LAKE_SCHEMA).option("basePath", lake).option("maxBytesPerTrigger", bytes_per_batch)
+    stream = reader.parquet(lake)
     query = (
         stream.select(*LAKE_COLUMNS)
         .writeStream.format("parquet")

@@ -48,3 +48,15 @@ def test_lake_files_are_staged_once(spark):
     counts = {r[0]: r[1] for r in staged.groupBy("startYear").count().collect()}
     assert counts == {2000: 3, 2001: 3, 2002: 3}
     assert staged.where(F.col("tconst").isNull()).count() == 0
+
+
+def test_large_lake_is_staged_in_batches(spark):
+    base = tempfile.mkdtemp(prefix="stage-stream-")
+    lake, staging, checkpoint = (os.path.join(base, n) for n in ("lake", "staging", "ckpt"))
+    # Made-up lake rows, one file for each of five years.
+    rows = [tuple([f"tt{i}"] + [None] * 13 + [2000 + i % 5]) for i in range(20)]
+    sink_partitioned(spark.createDataFrame(rows, LAKE_SCHEMA), lake, "startYear")
+    stage_lake_stream(spark, lake, staging, checkpoint, bytes_per_batch=1)
+    assert len([f for f in os.listdir(os.path.join(checkpoint, "commits")) if f.isdigit()]) == 5
+    staged = spark.read.schema(LAKE_SCHEMA).parquet(staging)
+    assert sorted(map(tuple, staged.collect())) == sorted(rows)
