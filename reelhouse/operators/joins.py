@@ -36,12 +36,21 @@ def expand_to_credits(titles: DataFrame, credits: DataFrame, credit_keys: DataFr
     columns NULL on the rows of titles without credits. ``credit_keys`` (the
     credits' ``tconst`` alone, before any join) saves recomputing ``credits``
     where only keys are needed.
+
+    Titles without credits are found by key and get an empty credit, so the wide
+    titles are shuffled for one join only.
     """
     keys = credit_keys if credit_keys is not None else credits.select("tconst")
     credit_cols = [c for c in credits.columns if c != "tconst"]
     missing = [F.lit(None).cast(credits.schema[c].dataType).alias(c) for c in credit_cols]
-    matched = credits.join(titles, "tconst").select(*titles.columns, *credit_cols)
-    return matched.unionByName(titles_without_credits(titles, keys).select(*titles.columns, *missing))
+    # Spark leaves out the joins behind ``titles`` where only distinct keys are asked for.
+    known = titles.select("tconst").distinct().withColumn("_credited", F.lit(False))
+    marked = known.unionByName(keys.select("tconst", F.lit(True).alias("_credited")))
+    lonely = marked.groupBy("tconst").agg(F.max("_credited").alias("_credited")).where(~F.col("_credited"))
+    entries = credits.select("tconst", *credit_cols).unionByName(lonely.select("tconst", *missing))
+    matched = entries.join(titles, "tconst").select(*titles.columns, *credit_cols)
+    # No join finds a title without a key.
+    return matched.unionByName(titles.where(F.col("tconst").isNull()).select(*titles.columns, *missing))
 
 
 def join_principals(titles: DataFrame, principals: DataFrame) -> DataFrame:

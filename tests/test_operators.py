@@ -165,6 +165,24 @@ def test_expand_to_credits_keeps_titles_and_repeats(spark):
     assert out == sorted([("t1", "p1"), ("t1", "p1"), ("t1", "p2"), ("t2", None), ("t3", None)], key=repr)
 
 
+def test_expand_to_credits_keeps_repeated_titles_and_those_without_a_key(spark):
+    titles = spark.createDataFrame([("t1", "a"), ("t1", "b"), ("t2", "c"), ("t2", "c"), (None, "d")], "tconst string, name string")
+    credits = spark.createDataFrame([("t1", "p1"), (None, "p2")], "tconst string, nconst string")
+    out = expand_to_credits(titles, credits)
+    expected = [("t1", "a", "p1"), ("t1", "b", "p1"), ("t2", "c", None), ("t2", "c", None), (None, "d", None)]
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_expand_to_credits_joins_titles_once(spark):
+    titles = spark.createDataFrame([("t1", "a")], "tconst string, name string")
+    credits = spark.createDataFrame([("t1", "p1")], "tconst string, nconst string")
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        expand_to_credits(titles, credits).explain(mode="extended")
+    optimized = printed.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("Join ") == 1
+
+
 def test_positions_follow_total_order(spark):
     vals = [("b", 2), (None, 1), ("a", 3), ("a", 1)] * 50
     df = spark.createDataFrame(vals, "k string, n int").repartition(7)
