@@ -29,9 +29,9 @@ from reelhouse.plans.fact import (
     RATING_COLUMNS,
     TITLE_COLUMNS,
     credited_people,
+    presence_only,
     sql_number,
     warehouse_rows,
-    weighted_credits,
     weighted_titles,
 )
 from reelhouse.sources.dumps import Dumps, read_table
@@ -210,12 +210,13 @@ def approx_rating_box_by_genre(spark: SparkSession, root: str) -> DataFrame:
 def _title_and_credit_sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list[str], list[str]]:
     """The warehouse split in two: one row per title (title, rating and crew
     columns, numbers parsed, weighted by fact rows) and the credit and person
-    columns, counted per person and weighted likewise."""
-    d = Dumps.from_root(spark, root)
+    columns, one row per warehouse row. Of all columns but the
+    numeric ones, only whether a value is there is kept."""
+    d = presence_only(Dumps.from_root(spark, root), NUMERIC_COLUMNS)
     title_cols = [c for c in LAKE_COLUMNS if c in TITLE_COLUMNS + RATING_COLUMNS + CREW_COLUMNS]
     credit_cols = [c for c in LAKE_COLUMNS if c not in title_cols]
     titles = _parsed(weighted_titles(d, title_cols), NUMERIC_COLUMNS)
-    credits = weighted_credits(d)
+    credits = warehouse_rows(d, credit_cols)
     return titles, credits, title_cols, credit_cols
 
 
@@ -223,11 +224,11 @@ def missing_percent(spark: SparkSession, root: str) -> DataFrame:
     """Percentage of missing values per warehouse column, numbers parsed first.
 
     Title columns are counted on weighted title rows, credit and person columns
-    on credits counted per person.
+    on warehouse rows that hold nothing else.
     """
     titles, credits, title_cols, credit_cols = _title_and_credit_sides(spark, root)
     return agg.missing_percent(titles, title_cols, weight="weight").unionByName(
-        agg.missing_percent(credits, credit_cols, weight="weight")
+        agg.missing_percent(credits, credit_cols)
     )
 
 
@@ -236,14 +237,14 @@ def dashboard_profile(spark: SparkSession, root: str) -> DataFrame:
 
     Every numeric column is a title column, so statistics and most missing
     shares come from weighted title rows; the credit and person columns add
-    their missing shares from credits counted per person.
+    their missing shares from warehouse rows that hold nothing else.
     """
     titles, credits, title_cols, credit_cols = _title_and_credit_sides(spark, root)
     report("warehouse: %s rows, %s columns", titles.agg(F.sum("weight")).first()[0] or 0, len(LAKE_COLUMNS))
     for row in Dumps.from_root(spark, root).titles.take(5):
         report("title sample: %s", row)
     missing = agg.missing_percent(titles, title_cols, weight="weight").unionByName(
-        agg.missing_percent(credits, credit_cols, weight="weight")
+        agg.missing_percent(credits, credit_cols)
     )
     stats = agg.describe_numeric(titles, NUMERIC_COLUMNS, weight="weight")
     types = spark.createDataFrame(

@@ -99,6 +99,19 @@ def to_lake(fact: DataFrame) -> DataFrame:
     )
 
 
+def presence_only(d: Dumps, keep: Sequence[str]) -> Dumps:
+    """The dumps with every value cut down to whether it is there, except keys and the columns in ``keep``.
+
+    Reports that only count missing values then join and sort flags instead of texts.
+    """
+    kept = {"tconst", "nconst", *keep}
+
+    def flags(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c) if c in kept else F.when(F.col(c).isNotNull(), True).alias(c) for c in df.columns])
+
+    return Dumps(flags(d.titles), flags(d.ratings), flags(d.crew), flags(d.principals), flags(d.names))
+
+
 def weighted_titles(d: Dumps, columns: Sequence[str], year_as_int: bool = True) -> DataFrame:
     """One row per title with title-level ``columns`` and ``weight``, its number of fact rows.
 

@@ -16,7 +16,8 @@ from reelhouse.operators import aggregates as agg
 from reelhouse.operators.joins import expand_to_credits
 from reelhouse.operators.ordering import with_positions
 from reelhouse.operators.sets import pending_partitions, union_by_name
-from reelhouse.sources.dumps import normalize_nulls
+from reelhouse.plans import dashboard, lake
+from reelhouse.sources.dumps import DUMP_COLUMNS, dump_schema, normalize_nulls
 from reelhouse.sources.files import scan_tsv, scan_tsv_gz
 
 
@@ -324,3 +325,27 @@ def test_compressed_dumps_are_spread_by_size(spark):
             spark.conf.unset(key)
     assert spark.read.parquet(files).count() == 20_000
     assert len([f for f in os.listdir(files) if f.startswith("part-")]) > spark.sparkContext.defaultParallelism
+
+
+def _dump_root(spark, **rows):
+    """A folder with all dumps; each row gives its first values, the others are NULL."""
+    root = tempfile.mkdtemp(prefix="dumps-")
+    for name, columns in DUMP_COLUMNS.items():
+        filled = [tuple(r) + (None,) * (len(columns) - len(r)) for r in rows.get(name, [])]
+        spark.createDataFrame(filled, dump_schema(name)).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("job, missing", [(dashboard.missing_percent, pytest.approx(33.33)), (lake.fact_quality_report, 1)])
+def test_missing_values_are_counted_without_their_texts(spark, job, missing):
+    root = _dump_root(
+        spark,
+        title_basics=[("t1", "movie", "A", "A", "0", "1990"), ("t2", "movie", None, "B", "0", "1991")],
+        title_principals=[("t1", "1", "n1", "actor"), ("t1", "2", "n1", None)],
+        name_basics=[("n1", "Ann", None, None, "actor")],
+    )
+    report = job(spark, root)
+    counted = {r[-2]: r[-1] for r in report.collect()}
+    assert counted["primaryTitle"] == counted["primaryName"] == missing and counted["tconst"] == 0
+    plan = dashboard._title_and_credit_sides(spark, root)
+    assert dict(plan[0].dtypes)["primaryTitle"] == dict(plan[1].dtypes)["primaryName"] == "boolean"
