@@ -129,18 +129,6 @@ def weighted_titles(d: Dumps, columns: Sequence[str], year_as_int: bool = True)
     return out.select(*columns, "weight")
 
 
-def weighted_credits(d: Dumps, year_as_int: bool = True) -> DataFrame:
-    """The credit and person columns of the fact, with ``weight``, the number of fact rows alike.
-
-    Rows are counted per person key and category before names are joined, so a
-    person with very many credits is a few rows in that join.
-    """
-    credits = d.principals.select("tconst", "nconst", *CREDIT_COLUMNS)
-    rows = expand_to_credits(_title_side(d, [], year_as_int), credits, d.principals.select("tconst"))
-    counted = rows.groupBy("nconst", *CREDIT_COLUMNS).agg(F.count(F.lit(1)).alias("weight"))
-    return counted.join(d.names.select("nconst", *NAME_COLUMNS), "nconst", "left").select(*CREDIT_COLUMNS, *NAME_COLUMNS, "weight")
-
-
 def credited_people(d: Dumps, year_as_int: bool = True) -> DataFrame:
     """One row per credited person key with ``weight``, the number of warehouse
     rows naming them, and their name. Credits are counted per person before
