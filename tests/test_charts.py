@@ -1,6 +1,7 @@
 """Stored charts updated year by year against charts computed from all rows."""
 
 import os
+import tempfile
 
 import pytest
 from compare import assert_same_rows
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.__main__ import main
 from reelhouse.plans import charts as module
-from reelhouse.plans import dashboard
+from reelhouse.plans import dashboard, loading
 from reelhouse.plans.charts import ChartTables
+from reelhouse.plans.fact import LAKE_SCHEMA
 from reelhouse.plans.lake import Layout, write_lake
 from reelhouse.plans.staging import read_staging
 from reelhouse.sources.dumps import Dumps
@@ -65,3 +67,20 @@ def test_an_empty_warehouse_gives_empty_charts(spark, small_dir, tmp_path):
     charts = ChartTables(spark, str(tmp_path))
     assert charts.update(read_staging(spark, f"{tmp_path}/none"), ["the"]).count() == 0
     assert charts.read("credits_by_year").count() == charts.read("votes_rating_points").count() == 0
+
+
+def test_dashboard_charts_read_counted_rows(spark, monkeypatch):
+    """Credits alike in what the charts show reach them as one row; the stored charts still count each (values made up)."""
+    work = tempfile.mkdtemp(prefix="dashboard-")
+    row = {"tconst": "t1", "genres": "Drama", "averageRating": "7.0", "numVotes": "9", "runtimeMinutes": "x", "primaryName": "Ann Lee", "startYear": 1990}
+    rows = spark.createDataFrame([tuple(row.get(c) for c in LAKE_SCHEMA.names)] * 5, LAKE_SCHEMA)
+    wh = loading.new_warehouse(spark, f"{work}/warehouse")
+    wh.load(rows, loading.FACT_TABLE)
+    seen, chart = [], loading.CHARTS["credits_by_year"]
+    monkeypatch.setitem(loading.CHARTS, "credits_by_year", lambda w, *weight: (seen.append(w.count()), chart(w, *weight))[1])
+    written = {r["chart"]: r["row_count"] for r in loading.refresh_dashboard_tables(spark, wh, f"{work}/charts").collect()}
+    assert seen == [1]
+    assert written["votes_rating_points"] == 5 and written["profile"] == len(LAKE_SCHEMA)
+    assert spark.read.parquet(f"{work}/charts/credits_by_year").first()["row_count"] == 5
+    profile = {r["column_name"]: r for r in spark.read.parquet(f"{work}/charts/profile").collect()}
+    assert profile["averageRating"]["count"] == 5 and profile["runtimeMinutes"]["missing_pct"] == profile["category"]["missing_pct"] == 100
